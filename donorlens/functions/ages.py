@@ -8,6 +8,8 @@ from pyspark.sql import functions as F
 
 # The years whose 1 January fits a nanosecond timestamp, so that dataframe tools can load the prepared log.
 _PORTABLE_YEARS = (1678, 2262)
+# A donor's bands in one year are kept as the bits of a 64-bit number.
+_MAX_EDGES = 63
 
 
 def age_at_visit() -> Column:
@@ -30,8 +32,8 @@ class AgeBands:
     last_label: str | None = None
 
     def __post_init__(self) -> None:
-        if len(self.edges) < 2 or any(low >= high for low, high in pairwise(self.edges)):
-            raise ValueError(f"Age bands need at least two rising edges, not {self.edges}")
+        if not 2 <= len(self.edges) <= _MAX_EDGES or any(low >= high for low, high in pairwise(self.edges)):
+            raise ValueError(f"Age bands need 2 to {_MAX_EDGES} rising edges, not {self.edges}")
 
     @property
     def labels(self) -> list[str]:

@@ -1,6 +1,6 @@
 """Jobs that turn delivered CSV files into tables."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from donorlens.errors import MissingTableError
@@ -30,7 +30,7 @@ class LoadedDailyFiles:
         lines = parse_daily_files(downloaded_daily_files(downloads).hint("rebalance"))
         is_sound = F.col("problem").isNull()
 
-        def typed(name: str, parsed: str, data_type: str):
+        def typed(name: str, parsed: str, data_type: str) -> Column:
             tables = [table for table in DAILY_TABLES if name in declared_columns(table)]
             return F.when(F.col("table_name").isin(tables), F.col(parsed).cast(data_type)).alias(name)
 
@@ -61,8 +61,8 @@ class LoadedDailyFiles:
 
     def all_lines(self) -> DataFrame:
         """The lines of all tables and of the quarantine in one shape."""
-        place, amount = F.coalesce("state", "hospital"), F.coalesce("daily", "total")
-        return self._stored().select("raw_url", "line_no", "date", place.alias("place"), amount.alias("amount"), "problem")
+        place, amount = F.coalesce("state", "hospital").alias("place"), F.coalesce("daily", "total").alias("amount")
+        return self._stored().select("raw_url", "line_no", "date", place, amount, "problem")
 
     def _stored(self) -> DataFrame:
         return self._versions.spark.read.schema(_LINES_SCHEMA).parquet(self._versions.folder())

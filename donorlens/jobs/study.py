@@ -33,15 +33,12 @@ def _checks_and_trends(daily: Mapping[str, DataFrame], settings: ReportSettings)
 def _donor_tables(visits: DataFrame, settings: ReportSettings) -> dict[str, DataFrame]:
     return {
         "donor_activity_span": donors.activity_span(visits),
-        "visit_days_per_donor": donors.visit_days_per_donor(visits),
         "active_donors_by_year": donors.active_donors_by_year(visits),
         "frequent_donors": donors.frequent_donors(visits, max(settings.thresholds)),
         "donors_by_age_year": ages.donors_by_age_year(visits, *settings.years),
         "age_distribution": ages.age_distribution(visits, settings.focus_year),
         "retention_span_by_age": ages.retention_span_by_age(visits),
         "return_rate": history.return_rate(visits),
-        "first_return_rate": returns.first_return_rate(visits),
-        "lapsed_donor_last_visit": lapse.lapsed_donor_last_visit(visits),
     }
 
 
@@ -50,11 +47,23 @@ def _write_state_contribution(study: Report, donations_state: DataFrame, setting
     study.write("state_contribution", places.state_contribution(yearly, *settings.years))
 
 
+def _write_calendars(study: Report, visits: DataFrame) -> None:
+    """The tables that follow from each donor's visit days, which share one pass over the log."""
+    calendars = donors.donor_calendars(visits).persist()
+    try:
+        study.write("visit_days_per_donor", donors.visit_days_per_donor(visits))
+        study.write("first_return_rate", returns.first_return_rate(visits))
+        study.write("lapsed_donor_last_visit", lapse.lapsed_donor_last_visit(visits))
+    finally:
+        calendars.unpersist()
+
+
 def _write_histories(study: Report, visits: DataFrame) -> None:
     """The tables with a row per visit, which share one pass over the log."""
     linked = materialize(history.linked_visits(visits))
     study.write("visit_history", history.describe_visits(linked))
-    study.write("lapsed_donor_visits", history.describe_visits(linked.where(lapse.has_lapsed("last_donation", visits))))
+    lapsed = linked.where(lapse.has_lapsed("last_donation", visits))
+    study.write("lapsed_donor_visits", history.describe_visits(lapsed))
 
 
 def _write_cohorts(study: Report, visits: DataFrame, settings: ReportSettings) -> None:
@@ -78,6 +87,7 @@ def exploratory_study(spark: SparkSession, data_dir: str, output_dir: str, setti
         side_by_side(
             spark,
             partial(_write_histories, study, visits),
+            partial(_write_calendars, study, visits),
             partial(_write_cohorts, study, visits, settings),
             partial(_write_state_contribution, study, daily["donations_state"], settings),
             *[partial(study.write, name, rows) for name, rows in tables.items()],

@@ -13,6 +13,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from donorlens.operators.places import packed_months, reported_days
 from donorlens.sources.scratch import materialize
 
 _DIMENSIONS = ("year", "month", "weekday")
@@ -52,10 +53,12 @@ def _read_calendar(observations: DataFrame) -> _Calendar:
 
 def _reporting_runs(observations: DataFrame) -> DataFrame:
     """Per hospital with donations: its ``total`` and its runs of reported days, from ``starts`` to ``stops``."""
+    month_total = F.aggregate(F.array_compact("day_sums"), F.lit(0.0), lambda total, day_sum: total + day_sum)
     days_after = F.transform("days", lambda day: day + 1)
     return (
-        observations.groupBy("hospital")
-        .agg(F.sum("daily").cast("double").alias("total"), F.sort_array(F.collect_set(F.unix_date("date"))).alias("days"))
+        packed_months(observations, "hospital")
+        .groupBy("hospital")
+        .agg(F.sum(month_total).alias("total"), F.transform(reported_days(), F.unix_date).alias("days"))
         .where(F.col("total") > 0)
         .select(
             "total",

@@ -18,12 +18,11 @@ _SEEDS = (1, 2, 3)
 
 
 def _giving_habits(visits: DataFrame) -> DataFrame:
-    first_day, last_day = F.element_at("days", 1), F.element_at("days", -1)
     return donor_days(visits).select(
         "donor_id",
-        F.datediff(last_logged_day(visits), last_day).alias("recency_days"),
+        F.datediff(last_logged_day(visits), "last_day").alias("recency_days"),
         F.size("days").cast("long").alias("visit_days"),
-        F.datediff(last_day, first_day).alias("span_days"),
+        F.datediff("last_day", F.get("days", 0)).alias("span_days"),
     )
 
 
@@ -47,8 +46,9 @@ def _learn_centres(donors: DataFrame, point: list[Column], segments: int) -> lis
             F.array([F.avg(axis) for axis in point]).alias("mean"), F.count("*").alias("donors")
         )
     )
-    if cells.isEmpty():
-        return [[0.0] * len(point)]
+    first_cells = cells.take(segments + 1)
+    if len(first_cells) <= segments:
+        return sorted(cell["mean"] for cell in first_cells) or [[0.0] * len(point)]
     examples = cells.withColumn("features", array_to_vector(F.col("mean")))
     learners = [KMeans(k=segments, weightCol="donors", seed=seed, tol=_CELL_WIDTH / 10) for seed in _SEEDS]
     models = side_by_side(donors.sparkSession, *[partial(learner.fit, examples) for learner in learners])

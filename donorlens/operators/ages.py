@@ -5,9 +5,9 @@ from pyspark.sql import functions as F
 
 from donorlens.functions.ages import REPORT_BANDS, STUDY_BANDS, AgeBands, age_at_visit, born_on
 from donorlens.functions.dates import in_years
-from donorlens.functions.numbers import percent
+from donorlens.functions.numbers import percent, sum_or_zero
 from donorlens.operators.donors import donor_status, known_donors, usable_visits, visit_year
-from donorlens.operators.ordering import across_calendar
+from donorlens.operators.patterns import entry_year, has_kind, kind_patterns, number_in
 from donorlens.operators.skew import collapse_copies
 
 
@@ -73,22 +73,21 @@ def retention_by_age_band(visits: DataFrame, bands: AgeBands = REPORT_BANDS) ->
 
     The log's last year is left out, since its next year is unknown.
     """
-    position = bands.position(age_at_visit()).alias("position")
-    year = F.col("year")
-    donors = (
-        usable_visits(visits)
-        .groupBy("donor_id")
-        .agg(F.collect_set(F.struct(visit_year(), position)).alias("bands_by_year"))
-        .withColumn("years", F.col("bands_by_year.year"))
-        .select("years", F.inline("bands_by_year"))
-    )
-    groups = donors.groupBy("year", "position", donor_status(year, F.array_min("years")).alias("donor_status")).agg(
-        F.count("*").alias("donors"), F.count_if(F.array_contains("years", year + 1)).alias("retained")
-    )
+    patterns = kind_patterns(visits, F.coalesce(bands.position(age_at_visit()), F.lit(0)))
+    year, position = F.col("year"), F.col("position")
     return (
-        groups.withColumn("last_year", F.max("year").over(across_calendar()))
-        .where((year < F.col("last_year")) & F.col("position").isNotNull())
-        .select("year", bands.label_at(F.col("position")).alias("age_group"), "donor_status", "donors", "retained")
+        patterns.table.select("*", F.explode("by_year").alias("year", "bands"))
+        .withColumn("position", F.explode(F.sequence(F.lit(1), F.lit(len(bands.labels)))))
+        .where(has_kind(F.col("bands"), position) & (year < patterns.last_active_year))
+        .groupBy(
+            "year",
+            bands.label_at(position).alias("age_group"),
+            donor_status(year, entry_year()).alias("donor_status"),
+        )
+        .agg(
+            F.sum("donors").alias("donors"),
+            sum_or_zero("donors", where=number_in(year + 1) > 0).alias("retained"),
+        )
         .withColumn("retention_pct", percent("retained", "donors"))
     )
 

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from donorlens.functions.numbers import sum_or_zero
 from donorlens.operators.combine import stack
 from donorlens.operators.donors import usable_visits, visit_year
+from donorlens.operators.patterns import has_kind, kind_patterns
 
 
 def _both_copies(earlier: DataFrame, current: DataFrame) -> DataFrame:
@@ -41,7 +42,10 @@ def merge_action() -> Column:
     """What turns a stored ``old_count`` into ``new_count``, where null means that there is no row."""
     old, new = F.col("old_count"), F.col("new_count")
     return (
-        F.when(old.isNull(), "inserted").when(new.isNull(), "deleted").when(old != new, "updated").otherwise("unchanged")
+        F.when(old.isNull(), "inserted")
+        .when(new.isNull(), "deleted")
+        .when(old != new, "updated")
+        .otherwise("unchanged")
     )
 
 
@@ -58,22 +62,16 @@ def donor_year_changes(stored: DataFrame, visits: DataFrame) -> DataFrame:
 
 def donor_count_restatement(earlier: DataFrame, current: DataFrame) -> DataFrame:
     """New and returning donors per year in both copies, and the donors gained, lost or reclassified."""
-    year, is_current = F.year("visit_date"), F.col("is_current")
-    donors = (
-        usable_visits(_both_copies(earlier, current))
-        .groupBy("donor_id")
-        .agg(
-            F.collect_set(F.when(~is_current, year)).alias("before"),
-            F.collect_set(F.when(is_current, year)).alias("after"),
-        )
-        .withColumn("year", F.explode(F.array_union("before", "after")))
-    )
+    patterns = kind_patterns(_both_copies(earlier, current), F.col("is_current").cast("int"))
+
+    def years_in(copy: int) -> Column:
+        return F.map_keys(F.map_filter("by_year", lambda _, copies: has_kind(copies, copy)))
 
     def is_new(years: str) -> Column:
         """True if the donor is new in the year, false if returning, null if absent."""
         return F.when(F.array_contains(years, F.col("year")), F.col("year") == F.array_min(years))
 
-    before, after = F.col("before"), F.col("after")
+    before, after = is_new("years_before"), is_new("years_after")
     counts = {
         "new_before": before,
         "returning_before": ~before,
@@ -84,7 +82,8 @@ def donor_count_restatement(earlier: DataFrame, current: DataFrame) -> DataFrame
         "reclassified": before != after,
     }
     return (
-        donors.withColumns({"before": is_new("before"), "after": is_new("after")})
+        patterns.table.withColumns({"years_before": years_in(0), "years_after": years_in(1)})
+        .withColumn("year", F.explode(F.map_keys("by_year")))
         .groupBy("year")
-        .agg(*[F.count_if(applies).alias(name) for name, applies in counts.items()])
+        .agg(*[sum_or_zero("donors", where=applies).alias(name) for name, applies in counts.items()])
     )

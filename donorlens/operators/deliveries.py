@@ -102,7 +102,9 @@ def judge_newest_deliveries(deliveries: DataFrame, processed: DataFrame, today:
     """Each feed's newest delivery with its ``outcome``: ``processed``, ``stale`` or to be ``fetched``."""
     newest = F.max_by(F.struct("sha", "delivered_at", "files"), F.struct("delivered_at", "sha"))
     outcome = (
-        F.when(F.col("is_processed"), "processed").when(F.to_date("delivered_at") != today, "stale").otherwise("fetched")
+        F.when(F.col("is_processed"), "processed")
+        .when(F.to_date("delivered_at") != today, "stale")
+        .otherwise("fetched")
     )
     return (
         dated_deliveries(deliveries)

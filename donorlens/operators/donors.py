@@ -29,19 +29,32 @@ def donor_status(year: Column, first_year: Column) -> Column:
     return F.when(year == first_year, "New").otherwise("Returning")
 
 
-def distinct_days() -> Column:
-    """Aggregate: the group's visit days in order, each once, so the calendar bounds the array."""
-    return F.sort_array(F.collect_set("visit_date")).alias("days")
-
-
 def last_logged_day(visits: DataFrame) -> Column:
     """The latest visit day of any donor, as a scalar subquery."""
     return known_donors(visits).agg(F.max("visit_date")).scalar()
 
 
+def donor_calendars(visits: DataFrame) -> DataFrame:
+    """One row per known donor: their visit ``days`` in order, the ``last_day`` and its ``last_birth_date``.
+
+    Each day is kept once, so the calendar bounds the array. Of several birth years on the last day,
+    the lowest counts.
+    """
+    latest_then_lowest = F.struct("visit_date", -F.col("birth_date").cast("long"))
+    return (
+        known_donors(visits)
+        .groupBy("donor_id")
+        .agg(
+            F.sort_array(F.collect_set("visit_date")).alias("days"),
+            F.max("visit_date").alias("last_day"),
+            F.max_by("birth_date", latest_then_lowest).alias("last_birth_date"),
+        )
+    )
+
+
 def donor_days(visits: DataFrame) -> DataFrame:
-    """One row per donor with a dated visit, with their distinct visit ``days`` in order."""
-    return usable_visits(visits).groupBy("donor_id").agg(distinct_days())
+    """``donor_calendars`` of the donors with at least one dated visit."""
+    return donor_calendars(visits).where(F.col("last_day").isNotNull())
 
 
 def donor_years(visits: DataFrame) -> DataFrame:
@@ -96,8 +109,7 @@ def active_donors_by_year(visits: DataFrame) -> DataFrame:
 
 def visit_days_per_donor(visits: DataFrame) -> DataFrame:
     """On how many different days each donor gave; 0 if none of their rows has a date."""
-    days = F.size(F.collect_set("visit_date")).cast("long")
-    return known_donors(visits).groupBy("donor_id").agg(days.alias("visit_days"))
+    return donor_calendars(visits).select("donor_id", F.size("days").cast("long").alias("visit_days"))
 
 
 def frequent_donors(visits: DataFrame, min_visits: int = 6) -> DataFrame:

@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from donorlens.functions.numbers import sum_or_zero
-from donorlens.operators.patterns import GivingPatterns, first_year, tier_in
+from donorlens.operators.patterns import GivingPatterns, entry_year, number_in
 
 
 def tier_labels(thresholds: Sequence[int]) -> dict[int, str]:
@@ -37,7 +37,7 @@ def status_counts(rows: DataFrame, years: Column, donors: Column) -> DataFrame:
 
 def new_vs_returning(patterns: GivingPatterns) -> DataFrame:
     """Distinct donors per year: new throughout their first calendar year, returning in any later one."""
-    return status_counts(patterns.table, F.map_keys("tiers"), F.col("donors"))
+    return status_counts(patterns.table, F.map_keys("by_year"), F.col("donors"))
 
 
 def returning_donors_by_year(patterns: GivingPatterns) -> DataFrame:
@@ -56,13 +56,13 @@ def yearly_moves(patterns: GivingPatterns, last_year: int) -> DataFrame:
     """
     year = F.col("year")
     return (
-        patterns.table.withColumn("first_year", first_year())
+        patterns.table.withColumn("first_year", entry_year())
         .withColumn("year", F.explode(F.sequence(F.least("first_year", F.lit(last_year)), F.lit(last_year))))
         .where(year >= F.col("first_year"))
         .select(
             "year",
-            tier_in(year).alias("tier"),
-            tier_in(year - 1).alias("previous_tier"),
+            number_in(year).alias("tier"),
+            number_in(year - 1).alias("previous_tier"),
             (year == F.col("first_year")).alias("is_first"),
             "donors",
         )

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from donorlens.functions.ages import age_at_visit
 from donorlens.functions.dates import DAYS_PER_YEAR
 from donorlens.functions.numbers import sum_or_zero
-from donorlens.operators.donors import distinct_days, donor_status, known_donors, usable_visits
+from donorlens.operators.donors import donor_days, donor_status, known_donors, usable_visits
 from donorlens.operators.ordering import with_position
 from donorlens.operators.skew import collapse_copies, expand_copies, split_crowded
 
@@ -56,18 +56,12 @@ def linked_visit_counts(visits: DataFrame) -> DataFrame:
 
 def latest_visits(visits: DataFrame) -> DataFrame:
     """Each donor's last visit day, with the lowest birth year noted on it and the visit day before it."""
-    latest_then_lowest = F.struct("visit_date", -F.col("birth_date").cast("long"))
-    return (
-        usable_visits(visits)
-        .groupBy("donor_id")
-        .agg(distinct_days(), F.max_by("birth_date", latest_then_lowest).alias("birth_date"))
-        .select(
-            "donor_id",
-            F.element_at("days", -1).alias("visit_date"),
-            "birth_date",
-            F.try_element_at("days", F.lit(-2)).alias("previous_visit_date"),
-            F.element_at("days", 1).alias("first_donation"),
-        )
+    return donor_days(visits).select(
+        "donor_id",
+        F.col("last_day").alias("visit_date"),
+        F.col("last_birth_date").alias("birth_date"),
+        F.try_element_at("days", F.lit(-2)).alias("previous_visit_date"),
+        F.get("days", 0).alias("first_donation"),
     )
 
 
@@ -132,9 +126,10 @@ def return_rate(visits: DataFrame, horizons: Sequence[int] = (1, 2)) -> DataFram
         return F.struct(F.lit(years).alias("horizon_years"), return_visits.alias("return_visits"))
 
     linked = linked_visit_counts(visits)
+    per_horizon = F.array([within(years) for years in horizons])
     return (
         linked.withColumn("is_first_row", F.row_number().over(in_visit_order(linked)) == 1)
-        .agg(F.array([within(years) for years in horizons]).alias("horizons"), F.count_if("is_first_row").alias("donors"))
+        .agg(per_horizon.alias("horizons"), F.count_if("is_first_row").alias("donors"))
         .select(F.inline("horizons"), "donors")
         .withColumn("rate", F.try_divide("return_visits", "donors"))
     )

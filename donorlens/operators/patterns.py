@@ -1,16 +1,16 @@
-"""Giving patterns: the small table behind every year-by-year analysis of donors.
+"""Patterns: the small table behind the year-by-year analyses of donors.
 
-A donor's tier in a year is the highest visit threshold they reached in it. Donors with the same tiers
-in all years are alike for these analyses, so they are counted once and the log is not needed again.
+Each of a donor's years is summed up in one small number, such as the highest visit threshold reached.
+Donors with the same numbers in all years are alike for an analysis, so they are counted as one row.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from donorlens.operators.donors import dated_visits, donor_years, usable_visits, visit_year
+from donorlens.operators.donors import dated_visits, usable_visits, visit_year
 from donorlens.sources.scratch import materialize
 
 VISIT_THRESHOLDS = (1, 3, 6)
@@ -18,14 +18,13 @@ MAX_YEAR_COLUMNS = 40
 
 
 @dataclass(frozen=True)
-class GivingPatterns:
-    """``table`` has ``tiers``, a map from each year with a visit to its tier, and the number of ``donors``.
+class Patterns:
+    """``table`` has ``by_year``, a map from each year with a visit to its number, and a count of ``donors``.
 
     ``logged_years`` are the years of all dated rows, ``active_years`` those of rows that name a donor.
     """
 
     table: DataFrame
-    thresholds: tuple[int, ...]
     logged_years: tuple[int, ...]
     active_years: tuple[int, ...]
 
@@ -34,54 +33,81 @@ class GivingPatterns:
         """The last year in which a donor gave; 0 for a log without any."""
         return max(self.active_years, default=0)
 
+
+@dataclass(frozen=True)
+class GivingPatterns(Patterns):
+    """Patterns whose numbers are tiers: the highest of the ``thresholds`` that a year reached, or 1."""
+
+    thresholds: tuple[int, ...]
+
     def materialized(self) -> "GivingPatterns":
         """The same patterns computed now, for a job that derives several tables from them."""
         return replace(self, table=materialize(self.table))
 
 
-def first_year() -> Column:
+def entry_year() -> Column:
     """The first year of a pattern."""
-    return F.array_min(F.map_keys("tiers"))
+    return F.array_min(F.map_keys("by_year"))
 
 
-def tier_in(year: Column) -> Column:
-    """A pattern's tier in a year; 0 without a visit."""
-    return F.coalesce(F.try_element_at("tiers", year), F.lit(0))
+def number_in(year: Column) -> Column:
+    """A pattern's number for a year; 0 without a visit."""
+    return F.coalesce(F.try_element_at("by_year", year), F.lit(0))
 
 
-def _tier(visit_count: Column, thresholds: Sequence[int]) -> Column:
-    reached = [F.when(visit_count >= threshold, threshold) for threshold in sorted({1, *thresholds})]
-    return F.greatest(F.lit(0), *reached)
+def _count_alike(donors: DataFrame, as_map: Column) -> DataFrame:
+    return donors.groupBy("numbers").agg(F.count("*").alias("donors")).select(as_map.alias("by_year"), "donors")
 
 
-def _from_year_columns(visits: DataFrame, years: Sequence[int], thresholds: Sequence[int]) -> DataFrame:
-    """One counter per year and donor, so the log is shuffled only once."""
-    tiers = F.array([_tier(F.count_if(F.col("year") == year), thresholds) for year in years])
-    donors = usable_visits(visits).select("donor_id", visit_year()).groupBy("donor_id").agg(tiers.alias("tiers"))
-    by_year = F.map_filter(F.map_from_arrays(F.lit(list(years)), "tiers"), lambda _, tier: tier > 0)
-    return donors.groupBy("tiers").agg(F.count("*").alias("donors")).withColumn("tiers", by_year)
+def _from_year_columns(rows: DataFrame, years: Sequence[int], summarize: Callable[[Column], Column]) -> DataFrame:
+    """One aggregate per year and donor, so the log is shuffled only once."""
+    numbers = F.array([summarize(F.col("year") == year) for year in years])
+    as_map = F.map_filter(F.map_from_arrays(F.lit(list(years)), "numbers"), lambda _, number: number > 0)
+    return _count_alike(rows.groupBy("donor_id").agg(numbers.alias("numbers")), as_map)
 
 
-def _from_year_rows(visits: DataFrame, thresholds: Sequence[int]) -> DataFrame:
+def _from_year_rows(rows: DataFrame, summarize: Callable[[Column], Column]) -> DataFrame:
     """One row per year and donor: a second shuffle, but narrow rows however many stray years there are."""
-    entries = F.sort_array(F.collect_list(F.struct("year", _tier(F.col("donation_count"), thresholds))))
-    donors = donor_years(visits).groupBy("donor_id").agg(entries.alias("tiers"))
-    by_year = F.map_from_entries("tiers")
-    return donors.groupBy("tiers").agg(F.count("*").alias("donors")).withColumn("tiers", by_year)
+    yearly = rows.groupBy("donor_id", "year").agg(summarize(F.lit(True)).alias("number"))
+    numbers = F.sort_array(F.collect_list(F.struct("year", "number")))
+    return _count_alike(yearly.groupBy("donor_id").agg(numbers.alias("numbers")), F.map_from_entries("numbers"))
 
 
-def giving_patterns(visits: DataFrame, thresholds: Sequence[int] = VISIT_THRESHOLDS) -> GivingPatterns:
-    """Reduce the log to its patterns. Repeated rows count as separate visits.
+def yearly_patterns(visits: DataFrame, summarize: Callable[[Column], Column]) -> Patterns:
+    """Reduce the log to its patterns. The list of years is read at once; the patterns stay lazy.
 
-    The list of years is read at once; the patterns themselves stay lazy.
+    ``summarize`` turns a condition into an aggregate over the visits that meet it, above 0 if there are any.
     """
-    if not thresholds or min(thresholds) < 1:
-        raise ValueError(f"Visit thresholds must be 1 or more, not {thresholds}")
     has_donor = dict(dated_visits(visits).groupBy(visit_year()).agg(F.count("donor_id") > 0).collect())
     logged_years = tuple(sorted(has_donor))
     active_years = tuple(year for year in logged_years if has_donor[year])
+    rows = usable_visits(visits).withColumn("year", visit_year())
     if 0 < len(active_years) <= MAX_YEAR_COLUMNS:
-        table = _from_year_columns(visits, active_years, thresholds)
-    else:
-        table = _from_year_rows(visits, thresholds)
-    return GivingPatterns(table, tuple(sorted(set(thresholds))), logged_years, active_years)
+        return Patterns(_from_year_columns(rows, active_years, summarize), logged_years, active_years)
+    return Patterns(_from_year_rows(rows, summarize), logged_years, active_years)
+
+
+def giving_patterns(visits: DataFrame, thresholds: Sequence[int] = VISIT_THRESHOLDS) -> GivingPatterns:
+    """The patterns of how often donors gave. Repeated rows count as separate visits."""
+    if not thresholds or min(thresholds) < 1:
+        raise ValueError(f"Visit thresholds must be 1 or more, not {thresholds}")
+
+    def tier(in_year: Column) -> Column:
+        visit_count = F.count_if(in_year)
+        reached = F.when(visit_count == 0, 0)
+        for threshold in sorted(set(thresholds) - {1}, reverse=True):
+            reached = reached.when(visit_count >= threshold, threshold)
+        return reached.otherwise(1)
+
+    return GivingPatterns(**vars(yearly_patterns(visits, tier)), thresholds=tuple(sorted(set(thresholds))))
+
+
+def kind_patterns(visits: DataFrame, kind: Column) -> Patterns:
+    """The patterns of which kinds of visit donors made, for a ``kind`` from 0 to 62. See ``has_kind``."""
+    marked = visits.withColumn("kind_bit", F.call_function("shiftleft", F.lit(1).cast("long"), kind))
+    return yearly_patterns(marked, lambda in_year: F.bit_or(F.when(in_year, F.col("kind_bit"))))
+
+
+def has_kind(number: Column, kind: Column | int) -> Column:
+    """Whether a year's number in ``kind_patterns`` includes a kind of visit."""
+    return F.getbit(number, F.lit(kind)) == 1

@@ -1,6 +1,6 @@
 """Donations by state and by hospital. Names are compared exactly, and there can be any number of them."""
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from donorlens.functions.dates import in_years, month_index, month_start
@@ -15,9 +15,30 @@ def dated_places(daily_table: DataFrame, place: str) -> DataFrame:
     return daily_table.where(F.col("date").isNotNull() & F.col(place).isNotNull())
 
 
-def place_days(donations: DataFrame, place: str) -> DataFrame:
-    """``donations`` per place and date, so that corrections and repeated rows are added in."""
-    return dated_places(donations, place).groupBy(place, "date").agg(sum_or_zero("daily").alias("donations"))
+def packed_months(donations: DataFrame, place: str) -> DataFrame:
+    """Per place and ``month_start``, the ``day_sums`` of its 31 days in order, null for a day without rows.
+
+    A month to a row shuffles far less than a day to a row, which repeats the place's name each time.
+    """
+    rows = dated_places(donations, place).fillna({"daily": 0}).withColumn("day", F.day("date"))
+    day_sums = F.array([F.sum(F.when(F.col("day") == day, F.col("daily"))) for day in range(1, 32)])
+    return rows.groupBy(place, month_start("date").alias("month_start")).agg(day_sums.alias("day_sums"))
+
+
+def unpack_days(months: DataFrame) -> DataFrame:
+    """``packed_months`` as one row per reported ``date``, with its ``donations``."""
+    return (
+        months.select("*", F.posexplode("day_sums").alias("index", "donations"))
+        .where(F.col("donations").isNotNull())
+        .withColumn("date", F.date_add("month_start", "index"))
+        .drop("month_start", "day_sums", "index")
+    )
+
+
+def reported_days() -> Column:
+    """Aggregate over ``packed_months``: the reported ``days`` in order, so the calendar bounds the array."""
+    dates = F.transform("day_sums", lambda total, index: F.when(total.isNotNull(), F.date_add("month_start", index)))
+    return F.flatten(F.sort_array(F.collect_list(F.array_compact(dates)))).alias("days")
 
 
 def place_years(donations: DataFrame, place: str) -> DataFrame:
@@ -106,7 +127,7 @@ def state_running_totals(donations_state: DataFrame) -> DataFrame:
     by_day = Window.partitionBy("state").orderBy(F.unix_date("date"))
     in_year = Window.partitionBy("state", F.year("date")).orderBy("date")
     return (
-        place_days(donations_state, "state")
+        unpack_days(packed_months(donations_state, "state").repartition("state"))
         .withColumn("last_7_days", F.sum("donations").over(by_day.rangeBetween(-6, 0)))
         .withColumn("year_to_date", F.sum("donations").over(in_year))
         .select("state", "date", F.col("donations").alias("day_count"), "year_to_date", "last_7_days")

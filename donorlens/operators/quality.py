@@ -9,7 +9,7 @@ from donorlens.functions.dates import month_start
 from donorlens.functions.numbers import lenient_number, percent, sum_or_zero
 from donorlens.operators.combine import stack
 from donorlens.operators.donors import activity_span, usable_visits
-from donorlens.operators.places import dated_places, place_days
+from donorlens.operators.places import packed_months, reported_days, unpack_days
 from donorlens.operators.trends import TOTAL_LABEL, is_total_row, national_days, national_rows
 from donorlens.sources.schemas import require_columns
 
@@ -109,12 +109,7 @@ def visit_log_coverage(
 
 def reporting_gaps(donations_facility: DataFrame) -> DataFrame:
     """The stretches of days between two reports of a hospital. A count of 0 is a report; null is not."""
-    calendars = (
-        dated_places(donations_facility, "hospital")
-        .where(F.col("daily").isNotNull())
-        .groupBy("hospital")
-        .agg(F.sort_array(F.collect_set("date")).alias("days"))
-    )
+    calendars = packed_months(donations_facility.dropna(), "hospital").groupBy("hospital").agg(reported_days())
     next_day = F.get("days", F.col("index") + 1)
     return (
         calendars.select("*", F.posexplode("days").alias("index", "day"))
@@ -138,16 +133,19 @@ def daily_outliers(donations_facility: DataFrame, spreads: float = 6) -> DataFra
 
     Both medians are exact. A hospital's year is an array of at most 366 day sums.
     """
+    distances = F.transform("counts", lambda count: F.abs(count - F.col("usual")))
     years = (
-        place_days(donations_facility.dropna(), "hospital")
-        .groupBy("hospital", F.year("date"))
-        .agg(F.collect_list(F.struct("date", "donations")).alias("days"))
-        .withColumn("counts", F.sort_array("days.donations"))
+        packed_months(donations_facility.dropna(), "hospital")
+        .groupBy("hospital", F.year("month_start"))
+        .agg(F.collect_list(F.struct("month_start", "day_sums")).alias("months"))
+        .withColumn("counts", F.sort_array(F.array_compact(F.flatten("months.day_sums"))))
         .withColumn("usual", _median(F.col("counts")))
-        .withColumn("distances", F.sort_array(F.transform("counts", lambda count: F.abs(count - F.col("usual")))))
+        .withColumn("distances", F.sort_array(distances))
         .withColumn("spread", _median(F.col("distances")))
     )
     allowed = F.when(F.col("spread") > 0, F.col("spread") * spreads)
-    return years.select("hospital", F.inline("days"), "usual", "spread").where(
-        F.abs(F.col("donations") - F.col("usual")) > allowed
+    return (
+        unpack_days(years.select("hospital", "usual", "spread", F.inline("months")))
+        .where(F.abs(F.col("donations") - F.col("usual")) > allowed)
+        .select("hospital", "date", "donations", "usual", "spread")
     )

@@ -10,7 +10,7 @@ from donorlens.functions.messages import retention_note
 from donorlens.functions.numbers import percent, sum_or_zero, whole_percent
 from donorlens.operators.donors import usable_visits
 from donorlens.operators.ordering import across_calendar
-from donorlens.operators.patterns import VISIT_THRESHOLDS, GivingPatterns, first_year, tier_in
+from donorlens.operators.patterns import VISIT_THRESHOLDS, GivingPatterns, entry_year, number_in
 
 
 def _follow_cohorts(members: DataFrame, patterns: GivingPatterns, last_offset: Column) -> DataFrame:
@@ -19,7 +19,7 @@ def _follow_cohorts(members: DataFrame, patterns: GivingPatterns, last_offset: C
     A cohort keeps one sum per year, so years are paired up only after all members are added.
     """
     years = patterns.active_years
-    giving = F.array([sum_or_zero("donors", where=tier_in(F.lit(year)) > 0) for year in years])
+    giving = F.array([sum_or_zero("donors", where=number_in(F.lit(year)) > 0) for year in years])
     cohorts = (
         members.withColumn("min_visits", F.explode(F.lit(list(patterns.thresholds))))
         .where(F.col("tier") >= F.col("min_visits"))
@@ -45,7 +45,7 @@ def cohort_retention(patterns: GivingPatterns) -> DataFrame:
     the log's years; ``cohort_size`` and ``is_observed`` tell a true 0 from an empty or future cell.
     """
     lowest, highest = min(patterns.logged_years, default=1), max(patterns.logged_years, default=0)
-    members = patterns.table.select("tiers", "donors", F.explode("tiers").alias("cohort_year", "tier"))
+    members = patterns.table.select("by_year", "donors", F.explode("by_year").alias("cohort_year", "tier"))
     empty_cohorts = patterns.table.sparkSession.range(lowest, highest + 1, numPartitions=1).select(
         F.col("id").cast("int").alias("cohort_year"), F.lit(max(patterns.thresholds)).alias("tier")
     )
@@ -57,7 +57,7 @@ def cohort_retention(patterns: GivingPatterns) -> DataFrame:
 
 def first_year_cohort_retention(patterns: GivingPatterns) -> DataFrame:
     """Retention of entry cohorts, in which each donor belongs to their first year only."""
-    members = patterns.table.withColumn("cohort_year", first_year()).withColumn("tier", tier_in(F.col("cohort_year")))
+    members = patterns.table.withColumn("cohort_year", entry_year()).withColumn("tier", number_in(F.col("cohort_year")))
     return _follow_cohorts(members, patterns, patterns.last_active_year - F.col("cohort_year"))
 
 

@@ -1,4 +1,4 @@
-"""Whether and when first-time donors come back. A return is a visit on a second day."""
+"""Whether and when donors come back. A return is a visit on another day."""
 
 from collections.abc import Sequence
 
@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from donorlens.functions.dates import DAYS_PER_YEAR
 from donorlens.functions.numbers import percent
-from donorlens.operators.donors import donor_days, last_logged_day
+from donorlens.operators.donors import donor_days, last_logged_day, visit_year
 
 
 def _first_returns(visits: DataFrame) -> DataFrame:
@@ -53,3 +53,27 @@ def return_survival_curve(visits: DataFrame) -> DataFrame:
         .where(F.col("returned") > 0)
         .withColumn("still_away", F.product(staying_away).over(entry_year.orderBy("wait_days")))
     )
+
+
+def gap_quantiles(visits: DataFrame, percentiles: Sequence[int] = (25, 50, 75, 90, 99)) -> DataFrame:
+    """Quantiles of the waits between a donor's visit days, by the year in which the wait ended.
+
+    Waits are whole days, so their histogram is as small as a quantile sketch would be, and has no error.
+    """
+    gap_days = F.datediff("visit_date", F.get("days", F.col("index") - 1))
+    histogram = (
+        donor_days(visits)
+        .select("days", F.posexplode("days").alias("index", "visit_date"))
+        .where(F.col("index") > 0)
+        .groupBy(visit_year(), gap_days.alias("gap_days"))
+        .count()
+    )
+    in_year = Window.partitionBy("year")
+    return (
+        histogram.withColumn("gaps", F.sum("count").over(in_year))
+        .withColumn("no_longer", F.sum("count").over(in_year.orderBy("gap_days")))
+        .withColumn("percentile", F.explode(F.lit(list(percentiles))))
+        .where(F.col("no_longer") * 100 >= F.col("gaps") * F.col("percentile"))
+        .groupBy("year", "percentile", "gaps")
+        .agg(F.min("gap_days").alias("gap_days"))
+    )

@@ -1,14 +1,13 @@
 """Estimates from summaries of bounded size, for questions that need no exact answer."""
 
 import math
-from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from donorlens.functions.dates import month_start
 from donorlens.functions.numbers import percent
-from donorlens.operators.donors import donor_days, known_donors, usable_visits, visit_year
+from donorlens.operators.donors import known_donors, usable_visits, visit_year
 from donorlens.operators.ordering import across_calendar
 from donorlens.operators.patterns import giving_patterns
 from donorlens.operators.retention import cohort_retention
@@ -22,12 +21,20 @@ MIN_SAMPLED_DONORS = 10_000
 _MERGE_GROUPS = 256
 
 
+def _merge_group() -> Column:
+    """Every input partition yields its own sketch. Merging them in groups first keeps any one merge small."""
+    return F.spark_partition_id() % _MERGE_GROUPS
+
+
 def monthly_donor_sketches(visits: DataFrame) -> DataFrame:
     """Per month, the exact number of visits and a HyperLogLog sketch of the donors."""
     return (
         usable_visits(visits)
-        .groupBy(month_start("visit_date").alias("month_start"))
+        .withColumns({"month_start": month_start("visit_date"), "group": _merge_group()})
+        .groupBy("month_start", "group")
         .agg(F.count("*").alias("visits"), F.hll_sketch_agg("donor_id", HLL_LG_REGISTERS).alias("sketch"))
+        .groupBy("month_start")
+        .agg(F.sum("visits").alias("visits"), F.hll_union_agg("sketch").alias("sketch"))
     )
 
 
@@ -43,13 +50,10 @@ def active_donors_from_sketches(monthly_sketches: DataFrame) -> DataFrame:
 
 
 def yearly_donor_sketches(visits: DataFrame) -> DataFrame:
-    """Per year, a theta sketch of the donors. Unlike HyperLogLog, these can be intersected.
-
-    Every input partition yields a sketch of up to a megabyte, so they are merged in two steps.
-    """
+    """Per year, a theta sketch of the donors. Unlike HyperLogLog, these can be intersected."""
     return (
         usable_visits(visits)
-        .select("donor_id", visit_year(), (F.spark_partition_id() % _MERGE_GROUPS).alias("group"))
+        .select("donor_id", visit_year(), _merge_group().alias("group"))
         .groupBy("year", "group")
         .agg(F.theta_sketch_agg("donor_id", THETA_LG_ENTRIES).alias("sketch"))
         .groupBy("year")
@@ -103,23 +107,6 @@ def approx_cohort_retention(yearly_sketches: DataFrame, visits: DataFrame) -> Da
     )
 
 
-def approx_gap_quantiles(visits: DataFrame, percentiles: Sequence[int] = (25, 50, 75, 90, 99)) -> DataFrame:
-    """Quantiles of the waits between a donor's visit days, by the year the wait ended, to 0.1% of rank."""
-    gaps = (
-        donor_days(visits)
-        .select("days", F.posexplode("days").alias("index", "visit_date"))
-        .where(F.col("index") > 0)
-        .select(visit_year(), F.datediff("visit_date", F.get("days", F.col("index") - 1)).alias("gap"))
-    )
-    quantiles = F.percentile_approx("gap", [percentile / 100 for percentile in percentiles], accuracy=1000)
-    return (
-        gaps.groupBy("year")
-        .agg(F.count("*").alias("gaps"), F.map_from_arrays(F.lit(list(percentiles)), quantiles).alias("quantiles"))
-        .select("year", "gaps", F.explode("quantiles").alias("percentile", "gap_days"))
-        .select("year", "percentile", "gaps", "gap_days")
-    )
-
-
 def approx_heavy_donor_ids(visits: DataFrame, share: float = 0.01) -> DataFrame:
     """Every id with at least ``share`` of the rows, and none with less than half of that.
 
@@ -129,7 +116,7 @@ def approx_heavy_donor_ids(visits: DataFrame, share: float = 0.01) -> DataFrame:
     tracked, reported = F.lit(math.ceil(40 / share)), F.lit(math.ceil(2 / share))
     sketch = (
         known_donors(visits)
-        .withColumn("group", F.spark_partition_id() % _MERGE_GROUPS)
+        .withColumn("group", _merge_group())
         .groupBy("group")
         .agg(
             F.count("*").alias("rows"),

@@ -143,8 +143,9 @@ FROM ({DONOR_ACTIVITY_SPAN_SQL})
 
 def date_labels(spark: SparkSession, data_dir: str) -> DataFrame:
     """The national daily series with the labels of a chart's time axis."""
-    labels = {"day": F.col("date").cast("string"), "month_label": month_label("date"), "month_name": F.monthname("date")}
-    return trends.national_days(read_table(spark, data_dir, "donations_state")).withColumns(labels)
+    return trends.national_days(read_table(spark, data_dir, "donations_state")).withColumns(
+        {"day": F.col("date").cast("string"), "month_label": month_label("date"), "month_name": F.monthname("date")}
+    )
 
 
 DATE_LABELS_SQL = """

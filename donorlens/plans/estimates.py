@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from donorlens.jobs import visit_log
 from donorlens.models import forecast, prediction, projection, seasonality, segments
-from donorlens.operators import sketches
+from donorlens.operators import returns, sketches
 from donorlens.operators.patterns import giving_patterns
 from donorlens.plans import sql_parts
 from donorlens.plans.edition import EDITION
@@ -24,7 +24,7 @@ def approx_cohort_retention(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def approx_gap_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Typical and extreme waits between donations in each year."""
-    return sketches.approx_gap_quantiles(read_visits(spark, data_dir))
+    return returns.gap_quantiles(read_visits(spark, data_dir))
 
 
 def approx_heavy_donor_ids(spark: SparkSession, data_dir: str) -> DataFrame:

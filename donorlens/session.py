@@ -10,13 +10,17 @@ from pyspark.sql import SparkSession
 Result = TypeVar("Result")
 
 _MAX_STEPS_AT_ONCE = 8
+_DEFAULT_SETTINGS = {
+    "spark.ui.enabled": "false",
+    "spark.sql.session.timeZone": "UTC",
+    # Recording the Python call site of every expression takes longer than building the plan itself.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+}
 
 
 def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
     """Start or join a session. Without ``master``, the one given to ``spark-submit`` applies."""
-    builder = SparkSession.builder.appName("donorlens").config(
-        map={"spark.ui.enabled": "false", "spark.sql.session.timeZone": "UTC", **(settings or {})}
-    )
+    builder = SparkSession.builder.appName("donorlens").config(map={**_DEFAULT_SETTINGS, **(settings or {})})
     return (builder.master(master) if master else builder).getOrCreate()
 
 

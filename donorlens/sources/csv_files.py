@@ -5,7 +5,6 @@ from collections.abc import Mapping
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from donorlens.functions.dates import strict_date
 from donorlens.functions.paths import CSV_SUFFIX
 from donorlens.sources.filesystem import names_ending_in
 from donorlens.sources.schemas import require_columns
@@ -19,34 +18,34 @@ def write_csv(rows: DataFrame, path: str) -> None:
     rows.write.options(**_DIALECT).csv(path)
 
 
-def read_csv_text(spark: SparkSession, path: str) -> DataFrame:
-    """Read a file, or a folder of files with one and the same header, with every column as text."""
-    return spark.read.options(**_DIALECT, enforceSchema=False).csv(path)
+def read_csv_text(spark: SparkSession, path: str, multi_line: bool = False) -> DataFrame:
+    """Read a file, or a folder of files with one and the same header, with every column as text.
+
+    A line with too few or too many fields fails the job. ``multi_line`` allows line breaks inside
+    quoted fields, at the price that a file can no longer be split among tasks.
+    """
+    checks = {"mode": "FAILFAST", "enforceSchema": False, "columnPruning": False}
+    return spark.read.options(**_DIALECT, **checks, multiLine=multi_line).csv(path)
 
 
 def _typed(name: str, data_type: str) -> Column:
     text = F.col(name)
     if data_type == "string":
         return text
-    value = strict_date(text) if data_type == "date" else text.try_cast(data_type)
     complaint = F.concat(F.lit(f"Column '{name}' holds text that is no {data_type}: "), text)
-    return F.when(text.isNotNull(), F.coalesce(value, F.raise_error(complaint))).alias(name)
+    return F.when(text.isNotNull(), F.coalesce(text.try_cast(data_type), F.raise_error(complaint))).alias(name)
 
 
-def cast_by_name(text_rows: DataFrame, table: str, columns: Mapping[str, str]) -> DataFrame:
-    """Keep the named text columns, with their types. Text that does not fit its type fails the job."""
-    require_columns(text_rows, table, *columns)
+def read_csv(spark: SparkSession, path: str, columns: Mapping[str, str], multi_line: bool = False) -> DataFrame:
+    """Read the named columns with their types. Text that does not fit its type fails the job."""
+    text_rows = read_csv_text(spark, path, multi_line)
+    require_columns(text_rows, path, *columns)
     return text_rows.select([_typed(name, data_type) for name, data_type in columns.items()])
 
 
-def read_csv(spark: SparkSession, path: str, columns: Mapping[str, str]) -> DataFrame:
-    """Read the named columns with their types, wherever they stand in the file."""
-    return cast_by_name(read_csv_text(spark, path), path, columns)
-
-
-def read_csv_folder(spark: SparkSession, folder: str) -> dict[str, DataFrame]:
+def read_csv_folder(spark: SparkSession, folder: str, multi_line: bool = False) -> dict[str, DataFrame]:
     """Every ``.csv`` directly in the folder as a lazy table of text, named by its file stem."""
     return {
-        name: read_csv_text(spark, f"{folder}/{name}{CSV_SUFFIX}")
+        name: read_csv_text(spark, f"{folder}/{name}{CSV_SUFFIX}", multi_line)
         for name in names_ending_in(spark, folder, CSV_SUFFIX)
     }

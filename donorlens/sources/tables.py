@@ -47,8 +47,13 @@ def read_daily_tables(spark: SparkSession, data_dir: str) -> dict[str, DataFrame
 
 
 def stream_table(spark: SparkSession, data_dir: str, table: str, files_per_batch: int = 10_000) -> DataFrame:
-    """Read a declared Parquet table as a stream, in which each new file is new data."""
+    """Read a declared Parquet table as a stream, in which each new file is new data.
+
+    A stream would read a missing column as nulls, so the table is first checked if it has any file.
+    """
     name = _stored_name(spark, data_dir, table, _PARQUET_SUFFIXES)
+    if spark.read.schema(declared_schema(table)).parquet(f"{data_dir}/{name}").inputFiles():
+        conform(spark.read.parquet(f"{data_dir}/{name}"), table)
     reader = spark.readStream.schema(declared_schema(table)).option("maxFilesPerTrigger", files_per_batch)
     # A file stream refuses the path of a single file, but takes a pattern that matches it.
     return reader.parquet(f"{data_dir}/{{{name}}}")

@@ -14,6 +14,7 @@ from donorlens.operators.retention import cohort_retention
 from donorlens.sources.filesystem import names_ending_in
 from donorlens.sources.schemas import conform
 from donorlens.sources.versions import COMPLETE_SUFFIX, Versions
+from donorlens.streaming.runner import catch_up
 
 
 def _retention_report(visits: DataFrame, snapshot_date: date) -> DataFrame:
@@ -39,13 +40,11 @@ def _publish_new_copies(spark: SparkSession, landing_dir: str, reports: Versions
 def refresh_retention_report(spark: SparkSession, landing_dir: str, store_dir: str) -> Versions:
     """Publish a report for each complete copy that has none yet, and return the published reports."""
     reports = Versions(spark, f"{store_dir}/reports")
-    # Empty files start a micro-batch but give it no rows, so the batch looks the copies up by name.
-    query = (
-        spark.readStream.text(f"{landing_dir}/*{COMPLETE_SUFFIX}")
-        .writeStream.foreachBatch(lambda _markers, _batch: _publish_new_copies(spark, landing_dir, reports))
-        .option("checkpointLocation", f"{store_dir}/checkpoint")
-        .trigger(availableNow=True)
-        .start()
-    )
-    query.awaitTermination()
+
+    def publish(_markers: DataFrame, _batch: int) -> bool:
+        # Empty files start a micro-batch but give it no rows, so the copies are looked up by name.
+        _publish_new_copies(spark, landing_dir, reports)
+        return False
+
+    catch_up(spark.readStream.text(f"{landing_dir}/*{COMPLETE_SUFFIX}"), f"{store_dir}/checkpoint", publish)
     return reports

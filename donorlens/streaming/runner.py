@@ -1,10 +1,11 @@
 """Running a stream up to date, into a table that ignores replayed batches."""
 
-from collections.abc import Callable, Iterator, Sequence
-from contextlib import contextmanager
+from collections.abc import Callable, Sequence
+from threading import Lock
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 # State grows with the donors, so it is kept on disk and only its changes are checkpointed.
 _STATE_SETTINGS = {
@@ -14,18 +15,20 @@ _STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
+_starting = Lock()
 
 
-@contextmanager
-def _state_defaults(spark: SparkSession) -> Iterator[None]:
-    unset = [name for name in _STATE_SETTINGS if spark.conf.get(name, None) is None]
-    for name in unset:
-        spark.conf.set(name, _STATE_SETTINGS[name])
-    try:
-        yield
-    finally:
+def _start(spark: SparkSession, writer: DataStreamWriter) -> StreamingQuery:
+    """Start a query with the state settings that the session leaves open, and leave the session as it was."""
+    with _starting:
+        unset = [name for name in _STATE_SETTINGS if spark.conf.get(name, None) is None]
         for name in unset:
-            spark.conf.unset(name)
+            spark.conf.set(name, _STATE_SETTINGS[name])
+        try:
+            return writer.start()
+        finally:
+            for name in unset:
+                spark.conf.unset(name)
 
 
 def catch_up(stream: DataFrame, checkpoint_dir: str, store: Callable[[DataFrame, int], bool]) -> None:
@@ -41,8 +44,7 @@ def catch_up(stream: DataFrame, checkpoint_dir: str, store: Callable[[DataFrame,
             rows.count()
 
     writer = stream.writeStream.outputMode("update").option("checkpointLocation", checkpoint_dir)
-    with _state_defaults(stream.sparkSession):
-        query = writer.foreachBatch(handle).trigger(availableNow=True).start()
+    query = _start(stream.sparkSession, writer.foreachBatch(handle).trigger(availableNow=True))
     try:
         query.awaitTermination()
     finally:

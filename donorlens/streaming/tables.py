@@ -1,6 +1,6 @@
 """Stored tables that are kept current as visits, daily counts and polls stream in."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from donorlens.operators.deliveries import DELIVERY_KEY
@@ -9,6 +9,7 @@ from donorlens.operators.flows import status_counts
 from donorlens.operators.places import state_months
 from donorlens.operators.polls import delivery_sightings, unreadable_polls
 from donorlens.sources.incremental import AppendTable, KeyedTable
+from donorlens.sources.schemas import declared_schema
 from donorlens.sources.versions import Versions, number_label
 from donorlens.streaming.runner import catch_up, first_arrivals
 
@@ -19,12 +20,6 @@ def _keep_upserted(changes: DataFrame, key: list[str], store_dir: str) -> DataFr
     return table.read()
 
 
-def _keep_appended(new_rows: DataFrame, store_dir: str) -> DataFrame:
-    table = AppendTable(new_rows.sparkSession, f"{store_dir}/table", new_rows.schema.toDDL())
-    catch_up(new_rows, f"{store_dir}/checkpoint", table.append)
-    return table.read()
-
-
 def update_state_months(donations_state: DataFrame, store_dir: str) -> DataFrame:
     """Upsert the monthly totals that new daily rows change, and return all stored totals."""
     return _keep_upserted(state_months(donations_state), ["state", "month_start"], store_dir)
@@ -38,7 +33,9 @@ def update_donor_profiles(visits: DataFrame, store_dir: str) -> DataFrame:
 def update_distinct_visits(visits: DataFrame, store_dir: str) -> DataFrame:
     """Append each donor's visit day the first time it arrives, and return all stored pairs."""
     pairs = usable_visits(visits).select("donor_id", "visit_date")
-    return _keep_appended(first_arrivals(pairs, pairs.columns), store_dir)
+    table = AppendTable(visits.sparkSession, f"{store_dir}/table", pairs.schema.toDDL())
+    catch_up(first_arrivals(pairs, pairs.columns), f"{store_dir}/checkpoint", table.append)
+    return table.read()
 
 
 def update_new_vs_returning(visits: DataFrame, store_dir: str) -> DataFrame:
@@ -63,12 +60,13 @@ def update_new_vs_returning(visits: DataFrame, store_dir: str) -> DataFrame:
     return published.read() if published.current_label() else counts()
 
 
-def update_poll_quarantine(polls: DataFrame, store_dir: str) -> DataFrame:
-    """Append the new polls that show no delivery, and return all quarantined polls."""
-    return _keep_appended(unreadable_polls(polls), f"{store_dir}/quarantine")
+def poll_quarantine(spark: SparkSession, store_dir: str) -> AppendTable:
+    """The polls that ``update_delivery_sightings`` set aside because they show no delivery."""
+    return AppendTable(spark, f"{store_dir}/quarantine", declared_schema("polls"))
 
 
 def update_delivery_sightings(polls: DataFrame, store_dir: str) -> DataFrame:
     """Upsert the sightings that new polls change, quarantine unreadable polls, and return all sightings."""
-    update_poll_quarantine(polls, store_dir)
+    quarantine = poll_quarantine(polls.sparkSession, store_dir)
+    catch_up(unreadable_polls(polls), f"{store_dir}/quarantine_checkpoint", quarantine.append)
     return _keep_upserted(delivery_sightings(polls), DELIVERY_KEY, store_dir)

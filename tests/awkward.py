@@ -74,7 +74,7 @@ _EDGE_VISITS = visit_rows(
     *[(WALK_IN_ID, "2023-03-03")] * 40,
 )
 
-_NAMES = ["North", "north", "North ", "Zürich", "Zürich", 'The "Cape", Outer', "～", "\U0001f600", "", None]
+_NAMES = ["North", "north", "North ", "Zürich", "Zu\u0308rich", 'The "Cape", Outer', "～", "\U0001f600", "", None]
 _TOTALS = ["3", "12.0", "7.5", "+3", "4e0", " 2 ", "-4", "5.", ".5", "1E-1", "", " ", "n/a", "NaN", "Infinity"]
 _MORE_TOTALS = ["<5", "1,204", "1e999", "3\n", "\t3", "0x1F", "3d", "3f", "1_000", "٣", None]
 
@@ -93,7 +93,7 @@ _DONATIONS, _NEWDONORS = "donations_state.csv", "newdonors_state.csv"
 _BODIES = {
     f"a/{_DONATIONS}": "date,state,daily\n2025-01-20,ALL,5\n2025-01-20,North,5\n2024-12-31,ALL,9\n2025-01-19,Gone,0",
     f"b/{_DONATIONS}": (
-        '﻿\r\n"daily",extra,state,"date"\r\n\r\n6,"x,""y""",ALL,2025-01-20\r\n"5",,North,"2025-01-20"\r\n'
+        '\ufeff\r\n"daily",extra,state,"date"\r\n\r\n6,"x,""y""",ALL,2025-01-20\r\n"5",,North,"2025-01-20"\r\n'
         ',,ALL,2025-01-21\r\n-2,,"The ""Cape"", Outer",2025-01-21\r\n-2,,"The ""Cape"", Outer",2025-01-21\r\n'
         '1,,,2025-01-21\r\n1,,"",2025-01-21\r\n1,,ALL ,2025-01-23\r\n1,ALL,2025-01-24\r\n1,,ALL,2025-01-24,\r\n'
         "1,,ALL,2025-02-30\r\n1,,ALL,2025-1-25\r\n1,,ALL, 2025-01-25\r\n1,,ALL,\r\n1,,ALL,0000-01-01\r\n"
@@ -105,11 +105,13 @@ _BODIES = {
     f"e/{_DONATIONS}": None,
     f"f/{_DONATIONS}": "date,state,daily\n",
     f"g/{_DONATIONS}?token=1": "date,state,daily\n2025-01-01,ALL,1\n",
-    f"a/{_NEWDONORS}": 'state,date,total\nALL,2024-12-30, 7.5 \nALL,2024-12-31,"1,204"\nALL,2025-01-01,1e999\nÅ,2025-01-01,',
+    f"a/{_NEWDONORS}": (
+        'state,date,total\nALL,2024-12-30, 7.5 \nALL,2024-12-31,"1,204"\nALL,2025-01-01,1e999\nÅ,2025-01-01,'
+    ),
     "a/donations_facility.csv": 'date,hospital,daily\n2025-01-01,"' + 'Long ""name"", ' * 3000 + '",3\n',
     "a/newdonors_facility.csv": "date,hospital,total, total\n2025-01-01,Central,4e0,1\n",
     "a/codes.v2.csv": '"a,b", c,,"d""e"\n1\n\n1\n',
-    "a/empty.csv": "﻿\n\r\n",
+    "a/empty.csv": "\ufeff\n\r\n",
 }
 _BAD_TIMES = [
     None,
@@ -169,9 +171,9 @@ _RESPONSES = [
 def _random_polls() -> list[tuple]:
     pick = random.Random(5)
     responses = _RESPONSES * 4
-    ids = pick.sample(range(10_000), len(responses))
+    numbered = zip(pick.sample(range(10_000), len(responses)), responses, strict=True)
     times = [datetime(2025, 1, 26, 20, 0, 0, 250) + timedelta(hours=hour) for hour in range(30)]
-    return [(poll, pick.choice([1, 1, 2, 8]), pick.choice(times), text) for poll, text in zip(ids, responses, strict=True)]
+    return [(poll, pick.choice([1, 1, 2, 8]), pick.choice(times), text) for poll, text in numbered]
 
 
 TABLES = {

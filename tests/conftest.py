@@ -6,7 +6,7 @@ from pyspark.sql import SparkSession
 from donorlens.operators import skew
 from donorlens.session import build_session
 from tests import awkward
-from tests.support import SCHEMAS, add_rows
+from tests.support import SCHEMAS, add_rows, setting
 
 
 @pytest.fixture(scope="session")
@@ -17,6 +17,11 @@ def spark() -> Iterator[SparkSession]:
         {
             "spark.sql.shuffle.partitions": "8",
             "spark.sql.session.timeZone": "Pacific/Kiritimati",
+            "spark.sql.maxMetadataStringLength": "1000",
+            "spark.sql.streaming.checkpoint.fileChecksum.enabled": "false",
+            "spark.sql.ui.retainedExecutions": "10",
+            "spark.sql.ui.explainMode": "simple",
+            "spark.sql.codegen.cache.maxEntries": "2000",
             "spark.driver.memory": "4g",
             "spark.ui.showConsoleProgress": "false",
         },
@@ -42,3 +47,10 @@ def empty_dir(tmp_path_factory: pytest.TempPathFactory) -> str:
 def easily_crowded(monkeypatch: pytest.MonkeyPatch) -> None:
     """Treat keys with more than two rows as crowded, so that small tables take the path for hot keys."""
     monkeypatch.setattr(skew, "MIN_CROWDED_ROWS", 2)
+
+
+@pytest.fixture
+def many_partitions(spark: SparkSession) -> Iterator[None]:
+    """Keep small shuffles in several partitions, as large ones would be."""
+    with setting(spark, "spark.sql.adaptive.coalescePartitions.enabled", "false"):
+        yield

@@ -1,15 +1,22 @@
-"""Writing small tables, and comparing Spark's results with DuckDB's."""
+"""Making small tables, comparing Spark's results with DuckDB's, and stopping jobs halfway."""
 
 import math
 import os
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable, Iterator, Sequence
+from contextlib import AbstractContextManager, contextmanager
 from pathlib import Path
+from unittest.mock import patch
 from uuid import uuid4
 
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
-from pyspark.sql import DataFrame
+import pytest
+from pyspark.errors import StreamingQueryException
+from pyspark.sql import DataFrame, SparkSession
+
+from donorlens.sources import filesystem, versions
+from donorlens.sources.schemas import declared_schema
 
 _VISITS = pa.schema([("donor_id", pa.int64()), ("visit_date", pa.date32()), ("birth_date", pa.int32())])
 _COMMIT = pa.struct([("author", pa.struct([("date", pa.string())])), ("message", pa.string())])
@@ -36,11 +43,20 @@ def sample_dir(size: str) -> str:
     return f"{os.environ['TEST_DATA_DIR']}/{size}"
 
 
+def _arrow_table(table: str, rows: Iterable[Sequence]) -> pa.Table:
+    schema = SCHEMAS[table]
+    return pa.Table.from_pylist([dict(zip(schema.names, row, strict=True)) for row in rows], schema)
+
+
+def table_of(spark: SparkSession, table: str, rows: Iterable[Sequence]) -> DataFrame:
+    """Rows of a declared table as a DataFrame."""
+    return spark.createDataFrame(_arrow_table(table, rows), declared_schema(table))
+
+
 def write_parquet(path: Path, table: str, rows: Iterable[Sequence]) -> None:
     """Write rows of a declared table as one Parquet file."""
-    schema = SCHEMAS[table]
     path.parent.mkdir(parents=True, exist_ok=True)
-    pq.write_table(pa.Table.from_pylist([dict(zip(schema.names, row, strict=True)) for row in rows], schema), path)
+    pq.write_table(_arrow_table(table, rows), path)
 
 
 def add_rows(data_dir: Path, **tables: Iterable[Sequence]) -> str:
@@ -61,6 +77,12 @@ def connect(data_dir: str) -> duckdb.DuckDBPyConnection:
     return connection
 
 
+def query(data_dir: str, sql: str) -> list[tuple]:
+    """The rows that DuckDB gives over the folder's tables."""
+    with connect(data_dir) as connection:
+        return connection.sql(sql).fetchall()
+
+
 def in_order(rows: Iterable[Sequence]) -> list[tuple]:
     """The rows as sorted tuples, nulls first."""
 
@@ -102,3 +124,49 @@ def assert_matches_sql(result: DataFrame, sql: str, data_dir: str) -> None:
 def files_under(folder: Path) -> dict[Path, int]:
     """Every file below the folder with its modification time, to tell whether anything was written."""
     return {path: path.stat().st_mtime_ns for path in folder.rglob("*") if path.is_file()}
+
+
+@contextmanager
+def setting(spark: SparkSession, name: str, value: str) -> Iterator[None]:
+    """Change a setting of the session for the length of the block."""
+    before = spark.conf.get(name, None)
+    spark.conf.set(name, value)
+    try:
+        yield
+    finally:
+        spark.conf.unset(name)
+        if before is not None:
+            spark.conf.set(name, before)
+
+
+def _stop(*_: object) -> None:
+    raise InterruptedError("stopped by the test")
+
+
+@contextmanager
+def stopped_at(owner: object, name: str, stand_in: object = _stop) -> Iterator[None]:
+    """Expect the block's job to die when it reaches a function or method."""
+    with patch.object(owner, name, stand_in):
+        with pytest.raises((InterruptedError, StreamingQueryException), match="stopped by the test"):
+            yield
+
+
+def _stopped_at_marker(folder: str, is_written: bool) -> AbstractContextManager[None]:
+    def touch(spark: SparkSession, path: str) -> None:
+        stops = Path(path).parent.match(folder)
+        if is_written or not stops:
+            filesystem.touch(spark, path)
+        if stops:
+            _stop()
+
+    return stopped_at(versions, "touch", touch)
+
+
+def stopped_before_marker(folder: str) -> AbstractContextManager[None]:
+    """Expect the block's job to die with data written to a folder of that name, but not yet published."""
+    return _stopped_at_marker(folder, is_written=False)
+
+
+def stopped_after_marker(folder: str) -> AbstractContextManager[None]:
+    """Expect the block's job to die right after publishing to a folder of that name."""
+    return _stopped_at_marker(folder, is_written=True)

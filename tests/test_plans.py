@@ -1,10 +1,13 @@
 """Every plan that has SQL gives the same result as that SQL."""
 
+from functools import partial
+
 import pytest
 
 from donorlens.operators import patterns
 from donorlens.plans.catalog import all_plans
-from tests.support import assert_matches_sql, sample_dir
+from donorlens.session import side_by_side
+from tests.support import assert_matches_sql, query, sample_dir
 
 PLANS = all_plans()
 WITH_SQL = [name for name, plan in PLANS.items() if plan.sql]
@@ -19,19 +22,12 @@ def check(spark, name, data_dir):
 
 
 @pytest.mark.parametrize("name", WITH_SQL)
-def test_on_the_sample_tables(spark, name):
-    executed = check(spark, name, sample_dir("sf0.01"))._jdf.queryExecution().executedPlan().toString()
+def test_on_sample_awkward_and_empty_tables(spark, awkward_dir, empty_dir, name):
+    folders = (sample_dir("sf0.01"), awkward_dir, empty_dir)
+    on_sample, _, _ = side_by_side(spark, *[partial(check, spark, name, folder) for folder in folders])
+    executed = on_sample._jdf.queryExecution().executedPlan().toString()
     assert not [operator for operator in UNWANTED_OPERATORS if operator in executed]
-
-
-@pytest.mark.parametrize("name", WITH_SQL)
-def test_on_awkward_rows(spark, awkward_dir, name):
-    assert not check(spark, name, awkward_dir).isEmpty()
-
-
-@pytest.mark.parametrize("name", WITH_SQL)
-def test_on_empty_tables(spark, empty_dir, name):
-    check(spark, name, empty_dir)
+    assert query(awkward_dir, PLANS[name].sql), "the awkward tables do not exercise this plan"
 
 
 @pytest.mark.parametrize("name", [name for name in WITHOUT_SQL if name != "exploratory_study"])
@@ -39,7 +35,7 @@ def test_estimates_from_empty_tables_are_empty(spark, empty_dir, name):
     assert PLANS[name].run(spark, empty_dir).collect() == []
 
 
-@pytest.mark.usefixtures("easily_crowded")
+@pytest.mark.usefixtures("easily_crowded", "many_partitions")
 @pytest.mark.parametrize(
     "name",
     [
@@ -51,13 +47,24 @@ def test_estimates_from_empty_tables_are_empty(spark, empty_dir, name):
         "donor_spells",
         "hourly_fetch_cycle",
         "daily_revision_history",
+        "sorted_visit_log",
+        "state_contribution",
     ],
 )
-def test_crowded_keys_give_the_same_rows(spark, awkward_dir, name):
+def test_crowded_keys_and_many_partitions_give_the_same_rows(spark, awkward_dir, name):
     check(spark, name, awkward_dir)
 
 
-@pytest.mark.parametrize("name", ["cohort_retention", "frequency_transitions", "new_vs_returning"])
+@pytest.mark.parametrize(
+    "name",
+    [
+        "cohort_retention",
+        "frequency_transitions",
+        "new_vs_returning",
+        "retention_by_age_band",
+        "donor_count_restatement",
+    ],
+)
 def test_a_log_with_too_many_years_for_columns_gives_the_same_rows(spark, awkward_dir, monkeypatch, name):
     monkeypatch.setattr(patterns, "MAX_YEAR_COLUMNS", 2)
     check(spark, name, awkward_dir)
