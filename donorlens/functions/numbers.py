@@ -18,6 +18,11 @@ def sum_before(amount: Column | str, window: WindowSpec) -> Column:
     return F.coalesce(F.sum(amount).over(window.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
 
 
+def bit_at(position: Column) -> Column:
+    """The 64-bit number in which only the bit at the position is set."""
+    return F.call_function("shiftleft", F.lit(1).cast("long"), position)
+
+
 def percent(part: Column | str, whole: Column | str) -> Column:
     """``part`` as an unrounded percentage of ``whole``; null if ``whole`` is 0."""
     return F.try_divide(part, whole) * 100

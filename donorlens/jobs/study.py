@@ -48,7 +48,7 @@ def _write_state_contribution(study: Report, donations_state: DataFrame, setting
 
 
 def _write_calendars(study: Report, visits: DataFrame) -> None:
-    """The tables that follow from each donor's visit days, which share one pass over the log."""
+    """The tables that follow from each donor's visit days. Spark finds the cached step in all their plans."""
     calendars = donors.donor_calendars(visits).persist()
     try:
         study.write("visit_days_per_donor", donors.visit_days_per_donor(visits))

@@ -13,7 +13,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from donorlens.operators.places import packed_months, reported_days
+from donorlens.operators.places import reporting_runs
 from donorlens.sources.scratch import materialize
 
 _DIMENSIONS = ("year", "month", "weekday")
@@ -51,27 +51,10 @@ def _read_calendar(observations: DataFrame) -> _Calendar:
     return _Calendar(columns["day"], columns["donations"], levels, is_on_level)
 
 
-def _reporting_runs(observations: DataFrame) -> DataFrame:
-    """Per hospital with donations: its ``total`` and its runs of reported days, from ``starts`` to ``stops``."""
-    month_total = F.aggregate(F.array_compact("day_sums"), F.lit(0.0), lambda total, day_sum: total + day_sum)
-    days_after = F.transform("days", lambda day: day + 1)
-    return (
-        packed_months(observations, "hospital")
-        .groupBy("hospital")
-        .agg(F.sum(month_total).alias("total"), F.transform(reported_days(), F.unix_date).alias("days"))
-        .where(F.col("total") > 0)
-        .select(
-            "total",
-            F.array_except("days", days_after).alias("starts"),
-            F.array_except(days_after, "days").alias("stops"),
-        )
-    )
-
-
 def _pass_over_hospitals(
     hospitals: DataFrame, calendar: _Calendar, day_factors: np.ndarray
 ) -> tuple[np.ndarray, np.ndarray]:
-    """Fit every hospital's factor to the given days.
+    """Fit the factor of every hospital, given as ``reporting_runs``, to the days' factors.
 
     Returns the sum of those factors on each day, and the part of the Hessian that they absorb.
     """
@@ -126,7 +109,8 @@ def seasonal_factors(donations_facility: DataFrame, tolerance: float = 1e-10) ->
     observations = donations_facility.dropna().where(F.col("daily") >= 0)
     calendar = _read_calendar(observations)
     if calendar.donations.any():
-        factors = _fit(materialize(_reporting_runs(observations)), calendar, tolerance)
+        hospitals = reporting_runs(observations, "hospital").where(F.col("total") > 0).drop("hospital")
+        factors = _fit(materialize(hospitals), calendar, tolerance)
     else:
         factors = np.ones(len(calendar.levels))
     dimensions = np.array([dimension for dimension, _ in calendar.levels])

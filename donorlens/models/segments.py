@@ -18,11 +18,12 @@ _SEEDS = (1, 2, 3)
 
 
 def _giving_habits(visits: DataFrame) -> DataFrame:
+    first_day, last_day = F.array_min("days"), F.array_max("days")
     return donor_days(visits).select(
         "donor_id",
-        F.datediff(last_logged_day(visits), "last_day").alias("recency_days"),
+        F.datediff(last_logged_day(visits), last_day).alias("recency_days"),
         F.size("days").cast("long").alias("visit_days"),
-        F.datediff("last_day", F.get("days", 0)).alias("span_days"),
+        F.datediff(last_day, first_day).alias("span_days"),
     )
 
 
@@ -39,12 +40,13 @@ def _standardized(donors: DataFrame) -> list[Column]:
 def _learn_centres(donors: DataFrame, point: list[Column], segments: int) -> list[list[float]]:
     """The best of a few k-means runs over grid cells, each at its donors' mean and weighted by their number.
 
-    Every donor counts, but the iterations cost the same however many there are.
+    Every donor counts, but the iterations cost the same however many there are. The cells are sorted
+    so that the seeds pick the same starts whatever the order of the log.
     """
     cells = materialize(
-        donors.groupBy(F.array([F.floor(axis / _CELL_WIDTH) for axis in point]).alias("cell")).agg(
-            F.array([F.avg(axis) for axis in point]).alias("mean"), F.count("*").alias("donors")
-        )
+        donors.groupBy(F.array([F.floor(axis / _CELL_WIDTH) for axis in point]).alias("cell"))
+        .agg(F.array([F.avg(axis) for axis in point]).alias("mean"), F.count("*").alias("donors"))
+        .orderBy("cell")
     )
     first_cells = cells.take(segments + 1)
     if len(first_cells) <= segments:

@@ -3,7 +3,7 @@
 from collections.abc import Iterable
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
@@ -15,9 +15,10 @@ def stack(tables: Iterable[DataFrame]) -> DataFrame:
     return reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), tables)
 
 
-def with_parsed(rows: DataFrame, **columns: Column) -> DataFrame:
-    """Add costly columns so that they are computed once per row.
+def computed_once(rows: DataFrame, *columns: str) -> DataFrame:
+    """The same rows, with the named costly columns computed once however they are filtered later.
 
-    Spark copies a plain column's expression into every later filter on it, but not a generator's.
+    Spark copies a plain column's expression into every filter on it, but not a generator's.
     """
-    return rows.select("*", F.inline(F.array(F.struct([value.alias(name) for name, value in columns.items()]))))
+    others = [name for name in rows.columns if name not in columns]
+    return rows.select(*others, F.inline(F.array(F.struct(*columns))))

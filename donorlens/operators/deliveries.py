@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from donorlens.functions import paths
 from donorlens.functions.dates import strict_utc_time
+from donorlens.sources.scratch import materialize
 
 HTTP_OK = 200
 DELIVERY_KEY = ["feed_id", "sha"]
@@ -38,8 +39,8 @@ def successful(downloads: DataFrame) -> DataFrame:
 
 
 def file_versions(dated: DataFrame, downloads: DataFrame) -> DataFrame:
-    """The listed CSV files that could be downloaded."""
-    return listed_csv_files(dated).join(successful(downloads), "raw_url", "left_semi")
+    """The listed CSV files that could be downloaded. An address has at most one download."""
+    return listed_csv_files(dated).join(successful(downloads).select("raw_url"), "raw_url")
 
 
 def version_order() -> Column:
@@ -55,10 +56,10 @@ def newest_versions(versions: DataFrame) -> DataFrame:
 def with_bodies(versions: DataFrame, downloads: DataFrame) -> DataFrame:
     """Add each version's ``body``.
 
-    Text compresses so well that its size on disk could mislead Spark into broadcasting it; the hint
-    rules that out.
+    The versions are stored first so that Spark knows their true size. If they are under its broadcast
+    threshold, as an hour's are, no body is shuffled; if not, it joins by shuffle as usual.
     """
-    return versions.join(successful(downloads).hint("merge"), "raw_url")
+    return materialize(versions).join(successful(downloads), "raw_url")
 
 
 def saved_progress(processed: DataFrame) -> DataFrame:

@@ -35,7 +35,7 @@ def last_logged_day(visits: DataFrame) -> Column:
 
 
 def donor_calendars(visits: DataFrame) -> DataFrame:
-    """One row per known donor: their visit ``days`` in order, the ``last_day`` and its ``last_birth_date``.
+    """One row per known donor: their visit ``days`` in order, and the ``last_birth_date`` noted.
 
     Each day is kept once, so the calendar bounds the array. Of several birth years on the last day,
     the lowest counts.
@@ -46,7 +46,6 @@ def donor_calendars(visits: DataFrame) -> DataFrame:
         .groupBy("donor_id")
         .agg(
             F.sort_array(F.collect_set("visit_date")).alias("days"),
-            F.max("visit_date").alias("last_day"),
             F.max_by("birth_date", latest_then_lowest).alias("last_birth_date"),
         )
     )
@@ -54,7 +53,7 @@ def donor_calendars(visits: DataFrame) -> DataFrame:
 
 def donor_days(visits: DataFrame) -> DataFrame:
     """``donor_calendars`` of the donors with at least one dated visit."""
-    return donor_calendars(visits).where(F.col("last_day").isNotNull())
+    return donor_calendars(visits).where(F.size("days") > 0)
 
 
 def donor_years(visits: DataFrame) -> DataFrame:

@@ -7,11 +7,12 @@ from donorlens.functions import csv_text
 from donorlens.functions.dates import strict_date
 from donorlens.functions.numbers import lenient_number, strict_count, sum_or_zero
 from donorlens.functions.paths import CSV_SUFFIX
-from donorlens.operators.combine import with_parsed
+from donorlens.operators.combine import computed_once
 from donorlens.operators.deliveries import DELIVERY_KEY, dated_deliveries, file_versions, successful, with_bodies
 from donorlens.operators.ordering import with_previous
 from donorlens.operators.trends import TOTAL_LABEL
 from donorlens.sources.schemas import DAILY_TABLES, declared_columns
+from donorlens.sources.scratch import materialize
 
 DONATIONS_TABLE = "donations_state"
 DONATIONS_FILE = DONATIONS_TABLE + CSV_SUFFIX
@@ -55,14 +56,14 @@ def parse_daily_files(files: DataFrame) -> DataFrame:
         }
     )
     amount_text, is_strict = F.col("amount_text"), F.col("is_strict")
-    values = with_parsed(
-        texts,
-        field_count=F.size("fields"),
-        date=strict_date(F.col("date_text")),
-        place=F.nullif("place_text", F.lit("")),
-        amount=F.when(is_strict, strict_count(amount_text)).otherwise(lenient_number(amount_text)),
-        needs_amount=is_strict & (amount_text != ""),
-    )
+    parsed = {
+        "field_count": F.size("fields"),
+        "date": strict_date(F.col("date_text")),
+        "place": F.nullif("place_text", F.lit("")),
+        "amount": F.when(is_strict, strict_count(amount_text)).otherwise(lenient_number(amount_text)),
+        "needs_amount": is_strict & (amount_text != ""),
+    }
+    values = computed_once(texts.withColumns(parsed), *parsed)
     problem = (
         F.when(F.array_contains("slots", -1), "header")
         .when(F.col("field_count") != F.col("width"), "fields")
@@ -118,7 +119,7 @@ def daily_revision_history(deliveries: DataFrame, downloads: DataFrame) -> DataF
 
     The two files of each comparison are brought together whole, so their lines are never shuffled.
     """
-    versions = (
+    versions = materialize(
         file_versions(dated_deliveries(deliveries), downloads)
         .where(F.col("filename") == DONATIONS_FILE)
         .groupBy(*DELIVERY_KEY, "delivered_at")

@@ -58,7 +58,7 @@ def latest_visits(visits: DataFrame) -> DataFrame:
     """Each donor's last visit day, with the lowest birth year noted on it and the visit day before it."""
     return donor_days(visits).select(
         "donor_id",
-        F.col("last_day").alias("visit_date"),
+        F.array_max("days").alias("visit_date"),
         F.col("last_birth_date").alias("birth_date"),
         F.try_element_at("days", F.lit(-2)).alias("previous_visit_date"),
         F.get("days", 0).alias("first_donation"),

@@ -10,6 +10,7 @@ from dataclasses import dataclass, replace
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from donorlens.functions.numbers import bit_at
 from donorlens.operators.donors import dated_visits, usable_visits, visit_year
 from donorlens.sources.scratch import materialize
 
@@ -104,7 +105,7 @@ def giving_patterns(visits: DataFrame, thresholds: Sequence[int] = VISIT_THRESHO
 
 def kind_patterns(visits: DataFrame, kind: Column) -> Patterns:
     """The patterns of which kinds of visit donors made, for a ``kind`` from 0 to 62. See ``has_kind``."""
-    marked = visits.withColumn("kind_bit", F.call_function("shiftleft", F.lit(1).cast("long"), kind))
+    marked = visits.withColumn("kind_bit", bit_at(kind))
     return yearly_patterns(marked, lambda in_year: F.bit_or(F.when(in_year, F.col("kind_bit"))))
 
 

@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from donorlens.functions.dates import in_years, month_index, month_start
-from donorlens.functions.numbers import lenient_number, percent, share_label, sum_before, sum_or_zero
+from donorlens.functions.numbers import bit_at, lenient_number, percent, share_label, sum_before, sum_or_zero
 from donorlens.operators.combine import stack
 from donorlens.operators.ordering import with_position
 from donorlens.operators.trends import TOTAL_LABEL
@@ -20,7 +20,7 @@ def packed_months(donations: DataFrame, place: str) -> DataFrame:
 
     A month to a row shuffles far less than a day to a row, which repeats the place's name each time.
     """
-    rows = dated_places(donations, place).fillna({"daily": 0}).withColumn("day", F.day("date"))
+    rows = donations.where(F.col("date").isNotNull()).fillna({"daily": 0}).withColumn("day", F.day("date"))
     day_sums = F.array([F.sum(F.when(F.col("day") == day, F.col("daily"))) for day in range(1, 32)])
     return rows.groupBy(place, month_start("date").alias("month_start")).agg(day_sums.alias("day_sums"))
 
@@ -35,10 +35,37 @@ def unpack_days(months: DataFrame) -> DataFrame:
     )
 
 
-def reported_days() -> Column:
-    """Aggregate over ``packed_months``: the reported ``days`` in order, so the calendar bounds the array."""
-    dates = F.transform("day_sums", lambda total, index: F.when(total.isNotNull(), F.date_add("month_start", index)))
-    return F.flatten(F.sort_array(F.collect_list(F.array_compact(dates)))).alias("days")
+def reporting_runs(donations: DataFrame, place: str) -> DataFrame:
+    """Per place, its ``total`` and its runs of consecutive reported days, in order.
+
+    ``starts`` holds each run's first day and ``stops`` the day after its last, both as days since 1970.
+    Days are shuffled as bits, 64 to a row, and only the edges of the runs are gathered per place.
+    """
+    day, offset = F.unix_date("date"), F.col("offset")
+    blocks = (
+        dated_places(donations, place)
+        .groupBy(place, (day - F.pmod(day, 64)).alias("first_day"))
+        .agg(F.bit_or(bit_at(F.pmod(day, 64))).alias("reported"), sum_or_zero("daily").alias("total"))
+    )
+
+    def is_reported(at: Column) -> Column:
+        return F.when(at.between(0, 63), F.getbit("reported", at)).otherwise(0)
+
+    def edges(step: int) -> Column:
+        return F.sort_array(F.collect_list(F.when(F.col("step") == step, F.col("first_day") + offset)))
+
+    # A run that goes on into the next block stops and starts on the same day, and the two cancel out.
+    return (
+        blocks.withColumn("offset", F.explode(F.sequence(F.lit(0), F.lit(64))))
+        .withColumn("step", is_reported(offset) - is_reported(offset - 1))
+        .where((F.col("step") != 0) | (offset == 0))
+        .groupBy(place)
+        .agg(
+            sum_or_zero("total", where=offset == 0).alias("total"),
+            F.array_except(edges(1), edges(-1)).alias("starts"),
+            F.array_except(edges(-1), edges(1)).alias("stops"),
+        )
+    )
 
 
 def place_years(donations: DataFrame, place: str) -> DataFrame:
@@ -126,8 +153,9 @@ def state_running_totals(donations_state: DataFrame) -> DataFrame:
     """For each state and reported day: that day's count, the year so far and the last seven calendar days."""
     by_day = Window.partitionBy("state").orderBy(F.unix_date("date"))
     in_year = Window.partitionBy("state", F.year("date")).orderBy("date")
+    months = packed_months(dated_places(donations_state, "state"), "state")
     return (
-        unpack_days(packed_months(donations_state, "state").repartition("state"))
+        unpack_days(months.repartition("state"))
         .withColumn("last_7_days", F.sum("donations").over(by_day.rangeBetween(-6, 0)))
         .withColumn("year_to_date", F.sum("donations").over(in_year))
         .select("state", "date", F.col("donations").alias("day_count"), "year_to_date", "last_7_days")

@@ -1,10 +1,10 @@
 """The hourly polls, in which each feed answers with a JSON list of its deliveries, newest first."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from donorlens.functions.dates import strict_utc_time
-from donorlens.operators.combine import with_parsed
+from donorlens.operators.combine import computed_once
 from donorlens.operators.deliveries import DELIVERY_KEY, delivery_time
 from donorlens.operators.ordering import with_previous
 
@@ -13,33 +13,30 @@ LISTED_DELIVERY_SCHEMA = "sha variant, commit struct<author: struct<date: string
 _STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
 
-def _first_listed(response: Column) -> Column:
-    """The JSON text of a response's first element, if the response is wholly a list that starts with an object.
+def read_answers(polls: DataFrame) -> DataFrame:
+    """Add the ``sha`` and UTC date (``delivered_on``) that a poll shows first; each is null if unreadable.
 
-    Spark's JSON reader ignores whatever follows the first value. The response is therefore wrapped
-    in a list that ends with a seal, which is reached only if nothing stands in between.
+    Spark's JSON reader ignores whatever follows the first value. A response is therefore wrapped in
+    a list that ends with a seal, which comes second only if the response is one whole JSON array.
     """
-    seal = F.xxhash64(response).cast("string")
-    wrapped = F.concat(F.lit("["), response, F.lit(",["), seal, F.lit("]]"))
-    parsed = F.from_json(wrapped, "array<array<string>>", _STRICT_JSON)
-    first = F.transform(
-        F.array(parsed), lambda lists: F.when(F.get(lists, 1) == F.array(seal), F.get(F.get(lists, 0), 0))
+    seal, sha = F.xxhash64("response").cast("string"), F.col("shown.sha")
+    wrapped = F.concat(F.lit("["), "response", F.lit(",["), seal, F.lit("]]"))
+    is_whole = F.get("lists", 1) == F.array(seal)
+    starts_with_object = F.col("response").rlike(r"\A\s*+\[\s*+\{")
+    first_listed = F.when(is_whole & starts_with_object, F.get(F.get("lists", 0), 0))
+    return (
+        polls.withColumn("lists", F.from_json(wrapped, "array<array<string>>", _STRICT_JSON))
+        .withColumn("shown", F.from_json(first_listed, LISTED_DELIVERY_SCHEMA))
+        .select(
+            *polls.columns,
+            F.when(F.schema_of_variant(sha) == "STRING", sha.cast("string")).alias("sha"),
+            F.to_date(strict_utc_time(F.col("shown.commit.author.date"))).alias("delivered_on"),
+        )
     )
-    return F.when(response.rlike(r"\A\s*+\[\s*+\{"), F.get(first, 0))
-
 
-def read_answers(polls: DataFrame) -> DataFrame:
-    """Add the ``sha`` and UTC date (``delivered_on``) that a poll shows first; each is null if unreadable.
 
-    Takes a batch or a stream.
-    """
-    shown = F.from_json(_first_listed(F.col("response")), LISTED_DELIVERY_SCHEMA)
-    sha = F.col("shown.sha")
-    return with_parsed(
-        polls.withColumn("shown", shown),
-        sha=F.when(F.schema_of_variant(sha) == "STRING", sha.cast("string")),
-        delivered_on=F.to_date(strict_utc_time(F.col("shown.commit.author.date"))),
-    ).drop("shown")
+def _with_shown_id(polls: DataFrame) -> DataFrame:
+    return computed_once(read_answers(polls).drop("delivered_on"), "sha")
 
 
 def hourly_fetch_cycle(polls: DataFrame) -> DataFrame:
@@ -69,7 +66,7 @@ def hourly_fetch_cycle(polls: DataFrame) -> DataFrame:
 def delivery_sightings(polls: DataFrame) -> DataFrame:
     """How often, and from when to when, each delivery was shown as its feed's newest. Batch or stream."""
     return (
-        read_answers(polls)
+        _with_shown_id(polls)
         .where(F.col("sha").isNotNull())
         .groupBy(DELIVERY_KEY)
         .agg(
@@ -82,13 +79,13 @@ def delivery_sightings(polls: DataFrame) -> DataFrame:
 
 def unreadable_polls(polls: DataFrame) -> DataFrame:
     """The polls that show no delivery, unchanged. Batch or stream."""
-    return read_answers(polls).where(F.col("sha").isNull()).select(polls.columns)
+    return _with_shown_id(polls).where(F.col("sha").isNull()).select(polls.columns)
 
 
 def missed_deliveries(deliveries: DataFrame, polls: DataFrame) -> DataFrame:
     """For each delivery, whether fetching only the newest one, and only on its own day, ever catches it."""
     seen = (
-        read_answers(polls)
+        _with_shown_id(polls)
         .groupBy(DELIVERY_KEY)
         .agg(F.count("*").alias("sightings"), F.collect_set(F.to_date("polled_at")).alias("days_seen"))
     )

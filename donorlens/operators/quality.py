@@ -9,7 +9,7 @@ from donorlens.functions.dates import month_start
 from donorlens.functions.numbers import lenient_number, percent, sum_or_zero
 from donorlens.operators.combine import stack
 from donorlens.operators.donors import activity_span, usable_visits
-from donorlens.operators.places import packed_months, reported_days, unpack_days
+from donorlens.operators.places import packed_months, reporting_runs, unpack_days
 from donorlens.operators.trends import TOTAL_LABEL, is_total_row, national_days, national_rows
 from donorlens.sources.schemas import require_columns
 
@@ -73,9 +73,9 @@ def reconcile_facility_totals(
     """For every date in either table, the national total against the sum over the hospitals."""
     national = national_days(donations_state, total_label).withColumnRenamed("donations", "national_total")
     facilities = (
-        donations_facility.where(F.col("date").isNotNull())
+        unpack_days(packed_months(donations_facility, "hospital"))
         .groupBy("date")
-        .agg(sum_or_zero("daily").alias("facility_total"), F.count_distinct("hospital").alias("hospitals"))
+        .agg(F.sum("donations").alias("facility_total"), F.count("hospital").alias("hospitals"))
     )
     difference = F.col("national_total") - F.col("facility_total")
     return (
@@ -109,17 +109,17 @@ def visit_log_coverage(
 
 def reporting_gaps(donations_facility: DataFrame) -> DataFrame:
     """The stretches of days between two reports of a hospital. A count of 0 is a report; null is not."""
-    calendars = packed_months(donations_facility.dropna(), "hospital").groupBy("hospital").agg(reported_days())
-    next_day = F.get("days", F.col("index") + 1)
+    runs = reporting_runs(donations_facility.dropna(), "hospital")
     return (
-        calendars.select("*", F.posexplode("days").alias("index", "day"))
+        runs.withColumn("next_starts", F.slice("starts", 2, F.size("starts")))
+        .select("hospital", F.inline(F.arrays_zip("stops", "next_starts")).alias("stop", "next_start"))
+        .where(F.col("next_start").isNotNull())
         .select(
             "hospital",
-            F.date_add("day", 1).alias("gap_start"),
-            F.date_sub(next_day, 1).alias("gap_end"),
-            (F.datediff(next_day, "day") - 1).alias("missing_days"),
+            F.date_from_unix_date("stop").alias("gap_start"),
+            F.date_from_unix_date(F.col("next_start") - 1).alias("gap_end"),
+            (F.col("next_start") - F.col("stop")).alias("missing_days"),
         )
-        .where(F.col("missing_days") > 0)
     )
 
 

@@ -106,5 +106,5 @@ class KeyedTable:
         rows = _read_folders(self._spark, folders, self._stored_schema)
         if len(folders) <= 1:
             return rows
-        values = F.struct([name for name in rows.columns if name not in self._key])
-        return rows.groupBy(self._key).agg(F.max_by(values, "_batch").alias("row")).select(*self._key, "row.*")
+        newest = [F.max_by(name, "_batch").alias(name) for name in rows.columns if name not in self._key]
+        return rows.groupBy(self._key).agg(*newest)

@@ -54,6 +54,7 @@ def _load_batch(store: IngestStore, deliveries: DataFrame, downloads: DataFrame,
         newest_versions(versions)
         .join(stored, FILE_KEY, "left")
         .where(F.col("stored").isNull() | (version_order() > F.col("stored")))
+        .drop("stored")
     )
     body_bytes = F.coalesce(F.octet_length("body"), F.lit(0)).cast("long")
     store.files.upsert(with_bodies(newer, downloads).withColumn("body_bytes", body_bytes), batch)

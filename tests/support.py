@@ -121,6 +121,11 @@ def assert_matches_sql(result: DataFrame, sql: str, data_dir: str) -> None:
         assert_same_rows(result.collect(), expected.fetchall())
 
 
+def plan_text(result: DataFrame) -> str:
+    """The result's physical plan."""
+    return result._jdf.queryExecution().executedPlan().toString()
+
+
 def files_under(folder: Path) -> dict[Path, int]:
     """Every file below the folder with its modification time, to tell whether anything was written."""
     return {path: path.stat().st_mtime_ns for path in folder.rglob("*") if path.is_file()}

@@ -7,7 +7,7 @@ import pytest
 from donorlens.operators import patterns
 from donorlens.plans.catalog import all_plans
 from donorlens.session import side_by_side
-from tests.support import assert_matches_sql, query, sample_dir
+from tests.support import assert_matches_sql, plan_text, query, sample_dir
 
 PLANS = all_plans()
 WITH_SQL = [name for name, plan in PLANS.items() if plan.sql]
@@ -25,7 +25,7 @@ def check(spark, name, data_dir):
 def test_on_sample_awkward_and_empty_tables(spark, awkward_dir, empty_dir, name):
     folders = (sample_dir("sf0.01"), awkward_dir, empty_dir)
     on_sample, _, _ = side_by_side(spark, *[partial(check, spark, name, folder) for folder in folders])
-    executed = on_sample._jdf.queryExecution().executedPlan().toString()
+    executed = plan_text(on_sample)
     assert not [operator for operator in UNWANTED_OPERATORS if operator in executed]
     assert query(awkward_dir, PLANS[name].sql), "the awkward tables do not exercise this plan"
 

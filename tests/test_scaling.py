@@ -6,11 +6,11 @@ from datetime import date, datetime, timedelta
 import pytest
 from pyspark.sql import functions as F
 
-from donorlens.operators import history, ordering, polls, skew
+from donorlens.operators import deliveries, donors, history, lapse, ordering, polls, returns, skew
 from donorlens.plans.catalog import all_plans
-from donorlens.sources.tables import read_visits
+from donorlens.sources.tables import read_table, read_visits
 from tests.awkward import WALK_IN_ID, answer
-from tests.support import add_rows, assert_matches_sql, rows_of, sample_dir, table_of
+from tests.support import add_rows, assert_matches_sql, plan_text, rows_of, sample_dir, table_of
 
 PLANS = all_plans()
 
@@ -33,7 +33,7 @@ def largest_task_share(rows):
 
 
 def physical_plan(spark, name):
-    return PLANS[name].run(spark, sample_dir("sf0.001"))._jdf.queryExecution().executedPlan().toString()
+    return plan_text(PLANS[name].run(spark, sample_dir("sf0.001")))
 
 
 def test_the_shared_id_and_only_its_bucket_are_crowded(spark, skewed_dir):
@@ -115,5 +115,26 @@ def test_unused_columns_are_not_read(spark):
     assert "message" not in physical_plan(spark, "select_new_files")
 
 
+@pytest.mark.parametrize("name", ["missed_deliveries", "hourly_fetch_cycle"])
+def test_filters_do_not_repeat_the_parsing_of_responses(spark, name):
+    assert physical_plan(spark, name).count("from_json(ArrayType") == 1
+
+
+def test_bodies_are_not_shuffled_to_find_a_few_files(spark):
+    manifest, downloads = (read_table(spark, sample_dir("sf0.01"), table) for table in ("deliveries", "downloads"))
+    newest = deliveries.newest_versions(deliveries.file_versions(deliveries.dated_deliveries(manifest), downloads))
+    plan = plan_text(deliveries.with_bodies(newest, downloads))
+    assert "BuildLeft" in plan
+    assert "hashpartitioning" not in plan
+
+
+def test_analyses_of_visit_days_share_cached_calendars(spark):
+    visits = read_visits(spark, sample_dir("sf0.001"))
+    calendars = donors.donor_calendars(visits).persist()
+    for analysis in (donors.visit_days_per_donor, returns.first_return_rate, lapse.lapsed_donor_last_visit):
+        assert "InMemoryTableScan" in plan_text(analysis(visits))
+    calendars.unpersist()
+
+
 def test_the_top_donors_are_limited_before_the_shuffle_by_year(spark):
     assert "row_number(), 10, Partial" in physical_plan(spark, "top_donors_by_year")
