@@ -20,6 +20,20 @@ def _read_folders(spark: SparkSession, folders: Iterable[str], schema: StructTyp
     return spark.range(0).select([F.lit(None).cast(f.dataType).alias(f.name) for f in schema]).limit(0)
 
 
+def _last_batch(batches: Versions) -> int:
+    return int(batches.current_label() or -1)
+
+
+def _number_to_store(batches: Versions, batch: int | None) -> int | None:
+    """The given number, by default the next one, or ``None`` if it is the last batch once more."""
+    last = _last_batch(batches)
+    if batch is None:
+        return last + 1
+    if batch < last:
+        raise ValueError(f"{batches.root} is at batch {last} but got {batch}; was its stream's checkpoint lost?")
+    return batch if batch > last else None
+
+
 class AppendTable:
     """A table that only gains rows."""
 
@@ -29,10 +43,10 @@ class AppendTable:
 
     def append(self, rows: DataFrame, batch: int | None = None) -> bool:
         """Add the rows as the given batch, by default as the next one. Returns whether the batch was new."""
-        label = None if batch is None else number_label(batch)
-        if label in self._batches.folders():
+        number = _number_to_store(self._batches, batch)
+        if number is None:
             return False
-        self._batches.write(rows.select(self._schema.names), label)
+        self._batches.write(rows.select(self._schema.names), number_label(number))
         return True
 
     def read(self) -> DataFrame:
@@ -60,20 +74,19 @@ class KeyedTable:
 
     def last_batch(self) -> int:
         """The number of the newest stored batch; -1 for a new table."""
-        return int(self._changes.current_label() or -1)
+        return _last_batch(self._changes)
 
     def upsert(self, rows: DataFrame, batch: int | None = None, deleted: Column | None = None) -> bool:
         """Store rows with distinct keys as the given batch, by default as the next one.
 
         Rows for which ``deleted`` holds remove their key from the table. Returns whether the batch was new.
         """
-        last_batch = self.last_batch()
-        batch = last_batch + 1 if batch is None else batch
-        if batch <= last_batch:
+        number = _number_to_store(self._changes, batch)
+        if number is None:
             return False
-        self._write(self._changes, rows, batch, deleted)
+        self._write(self._changes, rows, number, deleted)
         if len(self._layers()) > self._compact_every:
-            self._write(self._full_copies, self.read(), batch)
+            self._write(self._full_copies, self.read(), number)
         return True
 
     def read(self) -> DataFrame:

@@ -5,6 +5,7 @@ from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamReader
 
 from donorlens.errors import InputsChangedError, MissingTableError
 from donorlens.functions.paths import CSV_SUFFIX
@@ -46,6 +47,11 @@ def read_daily_tables(spark: SparkSession, data_dir: str) -> dict[str, DataFrame
     return {table: read_table(spark, data_dir, table) for table in DAILY_TABLES}
 
 
+def file_stream(spark: SparkSession) -> DataStreamReader:
+    """A reader that takes every new file. By default Spark skips one that is a week older than the newest."""
+    return spark.readStream.option("maxFileAge", "36500d")
+
+
 def stream_table(spark: SparkSession, data_dir: str, table: str, files_per_batch: int = 10_000) -> DataFrame:
     """Read a declared Parquet table as a stream, in which each new file is new data.
 
@@ -54,7 +60,7 @@ def stream_table(spark: SparkSession, data_dir: str, table: str, files_per_batch
     name = _stored_name(spark, data_dir, table, _PARQUET_SUFFIXES)
     if spark.read.schema(declared_schema(table)).parquet(f"{data_dir}/{name}").inputFiles():
         conform(spark.read.parquet(f"{data_dir}/{name}"), table)
-    reader = spark.readStream.schema(declared_schema(table)).option("maxFilesPerTrigger", files_per_batch)
+    reader = file_stream(spark).schema(declared_schema(table)).option("maxFilesPerTrigger", files_per_batch)
     # A file stream refuses the path of a single file, but takes a pattern that matches it.
     return reader.parquet(f"{data_dir}/{{{name}}}")
 

@@ -13,6 +13,7 @@ from donorlens.operators.patterns import giving_patterns
 from donorlens.operators.retention import cohort_retention
 from donorlens.sources.filesystem import names_ending_in
 from donorlens.sources.schemas import conform
+from donorlens.sources.tables import file_stream
 from donorlens.sources.versions import COMPLETE_SUFFIX, Versions
 from donorlens.streaming.runner import catch_up
 
@@ -46,5 +47,5 @@ def refresh_retention_report(spark: SparkSession, landing_dir: str, store_dir: s
         _publish_new_copies(spark, landing_dir, reports)
         return False
 
-    catch_up(spark.readStream.text(f"{landing_dir}/*{COMPLETE_SUFFIX}"), f"{store_dir}/checkpoint", publish)
+    catch_up(file_stream(spark).text(f"{landing_dir}/*{COMPLETE_SUFFIX}"), f"{store_dir}/checkpoint", publish)
     return reports

@@ -142,12 +142,14 @@ def test_a_keyed_table_behaves_like_a_dictionary_across_compactions(spark, tmp_p
     assert rows_of(table.changes_after(3)) == [(2, 200), (4, None)]
 
 
-def test_a_replayed_batch_is_skipped(spark, tmp_path):
+def test_a_replayed_batch_is_skipped_and_an_older_one_refused(spark, tmp_path):
     keyed = KeyedTable(spark, str(tmp_path / "keyed"), "id bigint", ["id"])
     appended = AppendTable(spark, str(tmp_path / "appended"), "id bigint")
     for write, read in ((keyed.upsert, keyed.read), (appended.append, appended.read)):
         assert [write(spark.range(n, n + 1), batch) for n, batch in enumerate([0, 2, 2])] == [True, True, False]
         assert rows_of(read()) == [(0,), (1,)]
+        with pytest.raises(ValueError, match="checkpoint"):
+            write(spark.range(1), 0)
 
 
 def test_a_flag_raised_during_a_run_stays_raised(spark, tmp_path):

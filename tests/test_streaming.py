@@ -1,7 +1,8 @@
 """Streams give the batch result however their rows arrive, and whenever they are stopped."""
 
+import os
 import random
-from datetime import date
+from datetime import date, datetime
 
 import pytest
 
@@ -69,6 +70,21 @@ def test_a_late_visit_turns_a_new_donor_into_a_returning_one(spark, tmp_path):
         assert rows_of(tables.update_new_vs_returning(visits, str(tmp_path / "store"))) == counts
 
 
+def test_a_file_that_arrives_with_an_old_modification_time_is_still_read(spark, tmp_path):
+    for donor, modified in ((1, datetime(2025, 1, 27)), (2, datetime(2016, 1, 1))):
+        file = tmp_path / "visits.parquet" / f"part-{donor}.parquet"
+        write_parquet(file, "visits", visit_rows((donor, "2016-01-01")))
+        os.utime(file, (modified.timestamp(), modified.timestamp()))
+        profiles = tables.update_donor_profiles(stream_table(spark, str(tmp_path), "visits"), str(tmp_path / "store"))
+        assert profiles.count() == donor
+
+
+def test_a_stream_can_start_before_its_first_file(spark, tmp_path):
+    (tmp_path / "visits.parquet").mkdir()
+    visits = stream_table(spark, str(tmp_path), "visits")
+    assert rows_of(tables.update_new_vs_returning(visits, str(tmp_path / "store"))) == []
+
+
 def test_every_poll_is_either_a_sighting_or_quarantined(spark, awkward_dir, tmp_path):
     sightings = tables.update_delivery_sightings(stream_table(spark, awkward_dir, "polls"), str(tmp_path))
     quarantined = rows_of(tables.poll_quarantine(spark, str(tmp_path)).read())
