@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from donorlens.functions.numbers import bit_at
+from donorlens.operators.combine import computed_once
 from donorlens.operators.donors import dated_visits, usable_visits, visit_year
 from donorlens.sources.scratch import materialize
 
@@ -57,7 +58,9 @@ def number_in(year: Column) -> Column:
 
 
 def _count_alike(donors: DataFrame, as_map: Column) -> DataFrame:
-    return donors.groupBy("numbers").agg(F.count("*").alias("donors")).select(as_map.alias("by_year"), "donors")
+    alike = donors.groupBy("numbers").agg(F.count("*").alias("donors"))
+    # Without the guard, Spark would move a later filter on the map down to where it runs for every donor.
+    return computed_once(alike.select("donors", as_map.alias("by_year")), "by_year")
 
 
 def _from_year_columns(rows: DataFrame, years: Sequence[int], summarize: Callable[[Column], Column]) -> DataFrame:

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from donorlens.functions.dates import month_start
 from donorlens.functions.numbers import lenient_number, percent, sum_or_zero
-from donorlens.operators.combine import stack
+from donorlens.operators.combine import computed_once, stack
 from donorlens.operators.donors import activity_span, usable_visits
 from donorlens.operators.places import packed_months, reporting_runs, unpack_days
 from donorlens.operators.trends import TOTAL_LABEL, is_total_row, national_days, national_rows
@@ -143,9 +143,10 @@ def daily_outliers(donations_facility: DataFrame, spreads: float = 6) -> DataFra
         .withColumn("distances", F.sort_array(distances))
         .withColumn("spread", _median(F.col("distances")))
     )
+    months = computed_once(years, "usual", "spread").select("hospital", "usual", "spread", F.inline("months"))
     allowed = F.when(F.col("spread") > 0, F.col("spread") * spreads)
     return (
-        unpack_days(years.select("hospital", "usual", "spread", F.inline("months")))
+        unpack_days(months)
         .where(F.abs(F.col("donations") - F.col("usual")) > allowed)
         .select("hospital", "date", "donations", "usual", "spread")
     )

@@ -15,6 +15,8 @@ _DEFAULT_SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     # Recording the Python call site of every expression takes longer than building the plan itself.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # A report run generates more classes than the 100 that Spark keeps compiled by default.
+    "spark.sql.codegen.cache.maxEntries": "2000",
 }
 
 

@@ -89,7 +89,10 @@ def publish_digests(store: IngestStore, year: int) -> None:
 
 
 def refresh_digests(spark: SparkSession, data_dir: str, store_dir: str, year: int) -> DataFrame:
-    """Ingest new deliveries, republish the digests they change, and return every feed's digest."""
+    """Ingest new deliveries, republish the digests they change, and return every feed's digest.
+
+    A digest keeps the total of the ``year`` it was published for until its feed delivers again.
+    """
     store = ingest_deliveries(spark, data_dir, store_dir)
     publish_digests(store, year)
     return store.digests.read()

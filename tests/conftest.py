@@ -21,7 +21,6 @@ def spark() -> Iterator[SparkSession]:
             "spark.sql.streaming.checkpoint.fileChecksum.enabled": "false",
             "spark.sql.ui.retainedExecutions": "10",
             "spark.sql.ui.explainMode": "simple",
-            "spark.sql.codegen.cache.maxEntries": "2000",
             "spark.driver.memory": "4g",
             "spark.ui.showConsoleProgress": "false",
         },

@@ -120,6 +120,15 @@ def test_filters_do_not_repeat_the_parsing_of_responses(spark, name):
     assert physical_plan(spark, name).count("from_json(ArrayType") == 1
 
 
+@pytest.mark.parametrize(
+    "name", ["cohort_retention", "frequency_transitions", "retention_by_age_band", "daily_outliers"]
+)
+def test_no_interpreted_array_function_is_copied_into_a_filter(spark, name):
+    filters = [step for step in physical_plan(spark, name).splitlines() if "- Filter " in step]
+    assert filters
+    assert not [step for step in filters if "lambdafunction" in step]
+
+
 def test_bodies_are_not_shuffled_to_find_a_few_files(spark):
     manifest, downloads = (read_table(spark, sample_dir("sf0.01"), table) for table in ("deliveries", "downloads"))
     newest = deliveries.newest_versions(deliveries.file_versions(deliveries.dated_deliveries(manifest), downloads))
