@@ -116,7 +116,7 @@ def fetched_data_report(
     return report
 
 
-def report_figures(report: Report) -> DataFrame:
+def report_figures(report: Report, total_label: str = trends.TOTAL_LABEL) -> DataFrame:
     """All figures of a published report as one table of ``report``, ``label``, ``year`` and ``value``."""
 
     def figures(name: str, rows: DataFrame, label: Column, value: str, year: Column | None = None) -> DataFrame:
@@ -135,7 +135,7 @@ def report_figures(report: Report) -> DataFrame:
         [
             figures("digest", digest, F.lit("latest"), "latest_count"),
             figures("digest", digest, F.lit("year"), "year_total"),
-            figures("new_donors", report.table("new_donors_by_year"), F.lit(trends.TOTAL_LABEL), "new_donors"),
+            figures("new_donors", report.table("new_donors_by_year"), F.lit(total_label), "new_donors"),
             figures("monthly", report.table("monthly_trend"), month, "total_donations", F.year("month_start")),
             figures("state", report.table("state_years"), F.col("state"), "donations"),
             figures("age", report.table("donors_by_age_year").where("donors > 0"), F.col("age_group"), "donors"),

@@ -30,6 +30,18 @@ def test_fetch_then_report_publishes_once(spark, awkward_dir, tmp_path, capsys):
     assert published.table("state_contribution").columns[1:3] == ["y2024", "y2025"]
 
 
+def test_the_report_waits_for_a_flag_raised_by_hand(spark, awkward_dir, tmp_path, capsys):
+    flag, output = ["--flag", str(tmp_path / "flag")], str(tmp_path / "report")
+    report = ["report", "--data", awkward_dir, "--output", output, "--today", "2025-01-27", *flag]
+    main(report)
+    assert "nothing was published" in capsys.readouterr().out
+    main(["flag", *flag])
+    main([*report, "--total-label", "North"])
+    states = {row.state for row in current_report(spark, output).table("state_contribution").collect()}
+    assert "ALL" in states
+    assert "North" not in states
+
+
 @pytest.mark.parametrize(
     "command",
     [
