@@ -3,6 +3,8 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from donorlens.session import shuffle_partitions
+
 HASH_BUCKETS = 32_768
 MIN_CROWDED_ROWS = 20_000
 _MIN_CHUNK_ROWS = 10_000
@@ -35,13 +37,11 @@ def expand_copies(rows: DataFrame) -> DataFrame:
     Rows are cut into chunks and spread over the cluster while they are still collapsed. The number
     of partitions is given so that Spark does not merge them for being small.
     """
-    spark = rows.sparkSession
-    partitions = max(spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions")))
     chunk_rows = F.greatest(F.lit(_MIN_CHUNK_ROWS), F.ceil(F.sqrt("copies")))
     chunks = rows.withColumn("chunk_start", F.explode(F.sequence(F.lit(0), F.col("copies") - 1, chunk_rows)))
     chunk_end = F.least(F.col("chunk_start") + chunk_rows, F.col("copies")) - 1
     return (
-        chunks.repartition(partitions, *chunks.columns)
+        chunks.repartition(shuffle_partitions(rows.sparkSession), *chunks.columns)
         .withColumn("copy_no", F.explode(F.sequence("chunk_start", chunk_end)))
         .drop("copies", "chunk_start")
     )

@@ -1,5 +1,11 @@
 """The few folder operations that DataFrames lack, on any file system Spark can reach."""
 
+import re
+from collections.abc import Iterator
+from contextlib import contextmanager
+from urllib.parse import unquote
+from uuid import uuid4
+
 from pyspark.sql import SparkSession
 
 
@@ -14,6 +20,23 @@ def exists(spark: SparkSession, path: str) -> bool:
     return filesystem.exists(location)
 
 
+def is_folder(spark: SparkSession, path: str) -> bool:
+    """Whether the path, which must exist, is a folder rather than a file."""
+    filesystem, location = _locate(spark, path)
+    return filesystem.getFileStatus(location).isDirectory()
+
+
+def full_uri(spark: SparkSession, path: str) -> str:
+    """The path as a URI with the scheme and host that Spark takes it to have."""
+    filesystem, location = _locate(spark, path)
+    return filesystem.makeQualified(location).toUri().toString()
+
+
+def literal_path(uri: str) -> str:
+    """A file's URI, as Spark reports it, in the form in which Spark's readers find that very file."""
+    return re.sub(r"[\\*?{}\[\]]", r"\\\g<0>", unquote(uri))
+
+
 def names_ending_in(spark: SparkSession, folder: str, suffix: str) -> list[str]:
     """The folder's direct children with the suffix, sorted, without it; none if there is no folder."""
     filesystem, pattern = _locate(spark, f"{folder}/*{suffix}")
@@ -27,9 +50,23 @@ def touch(spark: SparkSession, path: str) -> None:
     filesystem.create(location, False).close()
 
 
-def make_temporary_folder(spark: SparkSession, path: str) -> None:
-    """Create a new folder that is removed when the application ends, and fail if the path is taken."""
+def make_temporary_folder(spark: SparkSession, parent: str) -> str:
+    """Create a folder with a new name in ``parent``. It is removed when the application ends."""
+    path = f"{parent.rstrip('/')}/donorlens-{uuid4().hex}"
     filesystem, location = _locate(spark, path)
     if filesystem.exists(location) or not filesystem.mkdirs(location):
         raise FileExistsError(f"Cannot create a new folder at {path}")
     filesystem.deleteOnExit(location)
+    return path
+
+
+@contextmanager
+def temporary_folder(spark: SparkSession, parent: str) -> Iterator[str]:
+    """Create a folder with a new name in ``parent``, and remove it when the block ends."""
+    path = make_temporary_folder(spark, parent)
+    try:
+        yield path
+    finally:
+        filesystem, location = _locate(spark, path)
+        filesystem.delete(location, True)
+        filesystem.cancelDeleteOnExit(location)

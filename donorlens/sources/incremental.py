@@ -5,13 +5,32 @@ stored. A stream can therefore replay a micro-batch after a stop without doublin
 """
 
 from collections.abc import Iterable, Sequence
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from donorlens.sources.filesystem import names_ending_in, touch
 from donorlens.sources.versions import Versions, number_label
 
+_STREAM_SUFFIX = ".stream"
+
+
+class Batch(NamedTuple):
+    """A batch's number, and the id of the stream that numbered it."""
+
+    stream: str
+    number: int
+
+
+class _Span(NamedTuple):
+    """A folder that holds the batches from ``first`` to ``last``."""
+
+    first: int
+    last: int
+    folder: str
+
 
 def _read_folders(spark: SparkSession, folders: Iterable[str], schema: StructType) -> DataFrame:
     paths = list(folders)
@@ -24,34 +43,66 @@ def _last_batch(batches: Versions) -> int:
     return int(batches.current_label() or -1)
 
 
-def _number_to_store(batches: Versions, batch: int | None) -> int | None:
-    """The given number, by default the next one, or ``None`` if it is the last batch once more."""
+def _number_to_store(batches: Versions, batch: Batch | None) -> int | None:
+    """The batch's number, by default the next one, or ``None`` if it is the last batch once more.
+
+    A table belongs to the first stream that writes to it. Another one would count from 0 again, and its rows
+    would be taken for replays.
+    """
     last = _last_batch(batches)
     if batch is None:
         return last + 1
-    if batch < last:
-        raise ValueError(f"{batches.root} is at batch {last} but got {batch}; was its stream's checkpoint lost?")
-    return batch if batch > last else None
+    owners = names_ending_in(batches.spark, batches.root, _STREAM_SUFFIX)
+    if batch.number < last or (owners and batch.stream not in owners):
+        raise ValueError(f"{batches.root} is at batch {last} of {owners} but got {batch}; was a checkpoint lost?")
+    if not owners:
+        touch(batches.spark, f"{batches.root}/{batch.stream}{_STREAM_SUFFIX}")
+    return batch.number if batch.number > last else None
 
 
 class AppendTable:
-    """A table that only gains rows."""
+    """A table that only gains rows.
+
+    Every ``compact_every`` batches are merged into one folder, together with the merged folders before them that
+    are no longer. The folders to read, and the times that a row is rewritten, thus grow only logarithmically.
+    """
 
-    def __init__(self, spark: SparkSession, root: str, schema: str) -> None:
+    def __init__(self, spark: SparkSession, root: str, schema: str, compact_every: int = 24) -> None:
         self._batches = Versions(spark, root)
+        self._merged = Versions(spark, f"{root}/merged")
         self._schema = StructType.fromDDL(schema)
+        self._compact_every = compact_every
 
-    def append(self, rows: DataFrame, batch: int | None = None) -> bool:
+    def append(self, rows: DataFrame, batch: Batch | None = None) -> bool:
         """Add the rows as the given batch, by default as the next one. Returns whether the batch was new."""
         number = _number_to_store(self._batches, batch)
         if number is None:
             return False
         self._batches.write(rows.select(self._schema.names), number_label(number))
+        merged, recent = self._spans()
+        if len(recent) >= self._compact_every:
+            while merged and merged[-1].last - merged[-1].first <= number - recent[0].first:
+                recent.insert(0, merged.pop())
+            self._merged.write(self._read(recent), f"{number_label(number)}-{number_label(recent[0].first)}")
         return True
 
     def read(self) -> DataFrame:
         """All rows so far."""
-        return _read_folders(self._batches.spark, self._batches.folders().values(), self._schema)
+        merged, recent = self._spans()
+        return self._read(merged + recent)
+
+    def _read(self, spans: list[_Span]) -> DataFrame:
+        return _read_folders(self._batches.spark, [span.folder for span in spans], self._schema)
+
+    def _spans(self) -> tuple[list[_Span], list[_Span]]:
+        """The merged folders that no later one includes, and the single batches after them."""
+        merged: list[_Span] = []
+        last = -1
+        for label, folder in self._merged.folders().items():
+            last, first = map(int, label.split("-"))
+            merged = [*(span for span in merged if span.last < first), _Span(first, last, folder)]
+        batches = {int(label): folder for label, folder in self._batches.folders().items()}
+        return merged, [_Span(number, number, folder) for number, folder in batches.items() if number > last]
 
 
 class KeyedTable:
@@ -76,7 +127,7 @@ class KeyedTable:
         """The number of the newest stored batch; -1 for a new table."""
         return _last_batch(self._changes)
 
-    def upsert(self, rows: DataFrame, batch: int | None = None, deleted: Column | None = None) -> bool:
+    def upsert(self, rows: DataFrame, batch: Batch | None = None, deleted: Column | None = None) -> bool:
         """Store rows with distinct keys as the given batch, by default as the next one.
 
         Rows for which ``deleted`` holds remove their key from the table. Returns whether the batch was new.

@@ -1,11 +1,17 @@
 """Working space that every executor can reach and that outlives the loss of any of them."""
 
+import re
 import tempfile
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
+from functools import partial
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 
-from donorlens.sources.filesystem import make_temporary_folder
+from donorlens.sources.filesystem import make_temporary_folder, temporary_folder
+
+Store = Callable[[DataFrame], DataFrame]
 
 
 def _shared_folder(spark: SparkSession) -> str:
@@ -13,22 +19,30 @@ def _shared_folder(spark: SparkSession) -> str:
     folder = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if folder:
         return folder
-    if not context.master.startswith("local"):
+    if not re.fullmatch(r"local(\[.*\])?", context.master):
         raise RuntimeError("Set spark.checkpoint.dir to a folder that all executors share")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="donorlens-"))
-    return context.getCheckpointDir()
+    # In local mode the one executor is this machine.
+    return f"file://{tempfile.gettempdir()}"
+
+
+def _stored_in(folder: str, rows: DataFrame) -> DataFrame:
+    path = f"{folder}/{uuid4().hex}"
+    rows.write.parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
 def scratch_folder(spark: SparkSession) -> str:
     """A new, empty folder under ``spark.checkpoint.dir`` that lasts as long as the application."""
-    folder = f"{_shared_folder(spark).rstrip('/')}/donorlens-{uuid4().hex}"
-    make_temporary_folder(spark, folder)
-    return folder
+    return make_temporary_folder(spark, _shared_folder(spark))
 
 
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute the rows once into a scratch table, so that later steps all see the same result."""
-    spark = rows.sparkSession
-    path = f"{scratch_folder(spark)}/rows"
-    rows.write.parquet(path)
-    return spark.read.schema(rows.schema).parquet(path)
+    return _stored_in(scratch_folder(rows.sparkSession), rows)
+
+
+@contextmanager
+def working_tables(spark: SparkSession) -> Iterator[Store]:
+    """Give a function like ``materialize`` whose tables are removed as soon as the block ends."""
+    with temporary_folder(spark, _shared_folder(spark)) as folder:
+        yield partial(_stored_in, folder)

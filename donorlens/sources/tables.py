@@ -10,7 +10,7 @@ from pyspark.sql.streaming import DataStreamReader
 from donorlens.errors import InputsChangedError, MissingTableError
 from donorlens.functions.paths import CSV_SUFFIX
 from donorlens.sources.csv_files import read_csv
-from donorlens.sources.filesystem import exists
+from donorlens.sources.filesystem import exists, is_folder
 from donorlens.sources.schemas import DAILY_TABLES, conform, declared_columns, declared_schema
 
 _PARQUET_SUFFIXES = (".parquet", "")
@@ -52,17 +52,25 @@ def file_stream(spark: SparkSession) -> DataStreamReader:
     return spark.readStream.option("maxFileAge", "36500d")
 
 
+def parquet_stream(spark: SparkSession, path: str, schema: str, files_per_batch: int) -> DataFrame:
+    """Read a Parquet file, or a folder that may be partitioned, as a stream."""
+    reader = file_stream(spark).schema(schema).option("maxFilesPerTrigger", files_per_batch)
+    if is_folder(spark, path):
+        return reader.parquet(path)
+    # A file stream refuses the path of a single file, but takes a pattern that matches it.
+    folder, _, name = path.rpartition("/")
+    return reader.parquet(f"{folder or '.'}/{{{name}}}")
+
+
 def stream_table(spark: SparkSession, data_dir: str, table: str, files_per_batch: int = 10_000) -> DataFrame:
     """Read a declared Parquet table as a stream, in which each new file is new data.
 
     A stream would read a missing column as nulls, so the table is first checked if it has any file.
     """
-    name = _stored_name(spark, data_dir, table, _PARQUET_SUFFIXES)
-    if spark.read.schema(declared_schema(table)).parquet(f"{data_dir}/{name}").inputFiles():
-        conform(spark.read.parquet(f"{data_dir}/{name}"), table)
-    reader = file_stream(spark).schema(declared_schema(table)).option("maxFilesPerTrigger", files_per_batch)
-    # A file stream refuses the path of a single file, but takes a pattern that matches it.
-    return reader.parquet(f"{data_dir}/{{{name}}}")
+    path = f"{data_dir}/{_stored_name(spark, data_dir, table, _PARQUET_SUFFIXES)}"
+    if spark.read.schema(declared_schema(table)).parquet(path).inputFiles():
+        conform(spark.read.parquet(path), table)
+    return conform(parquet_stream(spark, path, declared_schema(table), files_per_batch), table)
 
 
 def _fingerprint(spark: SparkSession, paths: list[str]) -> Row:

@@ -14,7 +14,7 @@ from donorlens.operators.deliveries import (
     with_bodies,
 )
 from donorlens.operators.feed_files import DONATIONS_FILE, feed_digests
-from donorlens.sources.incremental import AppendTable, KeyedTable
+from donorlens.sources.incremental import AppendTable, Batch, KeyedTable
 from donorlens.sources.schemas import declared_schema
 from donorlens.sources.scratch import materialize
 from donorlens.sources.tables import read_table, stream_table
@@ -43,7 +43,7 @@ class IngestStore:
         return self.files.read().join(versions, FILE_KEY).select(*FILE_KEY, "sha", "body_bytes", "versions")
 
 
-def _load_batch(store: IngestStore, deliveries: DataFrame, downloads: DataFrame, batch: int) -> None:
+def _load_batch(store: IngestStore, deliveries: DataFrame, downloads: DataFrame, batch: Batch) -> None:
     """Store deliveries that no earlier batch had. Each table skips the batch if it has it already."""
     store.rejected.append(deliveries.where(delivery_time().isNull()), batch)
     versions = file_versions(dated_deliveries(deliveries), downloads)
@@ -67,7 +67,7 @@ def ingest_deliveries(spark: SparkSession, data_dir: str, store_dir: str) -> Ing
     """
     store = IngestStore(spark, store_dir)
 
-    def load(arrivals: DataFrame, batch: int) -> bool:
+    def load(arrivals: DataFrame, batch: Batch) -> bool:
         deliveries = materialize(arrivals)
         if not deliveries.isEmpty():
             _load_batch(store, deliveries, read_table(spark, data_dir, "downloads"), batch)
@@ -85,7 +85,7 @@ def publish_digests(store: IngestStore, year: int) -> None:
     """
     changed = store.files.changes_after(store.digests.last_batch()).where(F.col("filename") == DONATIONS_FILE)
     if not changed.isEmpty():
-        store.digests.upsert(feed_digests(changed, year), store.files.last_batch())
+        store.digests.upsert(feed_digests(changed, year), Batch("files", store.files.last_batch()))
 
 
 def refresh_digests(spark: SparkSession, data_dir: str, store_dir: str, year: int) -> DataFrame:

@@ -1,12 +1,15 @@
 """Running a stream up to date, into a table that ignores replayed batches."""
 
 from collections.abc import Callable, Sequence
+from concurrent.futures import Future
 from threading import Lock
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from donorlens.sources.incremental import Batch
+
 # State grows with the donors, so it is kept on disk and only its changes are checkpointed.
 _STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.providerClass": (
@@ -31,21 +34,23 @@ def _start(spark: SparkSession, writer: DataStreamWriter) -> StreamingQuery:
                 spark.conf.unset(name)
 
 
-def catch_up(stream: DataFrame, checkpoint_dir: str, store: Callable[[DataFrame, int], bool]) -> None:
+def catch_up(stream: DataFrame, checkpoint_dir: str, store: Callable[[DataFrame, Batch], bool]) -> None:
     """Hand each micro-batch of new or changed rows to ``store``, with its number, until none is left.
 
     After a stop, ``store`` can get the last number again. It must read the rows either once or not at
     all, and return whether it did.
     """
+    stream_id: Future[str] = Future()
 
-    def handle(rows: DataFrame, batch: int) -> None:
-        if not store(rows, batch):
+    def handle(rows: DataFrame, number: int) -> None:
+        if not store(rows, Batch(stream_id.result(), number)):
             # The stream's state advances only if every partition of the batch is run.
             rows.count()
 
     writer = stream.writeStream.outputMode("update").option("checkpointLocation", checkpoint_dir)
     query = _start(stream.sparkSession, writer.foreachBatch(handle).trigger(availableNow=True))
     try:
+        stream_id.set_result(query.id)
         query.awaitTermination()
     finally:
         query.stop()

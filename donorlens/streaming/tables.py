@@ -8,7 +8,7 @@ from donorlens.operators.donors import donor_profiles, usable_visits
 from donorlens.operators.flows import status_counts
 from donorlens.operators.places import state_months
 from donorlens.operators.polls import delivery_sightings, unreadable_polls
-from donorlens.sources.incremental import AppendTable, KeyedTable
+from donorlens.sources.incremental import AppendTable, Batch, KeyedTable
 from donorlens.sources.schemas import declared_schema
 from donorlens.sources.versions import Versions, number_label
 from donorlens.streaming.runner import catch_up, first_arrivals
@@ -51,9 +51,9 @@ def update_new_vs_returning(visits: DataFrame, store_dir: str) -> DataFrame:
     def counts() -> DataFrame:
         return status_counts(donors.read(), F.col("years"), F.lit(1))
 
-    def revise(changed_donors: DataFrame, batch: int) -> bool:
+    def revise(changed_donors: DataFrame, batch: Batch) -> bool:
         is_new = donors.upsert(changed_donors, batch)
-        published.write(counts(), number_label(batch))
+        published.write(counts(), number_label(batch.number))
         return is_new
 
     catch_up(years, f"{store_dir}/checkpoint", revise)

@@ -13,8 +13,8 @@ from donorlens.errors import InputsChangedError, MissingTableError, SchemaError
 from donorlens.operators.quality import distinct_values
 from donorlens.sources.csv_files import read_csv, read_csv_folder, write_csv
 from donorlens.sources.flags import NewDataFlag
-from donorlens.sources.incremental import AppendTable, KeyedTable
-from donorlens.sources.scratch import scratch_folder
+from donorlens.sources.incremental import AppendTable, Batch, KeyedTable
+from donorlens.sources.scratch import scratch_folder, working_tables
 from donorlens.sources.snapshots import VisitSnapshots
 from donorlens.sources.tables import read_table, read_visits, stream_table, unchanged_inputs
 from tests.awkward import daily_rows, visit_rows
@@ -103,6 +103,13 @@ def test_scratch_space_lies_in_the_sessions_checkpoint_folder(spark, tmp_path):
             assert Path(scratch_folder(spark)).parent == tmp_path
 
 
+def test_working_tables_go_when_their_block_ends(spark):
+    with working_tables(spark) as store:
+        file = Path.from_uri(store(spark.range(3)).inputFiles()[0])
+        assert file.exists()
+    assert not file.parents[1].exists()
+
+
 def test_a_cluster_without_a_checkpoint_folder_gets_no_local_one():
     cluster = SimpleNamespace(conf={}, sparkContext=SimpleNamespace(master="yarn", getCheckpointDir=lambda: None))
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
@@ -146,10 +153,21 @@ def test_a_replayed_batch_is_skipped_and_an_older_one_refused(spark, tmp_path):
     keyed = KeyedTable(spark, str(tmp_path / "keyed"), "id bigint", ["id"])
     appended = AppendTable(spark, str(tmp_path / "appended"), "id bigint")
     for write, read in ((keyed.upsert, keyed.read), (appended.append, appended.read)):
-        assert [write(spark.range(n, n + 1), batch) for n, batch in enumerate([0, 2, 2])] == [True, True, False]
-        assert rows_of(read()) == [(0,), (1,)]
+        written = [write(spark.range(n, n + 1), Batch("a", number)) for n, number in enumerate([0, 2, 2])]
+        assert (written, rows_of(read())) == ([True, True, False], [(0,), (1,)])
+        with pytest.raises(ValueError, match="checkpoint"):
+            write(spark.range(1), Batch("a", 0))
         with pytest.raises(ValueError, match="checkpoint"):
-            write(spark.range(1), 0)
+            write(spark.range(1), Batch("b", 2))
+
+
+def test_an_append_table_keeps_its_rows_in_few_folders(spark, tmp_path):
+    table, folders = AppendTable(spark, str(tmp_path), "id bigint", compact_every=2), []
+    for number in range(9):
+        table.append(spark.range(number, number + 1, numPartitions=1))
+        assert rows_of(table.read()) == [(n,) for n in range(number + 1)]
+        folders.append(len({Path(file).parent for file in table.read().inputFiles()}))
+    assert folders == [1, 1, 2, 1, 2, 2, 3, 1, 2]
 
 
 def test_a_flag_raised_during_a_run_stays_raised(spark, tmp_path):

@@ -5,8 +5,10 @@ import random
 from datetime import date, datetime
 
 import pytest
+from pyspark.errors import StreamingQueryException
 
 from donorlens.operators import polls
+from donorlens.operators.donors import donor_profiles
 from donorlens.plans import streams
 from donorlens.plans.retention import COHORT_RETENTION_SQL
 from donorlens.sources.snapshots import VisitSnapshots
@@ -23,6 +25,7 @@ from tests.support import (
     stopped_after_marker,
     stopped_at,
     stopped_before_marker,
+    table_of,
     write_parquet,
 )
 
@@ -79,6 +82,25 @@ def test_a_file_that_arrives_with_an_old_modification_time_is_still_read(spark,
         assert profiles.count() == donor
 
 
+def test_a_stream_over_a_partitioned_table_equals_the_batch_result(spark, tmp_path):
+    for rows in (awkward.TABLES["visits"], visit_rows((1, "2031-05-05"), (77, "2031-05-05"))):
+        writer = table_of(spark, "visits", rows).write.partitionBy("visit_date").mode("append")
+        writer.parquet(str(tmp_path / "visits.parquet"))
+        profiles = tables.update_donor_profiles(stream_table(spark, str(tmp_path), "visits"), str(tmp_path / "store"))
+        assert rows_of(profiles) == rows_of(donor_profiles(read_visits(spark, str(tmp_path))))
+
+
+def test_a_stream_that_lost_its_checkpoint_is_refused_by_a_table_of_one_batch(spark, tmp_path):
+    def update(donor):
+        visits = stream_table(spark, add_rows(tmp_path / "data", visits=visit_rows((donor, "2024-01-01"))), "visits")
+        tables.update_distinct_visits(visits, str(tmp_path / "store"))
+
+    update(1)
+    (tmp_path / "store" / "checkpoint").rename(tmp_path / "elsewhere")
+    with pytest.raises(StreamingQueryException, match="checkpoint lost"):
+        update(2)
+
+
 def test_a_stream_can_start_before_its_first_file(spark, tmp_path):
     (tmp_path / "visits.parquet").mkdir()
     visits = stream_table(spark, str(tmp_path), "visits")
