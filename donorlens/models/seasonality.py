@@ -57,28 +57,43 @@ def _pass_over_hospitals(
     """Fit the factor of every hospital, given as ``reporting_runs``, to the days' factors.
 
     Returns the sum of those factors on each day, and the part of the Hessian that they absorb.
+
+    Factors can differ by many orders of magnitude, so differences of running sums would drown the small ones.
+    Runs are instead made up of the nodes of a binary tree over the days, and nothing is ever subtracted.
     """
     days, is_on_level = calendar.days, calendar.is_on_level
-    edges, width = len(days) + 1, len(calendar.levels)
+    nodes, width = 2 * len(days), len(calendar.levels)
+    ancestors = [np.arange(len(days), nodes) >> height for height in range(nodes.bit_length())]
+    node_mass = np.zeros((nodes, width))
+    for above in ancestors:
+        np.add.at(node_mass, above, is_on_level * day_factors[:, None])
+
+    def covering_nodes(batch: pa.RecordBatch) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        starts, stops = (np.searchsorted(days, batch[name].flatten()) + len(days) for name in ("starts", "stops"))
+        owners = batch["starts"].value_parent_indices().to_numpy()
+        while len(owners):
+            yield owners[starts % 2 == 1], starts[starts % 2 == 1]
+            yield owners[stops % 2 == 1], stops[stops % 2 == 1] - 1
+            starts, stops = (starts + 1) // 2, stops // 2
+            owners, starts, stops = (values[starts < stops] for values in (owners, starts, stops))
 
     def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        mass_before = np.vstack([np.zeros(width), np.cumsum(is_on_level * day_factors[:, None], axis=0)])
-        steps, absorbed = np.zeros(edges), np.zeros((width, width))
+        node_factors, absorbed = np.zeros(nodes), np.zeros((width, width))
         for batch in batches:
-            starts, stops = (np.searchsorted(days, batch[name].flatten()) for name in ("starts", "stops"))
-            runs = batch["starts"].value_lengths().to_numpy()
-            level_mass = np.add.reduceat(mass_before[stops] - mass_before[starts], np.cumsum(runs) - runs)
+            level_mass = np.zeros((len(batch), width))
+            for owners, covering in covering_nodes(batch):
+                np.add.at(level_mass, owners, node_mass[covering])
             mass = level_mass.sum(axis=1) / is_on_level[0].sum()
             factors = batch["total"].to_numpy() / mass
-            per_run = np.repeat(factors, runs)
-            steps += np.bincount(starts, per_run, edges) - np.bincount(stops, per_run, edges)
+            for owners, covering in covering_nodes(batch):
+                np.add.at(node_factors, covering, factors[owners])
             absorbed += level_mass.T @ (level_mass * (factors / mass)[:, None])
-        values = np.concatenate([steps, absorbed.ravel()])
+        values = np.concatenate([node_factors, absorbed.ravel()])
         yield pa.record_batch({"slot": np.arange(len(values)), "value": values})
 
     partial_sums = hospitals.mapInArrow(add_up, "slot bigint, value double")
     sums = partial_sums.groupBy("slot").agg(F.sum("value").alias("value")).toArrow().sort_by("slot")["value"].to_numpy()
-    return np.cumsum(sums[: len(days)]), sums[edges:].reshape(width, width)
+    return sum(sums[above] for above in ancestors), sums[nodes:].reshape(width, width)
 
 
 def _fit(hospitals: DataFrame, calendar: _Calendar, tolerance: float) -> np.ndarray:

@@ -12,8 +12,8 @@ from donorlens.operators.donors import donor_days, last_logged_day
 from donorlens.session import side_by_side
 from donorlens.sources.scratch import materialize
 
-# The width of a grid cell, in standard deviations.
-_CELL_WIDTH = 0.1
+# A fit ends when no centre moves further than this many standard deviations.
+_TOLERANCE = 0.01
 _SEEDS = (1, 2, 3)
 
 
@@ -37,36 +37,49 @@ def _standardized(donors: DataFrame) -> list[Column]:
     ]
 
 
-def _learn_centres(donors: DataFrame, point: list[Column], segments: int) -> list[list[float]]:
-    """The best of a few k-means runs over grid cells, each at its donors' mean and weighted by their number.
-
-    Every donor counts, but the iterations cost the same however many there are. The cells are sorted
-    so that the seeds pick the same starts whatever the order of the log.
-    """
-    cells = materialize(
-        donors.groupBy(F.array([F.floor(axis / _CELL_WIDTH) for axis in point]).alias("cell"))
-        .agg(F.array([F.avg(axis) for axis in point]).alias("mean"), F.count("*").alias("donors"))
-        .orderBy("cell")
-    )
-    first_cells = cells.take(segments + 1)
-    if len(first_cells) <= segments:
-        return sorted(cell["mean"] for cell in first_cells) or [[0.0] * len(point)]
-    examples = cells.withColumn("features", array_to_vector(F.col("mean")))
-    learners = [KMeans(k=segments, weightCol="donors", seed=seed, tol=_CELL_WIDTH / 10) for seed in _SEEDS]
-    models = side_by_side(donors.sparkSession, *[partial(learner.fit, examples) for learner in learners])
-    best = min(models, key=lambda model: model.summary.trainingCost)
-    return sorted(centre.tolist() for centre in best.clusterCenters())
+def _distances(point: Column, centres: Sequence[Sequence[float]]) -> Column:
+    return F.array([sum((point[axis] - at) ** 2 for axis, at in enumerate(centre)) for centre in centres])
 
 
-def _nearest(point: list[Column], centres: Sequence[Sequence[float]]) -> Column:
-    distances = F.array(
-        [sum((axis - at) * (axis - at) for axis, at in zip(point, centre, strict=True)) for centre in centres]
-    )
+def _nearest(point: Column, centres: Sequence[Sequence[float]]) -> Column:
+    distances = _distances(point, centres)
     return F.array_position(distances, F.array_min(distances)).cast("int")
 
 
+def _without_empty_segments(points: DataFrame, centres: list[list[float]], segments: int) -> list[list[float]]:
+    """Drop the centres that no point is nearest to, and add the worst-served points until there are enough."""
+    while True:
+        worst = F.max(F.struct(F.array_min(_distances(points.point, centres)) * points.donors, "point"))
+        worst_by_segment = dict(points.groupBy(_nearest(points.point, centres)).agg(worst).collect())
+        centres = [centres[segment - 1] for segment in worst_by_segment]
+        cost, point = max(worst_by_segment.values())
+        if len(centres) == segments or not cost:
+            return sorted(centres)
+        centres = sorted([*centres, point])
+
+
+def _learn_centres(points: DataFrame, segments: int) -> list[list[float]]:
+    """The best of a few k-means runs over the distinct points, each weighted by its ``donors``.
+
+    With fewer distinct points than segments, each point is a segment of its own.
+    """
+    first_points = points.take(segments)
+    if len(first_points) < segments:
+        return sorted(row.point for row in first_points) or [[0.0]]
+    examples = points.withColumn("features", array_to_vector(F.col("point")))
+    learners = [KMeans(k=segments, weightCol="donors", seed=seed, tol=_TOLERANCE) for seed in _SEEDS]
+    models = side_by_side(points.sparkSession, *[partial(learner.fit, examples) for learner in learners])
+    best = min(models, key=lambda model: model.summary.trainingCost)
+    return _without_empty_segments(points, sorted(centre.tolist() for centre in best.clusterCenters()), segments)
+
+
 def segment_donors(visits: DataFrame, segments: int = 5) -> DataFrame:
-    """Each donor's recency, visit days and span, with a ``segment`` from 1, most recently seen first."""
+    """Each donor's recency, visit days and span, with a ``segment`` from 1, most recently seen first.
+
+    Donors with equal points are fitted as one, so the calendar bounds the cost of an iteration.
+    """
     donors = materialize(_giving_habits(visits))
-    point = _standardized(donors)
-    return donors.withColumn("segment", _nearest(point, _learn_centres(donors, point, segments)))
+    point = F.array(_standardized(donors))
+    # Sorted, so that the seeds pick the same starts whatever the order of the log.
+    points = materialize(donors.groupBy(point.alias("point")).agg(F.count("*").alias("donors")).orderBy("point"))
+    return donors.withColumn("segment", _nearest(point, _learn_centres(points, segments)))

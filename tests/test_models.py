@@ -1,8 +1,10 @@
 """Learned results beat their baselines on held-out years, and never see those years."""
 
+import random
 from datetime import date, timedelta
 
 import numpy as np
+import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
@@ -74,9 +76,8 @@ def test_models_cope_with_next_to_nothing_to_learn_from(spark, visits):
     assert all(1 <= row.segment <= 5 for row in segments.segment_donors(log).collect())
 
 
-@pytest.mark.parametrize("size", SIZES)
-def test_five_segments_explain_most_of_the_variance(spark, size):
-    donors = estimates.segment_donors(spark, sample_dir(size)).toArrow().to_pandas()
+def check_segments(result):
+    donors = result.toArrow().to_pandas()
     points = donors[["recency_days", "span_days"]].assign(frequency=np.log(donors.visit_days))
     points = (points - points.mean()) / points.std(ddof=0)
     within = (points - points.groupby(donors.segment).transform("mean")) ** 2
@@ -84,6 +85,23 @@ def test_five_segments_explain_most_of_the_variance(spark, size):
     assert within.to_numpy().sum() <= 0.25 * (points**2).to_numpy().sum()
 
 
+@pytest.mark.parametrize("size", SIZES)
+def test_five_segments_explain_most_of_the_variance(spark, size):
+    check_segments(estimates.segment_donors(spark, sample_dir(size)))
+
+
+def test_stray_dates_still_leave_five_segments(spark):
+    rows = [(donor, date(2024, 1, 1) + timedelta(days=donor % 100), 1990) for donor in range(1500)]
+    rows += [(donor, date(2024, 4, 15) + timedelta(days=donor % 97), 1990) for donor in range(500)]
+    rows += visit_rows((2000, "0001-01-01"), (2001, "0001-01-01"), (2001, "2024-02-02"))
+    check_segments(segments.segment_donors(table_of(spark, "visits", rows)))
+
+
+def test_a_centre_without_donors_is_replaced(spark):
+    points = spark.createDataFrame([([0.0], 5), ([1.0], 1), ([3.0], 1)], "point array<double>, donors long")
+    assert segments._without_empty_segments(points, [[0.0], [50.0], [60.0]], 3) == [[0.0], [1.0], [3.0]]
+
+
 def test_segments_describe_each_donor_exactly(spark, awkward_dir):
     sql = f"""
         WITH {sql_parts.USABLE}
@@ -158,3 +176,21 @@ def test_a_single_observation_has_factors_of_one(spark, count):
     one_day = table_of(spark, "donations_facility", daily_rows(("2024-01-01", "Central", count)))
     factors = seasonality.seasonal_factors(one_day)
     assert rows_of(factors) == [("month", 1, 1), ("weekday", 1, 1), ("year", 2024, 1)]
+
+
+@pytest.mark.parametrize("seed", range(5))
+def test_factors_of_sparse_data_meet_every_observed_sum(spark, seed):
+    pick = random.Random(seed)
+    rows = [
+        (date(2022, 1, 1) + timedelta(days=pick.randrange(900)), f"h{pick.randrange(6)}", pick.choice([1, 5, 40, 900]))
+        for _ in range(25)
+    ]
+    factors = {row[:2]: row[2] for row in seasonality.seasonal_factors(table_of(spark, "donations_facility", rows)).collect()}
+    days = pd.DataFrame(rows, columns=["date", "hospital", "daily"]).groupby(["date", "hospital"], as_index=False).sum()
+    levels = {"year": lambda day: day.year, "month": lambda day: day.month, "weekday": date.isoweekday}
+    days["fitted"] = [np.prod([factors[name, level(day)] for name, level in levels.items()]) for day in days.date]
+    by_hospital = days.groupby("hospital")[["daily", "fitted"]].transform("sum")
+    days["fitted"] *= by_hospital.daily / by_hospital.fitted
+    for level in levels.values():
+        sums = days.groupby(days.date.map(level))[["daily", "fitted"]].sum()
+        assert sums.fitted.tolist() == pytest.approx(sums.daily.tolist(), rel=1e-9)
