@@ -64,4 +64,4 @@ def estimate_active_donors(visits: DataFrame, sketch_dir: str) -> DataFrame:
 def estimate_cohort_retention(visits: DataFrame, sketch_dir: str) -> DataFrame:
     """Store one sketch per year, and estimate the retention matrix from the stored ones."""
     stored = Versions(visits.sparkSession, sketch_dir).write(sketches.yearly_donor_sketches(visits))
-    return sketches.approx_cohort_retention(stored, visits)
+    return sketches.retention_from_sketches(stored)

@@ -2,22 +2,21 @@
 
 import math
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from donorlens.functions.dates import month_start
 from donorlens.functions.numbers import percent
 from donorlens.operators.donors import known_donors, usable_visits, visit_year
 from donorlens.operators.ordering import across_calendar
-from donorlens.operators.patterns import giving_patterns
-from donorlens.operators.retention import cohort_retention
+from donorlens.sources.scratch import materialize
 
 # 2^14 registers give a standard error of 0.8%.
 HLL_LG_REGISTERS = 14
 # 2^16 kept hashes give a standard error of 0.4% on a year's donors.
 THETA_LG_ENTRIES = 16
 # A percentage measured on this many donors has a standard error of at most half a point.
-MIN_SAMPLED_DONORS = 10_000
+SAMPLED_DONORS = 10_000
 _MERGE_GROUPS = 256
 
 
@@ -49,61 +48,49 @@ def active_donors_from_sketches(monthly_sketches: DataFrame) -> DataFrame:
     )
 
 
-def yearly_donor_sketches(visits: DataFrame) -> DataFrame:
-    """Per year, a theta sketch of the donors. Unlike HyperLogLog, these can be intersected."""
+def _cohort_sizes(donor_years: DataFrame) -> DataFrame:
     return (
-        usable_visits(visits)
-        .select("donor_id", visit_year(), _merge_group().alias("group"))
+        donor_years.withColumn("group", _merge_group())
         .groupBy("year", "group")
-        .agg(F.theta_sketch_agg("donor_id", THETA_LG_ENTRIES).alias("sketch"))
+        .agg(F.theta_sketch_agg("donor", THETA_LG_ENTRIES).alias("sketch"))
         .groupBy("year")
-        .agg(F.theta_union_agg("sketch", THETA_LG_ENTRIES).alias("sketch"))
+        .agg(F.theta_sketch_estimate(F.theta_union_agg("sketch", THETA_LG_ENTRIES)).alias("cohort_size"))
     )
 
 
-def retention_from_sketches(yearly_sketches: DataFrame) -> DataFrame:
-    """The estimated share of each year's donors who gave in each later year, without the log."""
-    cohorts = yearly_sketches.select(
-        F.col("year").alias("cohort_year"),
-        F.col("sketch").alias("cohort"),
-        F.max("year").over(across_calendar()).alias("last_year"),
-    ).withColumn("year", F.explode(F.sequence("cohort_year", "last_year")))
-    size = F.theta_sketch_estimate("cohort")
-    retained = F.theta_sketch_estimate(F.theta_intersection("cohort", "sketch"))
-    return cohorts.join(yearly_sketches, "year").select(
-        "cohort_year",
-        (F.col("year") - F.col("cohort_year")).alias("year_offset"),
-        size.alias("cohort_size"),
-        F.least(percent(retained, size), F.lit(100.0)).alias("retention_pct"),
-    )
-
-
-def _thin_cohorts(yearly_sketches: DataFrame) -> list[int]:
-    """The years of which a much larger later year's sketch would keep too few donors."""
-    sizes = dict(yearly_sketches.select("year", F.theta_sketch_estimate("sketch")).collect())
-
-    def is_thin(year: int) -> bool:
-        kept_share = 2**THETA_LG_ENTRIES / max(size for other, size in sizes.items() if other >= year)
-        return kept_share < 1 and sizes[year] * kept_share < MIN_SAMPLED_DONORS
+def yearly_donor_sketches(visits: DataFrame, sampled_donors: int = SAMPLED_DONORS) -> DataFrame:
+    """Per year: its estimated ``cohort_size``, and as ``sample`` the years of its donors with the lowest hashes.
 
-    return [year for year in sizes if is_thin(year)]
+    Every cohort has a sample of its own, so a tiny one is measured as well as a huge one. The sizes tell how low a
+    hash must be to have a chance, and only such donors are shuffled.
+    """
+    donor_years = usable_visits(visits).select(F.xxhash64("donor_id").alias("donor"), visit_year())
+    sizes = materialize(_cohort_sizes(donor_years))
+    has_chance = F.col("donor") / 2.0**64 + 0.5 <= (2 * sampled_donors + 20) / F.col("cohort_size")
+    sampled = materialize(
+        donor_years.join(F.broadcast(sizes), "year")
+        .where(has_chance)
+        .distinct()
+        .withColumn("rank", F.row_number().over(Window.partitionBy("year").orderBy("donor")))
+        .where(F.col("rank") <= sampled_donors)
+    )
+    histories = donor_years.join(sampled, "donor", "left_semi").groupBy("donor").agg(F.collect_set("year").alias("years"))
+    return sampled.join(histories, "donor").groupBy("year", "cohort_size").agg(F.collect_list("years").alias("sample"))
 
 
-def approx_cohort_retention(yearly_sketches: DataFrame, visits: DataFrame) -> DataFrame:
-    """``retention_from_sketches``, with cohorts too small for the sketches counted exactly from the log."""
-    estimates = retention_from_sketches(yearly_sketches)
-    thin = _thin_cohorts(yearly_sketches)
-    if not thin:
-        return estimates
-    exact = (
-        cohort_retention(giving_patterns(visits, thresholds=[1]))
-        .where(F.col("cohort_year").isin(thin))
-        .select("cohort_year", "year_offset", percent("retained", "cohort_size").alias("exact_pct"))
-    )
+def retention_from_sketches(yearly_sketches: DataFrame) -> DataFrame:
+    """The estimated share of each year's donors who gave in each later year, without the log."""
+    later_years = F.collect_list("year").over(across_calendar().orderBy(F.desc("year")))
+    retained = F.size(F.filter("sample", lambda years: F.array_contains(years, F.col("later_year"))))
     return (
-        estimates.join(exact, ["cohort_year", "year_offset"], "left")
-        .withColumn("retention_pct", F.coalesce("exact_pct", "retention_pct"))
-        .drop("exact_pct")
+        yearly_sketches.withColumn("later_years", later_years)
+        .withColumn("later_year", F.explode("later_years"))
+        .select(
+            F.col("year").alias("cohort_year"),
+            (F.col("later_year") - F.col("year")).alias("year_offset"),
+            "cohort_size",
+            percent(retained, F.size("sample")).alias("retention_pct"),
+        )
     )
 
 
