@@ -8,12 +8,14 @@ from pyspark.sql import SparkSession
 
 from donorlens.jobs import fetch, report, study, visit_log
 from donorlens.jobs.csv_loading import FeedCatalog, LoadedDailyFiles
+from donorlens.operators.deliveries import download_statuses
 from donorlens.plans.catalog import all_plans
 from donorlens.session import build_session
 from donorlens.sources.flags import NewDataFlag
 from donorlens.sources.reports import Report
 from donorlens.sources.snapshots import VisitSnapshots
 from donorlens.sources.tables import read_table, read_visits, stream_table
+from donorlens.sources.versions import Versions
 from donorlens.streaming import ingest, retention, tables
 
 Arguments = argparse.Namespace
@@ -66,6 +68,12 @@ def _ingest(spark: SparkSession, args: Arguments) -> None:
     ingest.refresh_digests(spark, args.data, args.store, args.today.year)
 
 
+def _retries(spark: SparkSession, args: Arguments) -> None:
+    """Publish the listed files whose download ingest still lacks and that no newer version has replaced."""
+    statuses = download_statuses(ingest.IngestStore(spark, args.store).ledger.read())
+    Versions(spark, args.output).write(statuses.where("needs_retry")).groupBy("status").count().show()
+
+
 def _stream(spark: SparkSession, args: Arguments) -> None:
     """Bring a stored table up to date with the rows that have arrived."""
     source, update = _STREAMED_TABLES[args.table]
@@ -74,7 +82,7 @@ def _stream(spark: SparkSession, args: Arguments) -> None:
 
 def _snapshot(spark: SparkSession, args: Arguments) -> None:
     """Store the visit log as today's snapshot."""
-    VisitSnapshots(spark, args.store).store(read_visits(spark, args.data), args.today)
+    VisitSnapshots(spark, args.store).copy_from(args.data, args.today)
 
 
 def _refresh_retention(spark: SparkSession, args: Arguments) -> None:
@@ -126,6 +134,7 @@ _COMMANDS: dict[str, tuple[Callable[[SparkSession, Arguments], None], Sequence[s
     "report": (_report, ["--data", "--flag", *_REPORT_OPTIONS]),
     "study": (_study, ["--data", *_REPORT_OPTIONS]),
     "ingest": (_ingest, ["--data", "--store", "--today"]),
+    "retries": (_retries, ["--store", "--output"]),
     "stream": (_stream, ["table", "--data", "--store"]),
     "snapshot": (_snapshot, ["--data", "--store", "--today"]),
     "refresh-retention": (_refresh_retention, ["--landing", "--store"]),

@@ -20,7 +20,7 @@ from donorlens.sources.incremental import AppendTable, KeyedTable
 from donorlens.sources.schemas import declared_schema
 from donorlens.sources.scratch import materialize
 from donorlens.sources.snapshots import VisitSnapshots
-from donorlens.sources.tables import read_table, read_visits
+from donorlens.sources.tables import read_table
 
 FILES_SCHEMA = "feed_id bigint, filename string, delivered_at timestamp_ntz, sha string, raw_url string, body string"
 
@@ -42,7 +42,7 @@ def fetch_latest_delivery(spark: SparkSession, data_dir: str, store_dir: str, to
     is saved last, so a stopped run is simply done again.
     """
     store = FetchStore(spark, store_dir)
-    downloads, visits = read_table(spark, data_dir, "downloads"), read_visits(spark, data_dir)
+    downloads = read_table(spark, data_dir, "downloads")
     processed = read_table(spark, data_dir, "processed_deliveries").unionByName(store.progress.read())
     is_fetched = F.col("outcome") == "fetched"
     csv_files = F.array_size(F.array_distinct(F.filter("files.filename", is_csv))).cast("long")
@@ -57,7 +57,7 @@ def fetch_latest_delivery(spark: SparkSession, data_dir: str, store_dir: str, to
     batch_before = store.files.last_batch()
     if any_data:
         files = with_bodies(newest_versions(file_versions(newest, downloads)), downloads)
-        side_by_side(spark, lambda: store.files.upsert(files), lambda: store.visit_log.store(visits, today))
+        side_by_side(spark, lambda: store.files.upsert(files), lambda: store.visit_log.copy_from(data_dir, today))
         store.flag.raise_for(newest.where("data_fetched"))
     if any_fetched:
         store.progress.append(newest.where(is_fetched))

@@ -6,19 +6,22 @@ from datetime import date
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from donorlens.functions.paths import CSV_SUFFIX
+from donorlens.functions.paths import CSV_SUFFIX, stem
 from donorlens.jobs.fetch import FetchStore
 from donorlens.operators import ages, flows, places, retention, trends
 from donorlens.operators.combine import stack
+from donorlens.operators.deliveries import FILE_KEY
 from donorlens.operators.feed_files import parse_daily_files
 from donorlens.operators.patterns import VISIT_THRESHOLDS, giving_patterns
 from donorlens.session import side_by_side
 from donorlens.sources.flags import NewDataFlag
 from donorlens.sources.reports import Report, publishing_report
 from donorlens.sources.schemas import declared_columns
-from donorlens.sources.tables import read_table, unchanged_inputs
+from donorlens.sources.scratch import working_tables
+from donorlens.sources.tables import pinned_tables
 
-INPUT_TABLES = ("donations_state", "newdonors_state", "visits")
+STATE_TABLES = ("donations_state", "newdonors_state")
+INPUT_TABLES = (*STATE_TABLES, "visits")
 FIGURES_SCHEMA = "report string, label string, year int, value double"
 
 
@@ -41,6 +44,11 @@ class ReportSettings:
         """The first and the last year."""
         return self.first_year, self.last_year
 
+    @property
+    def season_years(self) -> tuple[int, int]:
+        """The first and last of the years that the comparison of seasons lays over each other: at most five."""
+        return max(self.first_year, self.last_year - 4), self.last_year
+
     @property
     def focus_year(self) -> int:
         """The year that examples are taken from: the last one whose next year is covered too."""
@@ -80,38 +88,57 @@ def daily_report(
 ) -> Report | None:
     """Publish the report from the tables of a folder. Does nothing, and returns ``None``, without the flag.
 
-    Nothing is published if an input changes meanwhile, and the flag is cleared only after publishing.
+    It reads the files that are there at the start, and publishes nothing if one of those changes meanwhile.
+    The flag is cleared only after publishing.
     """
     flag = NewDataFlag(spark, flag_dir)
     served = flag.pending()
     if served is None:
         return None
-    with publishing_report(spark, output_dir) as report, unchanged_inputs(spark, data_dir, INPUT_TABLES):
-        write_report_tables(report, settings, *[read_table(spark, data_dir, table) for table in INPUT_TABLES])
+    with publishing_report(spark, output_dir) as report, pinned_tables(spark, data_dir, INPUT_TABLES) as tables:
+        write_report_tables(report, settings, *tables.values())
     flag.clear(served)
     return report
 
 
-def _fetched_table(files: DataFrame, table: str) -> DataFrame:
-    """The sound lines of every feed's current file of a daily table, with that table's columns."""
-    chosen = files.where(F.col("filename") == table + CSV_SUFFIX).select("body", F.lit(table).alias("table_name"))
-    lines = parse_daily_files(chosen).where(F.col("problem").isNull())
+def _sound_lines(lines: DataFrame, table: str) -> DataFrame:
+    """The lines of a daily table that have no problem, with that table's columns."""
+    sound = lines.where((F.col("table_name") == table) & F.col("problem").isNull())
     columns = zip(("date", "place", "amount"), declared_columns(table).items(), strict=True)
-    return lines.select([F.col(parsed).cast(data_type).alias(name) for parsed, (name, data_type) in columns])
+    return sound.select([F.col(parsed).cast(data_type).alias(name) for parsed, (name, data_type) in columns])
+
+
+def _write_line_accounts(report: Report, files: DataFrame, lines: DataFrame) -> None:
+    rejected = lines.where(F.isnotnull("problem"))
+    report.write("rejected_lines", rejected.select(*FILE_KEY, "sha", "line_no", "problem", "raw_line"))
+    counts = lines.groupBy(FILE_KEY).agg(
+        F.count_if(F.isnull("problem")).alias("used_lines"), F.count("problem").alias("rejected_lines")
+    )
+    report.write("line_counts", files.select(*FILE_KEY, "sha").join(counts, FILE_KEY, "left").fillna(0))
 
 
 def fetched_data_report(
     spark: SparkSession, store_dir: str, output_dir: str, settings: ReportSettings
 ) -> Report | None:
-    """Like ``daily_report``, but from what the fetch job has stored, with all feeds added together."""
+    """Like ``daily_report``, but from what the fetch job has stored, with all feeds added together.
+
+    One feed's broken lines do not hold up the others. They are published with the report as ``rejected_lines``,
+    and ``line_counts`` tells for each file how many lines were used and how many rejected.
+    """
     store = FetchStore(spark, store_dir)
     served = store.flag.pending()
     if served is None:
         return None
-    files = store.files.read()
-    donations, newdonors = _fetched_table(files, "donations_state"), _fetched_table(files, "newdonors_state")
-    with publishing_report(spark, output_dir) as report:
-        write_report_tables(report, settings, donations, newdonors, store.visit_log.read())
+    files = store.files.read().where(F.col("filename").isin([table + CSV_SUFFIX for table in STATE_TABLES]))
+    parsed = parse_daily_files(files.select(*FILE_KEY, "sha", "body", stem(F.col("filename")).alias("table_name")))
+    with publishing_report(spark, output_dir) as report, working_tables(spark) as keep:
+        lines = keep(parsed.withColumn("raw_line", F.when(F.isnotnull("problem"), F.col("raw_line"))))
+        tables = [*(_sound_lines(lines, table) for table in STATE_TABLES), store.visit_log.read()]
+        side_by_side(
+            spark,
+            lambda: write_report_tables(report, settings, *tables),
+            lambda: _write_line_accounts(report, files, lines),
+        )
     store.flag.clear(served)
     return report
 

@@ -14,7 +14,7 @@ from donorlens.session import side_by_side
 from donorlens.sources.reports import Report, publishing_report
 from donorlens.sources.schemas import DAILY_TABLES
 from donorlens.sources.scratch import materialize
-from donorlens.sources.tables import read_daily_tables, read_visits, unchanged_inputs
+from donorlens.sources.tables import pinned_tables
 
 
 def _checks_and_trends(daily: Mapping[str, DataFrame], settings: ReportSettings) -> dict[str, DataFrame]:
@@ -25,7 +25,7 @@ def _checks_and_trends(daily: Mapping[str, DataFrame], settings: ReportSettings)
         "reconcile_totals": quality.reconcile_totals(donations, total_label),
         "daily_digest": trends.daily_digest(donations, settings.today, total_label),
         "monthly_trend": trends.monthly_trend(donations, *years, total_label),
-        "monthly_by_year": trends.monthly_by_year(donations, *years, total_label),
+        "monthly_by_year": trends.monthly_by_year(donations, *settings.season_years, total_label),
         "new_donors_by_year": trends.new_donors_by_year(daily["newdonors_state"], *years, total_label),
     }
 
@@ -62,6 +62,8 @@ def _write_histories(study: Report, visits: DataFrame) -> None:
     """The tables with a row per visit, which share one pass over the log."""
     linked = materialize(history.linked_visits(visits))
     study.write("visit_history", history.describe_visits(linked))
+    study.write("repeat_visit_gaps", history.gaps_of(linked))
+    study.write("export_returning_visits", history.returns_of(linked))
     lapsed = linked.where(lapse.has_lapsed("last_donation", visits))
     study.write("lapsed_donor_visits", history.describe_visits(lapsed))
 
@@ -81,8 +83,8 @@ def _write_cohorts(study: Report, visits: DataFrame, settings: ReportSettings) -
 def exploratory_study(spark: SparkSession, data_dir: str, output_dir: str, settings: ReportSettings) -> Report:
     """Publish all tables of the study together, from one version of the inputs."""
     inputs = (*DAILY_TABLES, "visits")
-    with publishing_report(spark, output_dir) as study, unchanged_inputs(spark, data_dir, inputs):
-        daily, visits = read_daily_tables(spark, data_dir), read_visits(spark, data_dir)
+    with publishing_report(spark, output_dir) as study, pinned_tables(spark, data_dir, inputs) as pinned:
+        daily, visits = {table: pinned[table] for table in DAILY_TABLES}, pinned["visits"]
         tables = _checks_and_trends(daily, settings) | _donor_tables(visits, settings)
         side_by_side(
             spark,

@@ -43,14 +43,31 @@ def file_versions(dated: DataFrame, downloads: DataFrame) -> DataFrame:
     return listed_csv_files(dated).join(successful(downloads).select("raw_url"), "raw_url")
 
 
-def version_order() -> Column:
+def version_order(*carried: str) -> Column:
     """What makes one version of a file newer than another: its time, then its id, then its address."""
-    return F.struct("delivered_at", "sha", "raw_url")
+    return F.struct("delivered_at", "sha", "raw_url", *carried)
 
 
-def newest_versions(versions: DataFrame) -> DataFrame:
-    """The newest version of each feed's files."""
-    return versions.groupBy(FILE_KEY).agg(F.max(version_order()).alias("newest")).select(*FILE_KEY, "newest.*")
+def newest_versions(versions: DataFrame, *carried: str) -> DataFrame:
+    """The newest version of each feed's files, with the further columns that are named."""
+    newest = F.max(version_order(*carried)).alias("newest")
+    return versions.groupBy(FILE_KEY).agg(newest).select(*FILE_KEY, "newest.*")
+
+
+def download_statuses(listings: DataFrame) -> DataFrame:
+    """Each listed file's ``status``, and whether it ``needs_retry`` because no version as new was downloaded."""
+    delivery = F.struct("delivered_at", "sha")
+    status = (
+        F.when(F.isnull("raw_url"), "no_address")
+        .when(F.isnull("status_code"), "pending")
+        .when(F.col("status_code") != HTTP_OK, "failed")
+        .otherwise("downloaded")
+    )
+    newest = listings.where(F.col("status_code") == HTTP_OK).groupBy(FILE_KEY).agg(F.max(delivery).alias("newest"))
+    needs_retry = status.isin("pending", "failed") & (F.isnull("newest") | (F.col("newest") < delivery))
+    return listings.join(newest, FILE_KEY, "left").select(
+        *DELIVERY_KEY, "filename", "raw_url", "status_code", status.alias("status"), needs_retry.alias("needs_retry")
+    )
 
 
 def with_bodies(versions: DataFrame, downloads: DataFrame) -> DataFrame:

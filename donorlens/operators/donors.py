@@ -56,6 +56,20 @@ def donor_days(visits: DataFrame) -> DataFrame:
     return donor_calendars(visits).where(F.size("days") > 0)
 
 
+def last_visits(visits: DataFrame) -> DataFrame:
+    """Each donor's most recent dated row; of several on that day, the one with the lowest birth year.
+
+    Day and birth year are packed into one number, so that the aggregate needs neither sorting nor objects.
+    """
+    lowest_year_on_top = F.coalesce(2**31 - F.col("birth_date").cast("long"), F.lit(0))
+    packed = F.shiftleft(F.unix_date("visit_date").cast("long"), 33) + lowest_year_on_top
+    return (
+        usable_visits(visits)
+        .groupBy("donor_id")
+        .agg(F.max("visit_date").alias("visit_date"), F.max_by("birth_date", packed).alias("birth_date"))
+    )
+
+
 def donor_years(visits: DataFrame) -> DataFrame:
     """``donation_count`` per donor and year. Repeated rows count as separate visits."""
     return usable_visits(visits).groupBy("donor_id", visit_year()).agg(F.count("*").alias("donation_count"))

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from donorlens.functions.ages import age_at_visit
 from donorlens.functions.dates import DAYS_PER_YEAR
 from donorlens.functions.numbers import sum_or_zero
-from donorlens.operators.donors import donor_days, donor_status, known_donors, usable_visits
+from donorlens.operators.donors import dated_visits, donor_days, donor_status, known_donors, usable_visits
 from donorlens.operators.ordering import with_position
 from donorlens.operators.skew import collapse_copies, expand_copies, split_crowded
 
@@ -94,8 +94,13 @@ def visit_history(visits: DataFrame) -> DataFrame:
 
 def repeat_visit_gaps(visits: DataFrame) -> DataFrame:
     """The wait before every visit but a donor's first; 0 for a further visit on the same day."""
+    return gaps_of(linked_visits(usable_visits(visits).select("donor_id", "visit_date")))
+
+
+def gaps_of(linked: DataFrame) -> DataFrame:
+    """``repeat_visit_gaps`` from ``linked_visits``."""
     return (
-        linked_visits(usable_visits(visits).select("donor_id", "visit_date"))
+        dated_visits(linked)
         .where(F.col("previous_visit_date").isNotNull())
         .select("donor_id", "visit_date", "previous_visit_date", days_since_previous().alias("days_between_visits"))
     )
@@ -107,22 +112,33 @@ def _is_after_first_year() -> Column:
 
 def returning_visits(visits: DataFrame) -> DataFrame:
     """The visits after a donor's first calendar year, with the time since the previous visit."""
+    return returns_of(linked_visits(usable_visits(visits)))
+
+
+def returns_of(linked: DataFrame) -> DataFrame:
+    """``returning_visits`` from ``linked_visits``."""
     years = days_since_previous() / DAYS_PER_YEAR
     return (
-        linked_visits(usable_visits(visits))
-        .where(_is_after_first_year())
+        linked.where(_is_after_first_year())
         .select("donor_id", "visit_date", "birth_date", "previous_visit_date")
         .withColumns({"years_since_previous": years, "within_1_year": years <= 1, "within_2_years": years <= 2})
     )
 
 
+def visits_within(years: int) -> Column:
+    """How many visits of a row of ``linked_visit_counts`` came within some years of the one before.
+
+    Of a day's copies, only the first can be too long after the visit before it, or have none.
+    """
+    is_in_time = F.coalesce(days_since_previous() <= DAYS_PER_YEAR * years, F.lit(False))
+    return F.col("copies") - (~is_in_time).cast("long")
+
+
 def return_rate(visits: DataFrame, horizons: Sequence[int] = (1, 2)) -> DataFrame:
     """Returning visits made within some years of the previous visit, per donor. The rate can exceed 1."""
 
     def within(years: int) -> Column:
-        # Of a day's copies, only the first can be too long after the visit before it.
-        in_time = F.col("copies") - (days_since_previous() > DAYS_PER_YEAR * years).cast("long")
-        return_visits = sum_or_zero(in_time, where=_is_after_first_year())
+        return_visits = sum_or_zero(visits_within(years), where=_is_after_first_year())
         return F.struct(F.lit(years).alias("horizon_years"), return_visits.alias("return_visits"))
 
     linked = linked_visit_counts(visits)

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from donorlens.functions.dates import strict_utc_time
-from donorlens.operators.combine import computed_once
+from donorlens.operators.combine import computed_once, stack
 from donorlens.operators.deliveries import DELIVERY_KEY, delivery_time
 from donorlens.operators.ordering import with_previous
 
@@ -35,7 +35,8 @@ def read_answers(polls: DataFrame) -> DataFrame:
     )
 
 
-def _with_shown_id(polls: DataFrame) -> DataFrame:
+def with_shown_id(polls: DataFrame) -> DataFrame:
+    """Add only the ``sha`` that a poll shows first. Batch or stream."""
     return computed_once(read_answers(polls).drop("delivered_on"), "sha")
 
 
@@ -63,29 +64,25 @@ def hourly_fetch_cycle(polls: DataFrame) -> DataFrame:
     return followed.select("poll_id", "feed_id", "sha", "delivered_on", outcome.alias("outcome"))
 
 
-def delivery_sightings(polls: DataFrame) -> DataFrame:
-    """How often, and from when to when, each delivery was shown as its feed's newest. Batch or stream."""
-    return (
-        _with_shown_id(polls)
-        .where(F.col("sha").isNotNull())
-        .groupBy(DELIVERY_KEY)
-        .agg(
-            F.count("*").alias("sightings"),
-            F.min("polled_at").alias("first_seen"),
-            F.max("polled_at").alias("last_seen"),
-        )
-    )
+def add_sightings(earlier: DataFrame, parsed: DataFrame) -> DataFrame:
+    """For the deliveries that polls ``with_shown_id`` show: how often, and from when to when, with earlier totals."""
 
+    def summed(rows: DataFrame) -> DataFrame:
+        return rows.groupBy(DELIVERY_KEY).agg(
+            F.sum("sightings").alias("sightings"),
+            F.min("first_seen").alias("first_seen"),
+            F.max("last_seen").alias("last_seen"),
+        )
 
-def unreadable_polls(polls: DataFrame) -> DataFrame:
-    """The polls that show no delivery, unchanged. Batch or stream."""
-    return _with_shown_id(polls).where(F.col("sha").isNull()).select(polls.columns)
+    single = {"sightings": F.lit(1), "first_seen": F.col("polled_at"), "last_seen": F.col("polled_at")}
+    new = summed(parsed.where(F.isnotnull("sha")).withColumns(single))
+    return summed(stack([new, earlier.join(new, DELIVERY_KEY, "left_semi")]))
 
 
 def missed_deliveries(deliveries: DataFrame, polls: DataFrame) -> DataFrame:
     """For each delivery, whether fetching only the newest one, and only on its own day, ever catches it."""
     seen = (
-        _with_shown_id(polls)
+        with_shown_id(polls)
         .groupBy(DELIVERY_KEY)
         .agg(F.count("*").alias("sightings"), F.collect_set(F.to_date("polled_at")).alias("days_seen"))
     )

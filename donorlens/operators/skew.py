@@ -7,6 +7,7 @@ from donorlens.session import shuffle_partitions
 
 HASH_BUCKETS = 32_768
 MIN_CROWDED_ROWS = 20_000
+MAX_ORDINARY_ROWS = 5_000_000
 _MIN_CHUNK_ROWS = 10_000
 
 
@@ -14,13 +15,14 @@ def split_crowded(rows: DataFrame, key: str) -> tuple[DataFrame, DataFrame | Non
     """Split the rows into those of ordinary keys and, if there are any, those of crowded keys.
 
     Rows are counted per hash bucket of the key, which reads one column and gives a result of fixed
-    size. A large bucket is crowded from twice the mean on. All rows of a key fall on the same side.
+    size. A large bucket is crowded from twice the mean on, and always beyond ``MAX_ORDINARY_ROWS``, which
+    so bounds an ordinary key in a table of any size. All rows of a key fall on the same side.
     """
     bucket = F.pmod(F.xxhash64(key), HASH_BUCKETS)
     sizes = rows.groupBy(bucket.alias("bucket")).count()
     if_large = F.when(F.col("count") > MIN_CROWDED_ROWS, F.struct("bucket", "count"))
     total, large = sizes.agg(F.sum("count"), F.collect_list(if_large)).first()
-    crowded = [number for number, size in large if size > 2 * total / HASH_BUCKETS]
+    crowded = [number for number, size in large if size > min(2 * total / HASH_BUCKETS, MAX_ORDINARY_ROWS)]
     if not crowded:
         return rows, None
     return rows.where(~bucket.isin(crowded)), rows.where(bucket.isin(crowded))

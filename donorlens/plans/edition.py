@@ -6,8 +6,5 @@ from donorlens.jobs.report import ReportSettings
 
 EDITION = ReportSettings(today=date(2025, 1, 27), first_year=2019, last_year=2024)
 
-# The years that the comparison of seasons lays over each other.
-SEASON_YEARS = (2020, 2024)
-
 # The day on which the table ``visits_earlier`` was copied from the log.
 EARLIER_COPY_DATE = date(2024, 8, 18)

@@ -169,8 +169,7 @@ FROM ({VISIT_HISTORY_SQL})
 
 def latest_visits(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each donor's most recent dated visit; of several on that day, the one with the lowest birth year."""
-    visits = read_visits(spark, data_dir)
-    return history.latest_visits(visits).select(visits.columns)
+    return donors.last_visits(read_visits(spark, data_dir))
 
 
 LATEST_VISITS_SQL = f"""

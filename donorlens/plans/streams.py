@@ -2,12 +2,14 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from donorlens.operators.deliveries import download_statuses
 from donorlens.plans import sql_parts
 from donorlens.plans.donors import NEW_VS_RETURNING_SQL
 from donorlens.plans.edition import EDITION
 from donorlens.sources.scratch import scratch_folder
 from donorlens.sources.tables import stream_table
 from donorlens.streaming import ingest, tables
+from donorlens.streaming.downloads import DownloadLedger
 
 
 def incremental_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -43,6 +45,26 @@ FROM current_files LEFT JOIN totals USING (feed_id) WHERE filename = 'donations_
 """
 
 
+def stream_download_ledger(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every listed CSV file with the outcome of its download, and whether another try is worthwhile."""
+    ledger = DownloadLedger(spark, scratch_folder(spark))
+    ledger.update(data_dir)
+    return download_statuses(ledger.read())
+
+
+STREAM_DOWNLOAD_LEDGER_SQL = f"""
+WITH {sql_parts.CURRENT_FILES}
+SELECT DISTINCT feed_id, sha, filename, raw_url, status_code,
+       CASE WHEN raw_url IS NULL THEN 'no_address' WHEN status_code IS NULL THEN 'pending'
+            WHEN status_code = 200 THEN 'downloaded' ELSE 'failed' END AS status,
+       raw_url IS NOT NULL AND NOT EXISTS (
+           FROM versions v
+           WHERE (v.feed_id, v.filename) = (l.feed_id, l.filename) AND (v.made_at, v.sha) >= (l.made_at, l.sha)
+       ) AS needs_retry
+FROM listed l LEFT JOIN downloads USING (raw_url)
+"""
+
+
 def stream_state_months(spark: SparkSession, data_dir: str) -> DataFrame:
     """Monthly donation totals per state, kept current as daily rows and late corrections arrive."""
     return tables.update_state_months(stream_table(spark, data_dir, "donations_state"), scratch_folder(spark))

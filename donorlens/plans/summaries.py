@@ -5,11 +5,12 @@ from pyspark.sql import functions as F
 
 from donorlens.functions.ages import REPORT_BANDS, STUDY_BANDS
 from donorlens.functions.numbers import percent, sum_or_zero, whole_percent
-from donorlens.operators import ages, donors, lapse, places, trends
+from donorlens.operators import ages, donors, history, lapse, places, trends
+from donorlens.operators.ordering import with_position
 from donorlens.plans import sql_parts
 from donorlens.plans.donors import DONORS_BY_AGE_YEAR_SQL, NEW_VS_RETURNING_SQL, donors_by_age_year, new_vs_returning
 from donorlens.plans.edition import EDITION
-from donorlens.plans.extracts import RETURN_FLAGS_SQL, return_flags
+from donorlens.plans.extracts import RETURN_FLAGS_SQL
 from donorlens.plans.retention import COHORT_RETENTION_SQL, cohort_retention
 from donorlens.plans.streams import STREAM_STATE_MONTHS_SQL
 from donorlens.plans.trends import MONTHLY_TREND_SQL, STATE_CONTRIBUTION_SQL
@@ -63,10 +64,10 @@ STATE_YEAR_MATRIX_WITH_TOTALS_SQL = f"SELECT state, COLUMNS('^y[0-9]'), total FR
 
 def states_by_total(spark: SparkSession, data_dir: str) -> DataFrame:
     """The states in order of their total, smallest first."""
-    return state_year_matrix_with_totals(spark, data_dir).select("state", "total").orderBy("total", "state")
+    return with_position(state_year_matrix_with_totals(spark, data_dir).select("state", "total"), ["total", "state"])
 
 
-STATES_BY_TOTAL_SQL = f"SELECT state, total FROM ({STATE_CONTRIBUTION_SQL}) ORDER BY position"
+STATES_BY_TOTAL_SQL = f"SELECT state, total, position::BIGINT AS position FROM ({STATE_CONTRIBUTION_SQL})"
 
 
 def state_years_with_totals(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -163,11 +164,12 @@ FROM visits WHERE visit_date IS NOT NULL GROUP BY 1
 def birth_year_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Visits per noted birth year, commonest first, which brings out placeholders such as 1900."""
     counts = read_visits(spark, data_dir).groupBy("birth_date").agg(F.count("*").alias("visits"))
-    return counts.dropna().orderBy(F.desc("visits"), "birth_date")
+    return with_position(counts.dropna(), [F.desc("visits"), "birth_date"])
 
 
 BIRTH_YEAR_COUNTS_SQL = """
-SELECT birth_date, count(*) AS visits FROM visits WHERE birth_date IS NOT NULL GROUP BY 1 ORDER BY 2 DESC, 1
+SELECT birth_date, count(*) AS visits, row_number() OVER (ORDER BY count(*) DESC, birth_date) AS position
+FROM visits WHERE birth_date IS NOT NULL GROUP BY 1
 """
 
 
@@ -180,11 +182,16 @@ DONOR_YEARS_SQL = f"WITH {sql_parts.DONOR_YEARS} SELECT donor_id, year, n AS don
 
 
 def donor_years_newest_first(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The visits per donor and year as a register: by donor, with each donor's latest year on top."""
-    return donor_years(spark, data_dir).orderBy("donor_id", F.desc("year"))
+    """The visits per donor and year as a register: by donor, latest year on top, unknown ones last."""
+    counts = read_visits(spark, data_dir).groupBy("donor_id", donors.visit_year()).count()
+    order = [F.asc_nulls_last("donor_id"), F.desc_nulls_last("year")]
+    return with_position(counts.withColumnRenamed("count", "donation_count"), order)
 
 
-DONOR_YEARS_NEWEST_FIRST_SQL = f"{DONOR_YEARS_SQL} ORDER BY donor_id, year DESC"
+DONOR_YEARS_NEWEST_FIRST_SQL = """
+SELECT *, row_number() OVER (ORDER BY donor_id NULLS LAST, year DESC NULLS LAST) AS position
+FROM (SELECT donor_id, year(visit_date)::INT AS year, count(*) AS donation_count FROM visits GROUP BY ALL)
+"""
 
 
 def mean_visits_per_donor(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -212,8 +219,10 @@ FROM ({NEW_VS_RETURNING_SQL})
 
 def return_flag_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many visits came within one and within two years of the one before."""
-    counts = [F.count_if(flag).alias(flag) for flag in ("within_1_year", "within_2_years")]
-    return return_flags(spark, data_dir).agg(*counts)
+    return history.linked_visit_counts(donors.usable_visits(read_visits(spark, data_dir))).agg(
+        sum_or_zero(history.visits_within(1)).alias("within_1_year"),
+        sum_or_zero(history.visits_within(2)).alias("within_2_years"),
+    )
 
 
 RETURN_FLAG_COUNTS_SQL = f"""

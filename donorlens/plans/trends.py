@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from donorlens.operators import places, trends
 from donorlens.operators.combine import stack
 from donorlens.plans import sql_parts
-from donorlens.plans.edition import EDITION, SEASON_YEARS
+from donorlens.plans.edition import EDITION
 from donorlens.sources.tables import read_table
 
 
@@ -55,7 +55,7 @@ WHERE state = 'ALL' AND year(date) BETWEEN 2019 AND 2024 GROUP BY month_start
 
 def monthly_by_year(spark: SparkSession, data_dir: str) -> DataFrame:
     """National donations by year and month number, to compare seasons."""
-    return trends.monthly_by_year(read_table(spark, data_dir, "donations_state"), *SEASON_YEARS)
+    return trends.monthly_by_year(read_table(spark, data_dir, "donations_state"), *EDITION.season_years)
 
 
 MONTHLY_BY_YEAR_SQL = """

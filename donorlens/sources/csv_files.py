@@ -5,6 +5,7 @@ from collections.abc import Mapping
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from donorlens.functions.dates import strict_date
 from donorlens.functions.paths import CSV_SUFFIX
 from donorlens.sources.filesystem import names_ending_in
 from donorlens.sources.schemas import require_columns
@@ -33,11 +34,12 @@ def _typed(name: str, data_type: str) -> Column:
     if data_type == "string":
         return text
     complaint = F.concat(F.lit(f"Column '{name}' holds text that is no {data_type}: "), text)
-    return F.when(text.isNotNull(), F.coalesce(text.try_cast(data_type), F.raise_error(complaint))).alias(name)
+    value = strict_date(text) if data_type == "date" else text.try_cast(data_type)
+    return F.when(text.isNotNull(), F.coalesce(value, F.raise_error(complaint))).alias(name)
 
 
 def read_csv(spark: SparkSession, path: str, columns: Mapping[str, str], multi_line: bool = False) -> DataFrame:
-    """Read the named columns with their types. Text that does not fit its type fails the job."""
+    """Read the named columns with their types. Text that does not fit fails the job; dates must be ``yyyy-MM-dd``."""
     text_rows = read_csv_text(spark, path, multi_line)
     require_columns(text_rows, path, *columns)
     return text_rows.select([_typed(name, data_type) for name, data_type in columns.items()])

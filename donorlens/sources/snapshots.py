@@ -4,7 +4,9 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
+from donorlens.sources.filesystem import exists, touch
 from donorlens.sources.schemas import conform
+from donorlens.sources.tables import file_fingerprints, read_visits, table_path
 from donorlens.sources.versions import Versions
 
 
@@ -18,6 +20,15 @@ class VisitSnapshots:
         """Check the log's columns and types, then store it as the snapshot of that day."""
         self._versions.write(conform(visits, "visits"), day.isoformat())
 
+    def copy_from(self, data_dir: str, day: date) -> None:
+        """Store a data folder's log as the snapshot of that day, unless that already is a copy of the same files."""
+        spark, label = self._versions.spark, day.isoformat()
+        source = f"_source_{sum(file_fingerprints(spark, [table_path(spark, data_dir, 'visits')])) % 2**64:016x}"
+        current = self._versions.folders().get(label)
+        if current is None or not exists(spark, f"{current}/{source}"):
+            self.store(read_visits(spark, data_dir), day)
+            touch(spark, f"{self._versions.folder(label)}/{source}")
+
     def dates(self) -> list[date]:
         """The days that have a complete snapshot, oldest first."""
         return [date.fromisoformat(label) for label in self._versions.folders()]

@@ -1,9 +1,9 @@
 """The input tables of a data folder, as batches or streams."""
 
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterable, Iterator, Sequence
 from contextlib import contextmanager
 
-from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 
@@ -73,16 +73,21 @@ def stream_table(spark: SparkSession, data_dir: str, table: str, files_per_batch
     return conform(parquet_stream(spark, path, declared_schema(table), files_per_batch), table)
 
 
-def _fingerprint(spark: SparkSession, paths: list[str]) -> Row:
+def file_fingerprints(spark: SparkSession, paths: list[str]) -> set[int]:
+    """A hash of the path, size and modification time of each file. No content is read."""
     files = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(paths)
-    return files.agg(F.count("*"), F.bit_xor(F.xxhash64("path", "length", "modificationTime"))).first()
+    return {row[0] for row in files.select(F.xxhash64("path", "length", "modificationTime")).collect()}
 
 
 @contextmanager
-def unchanged_inputs(spark: SparkSession, data_dir: str, tables: Iterable[str]) -> Iterator[None]:
-    """Raise an error at the end of the block if any file of the tables changed while it ran."""
+def pinned_tables(spark: SparkSession, data_dir: str, tables: Sequence[str]) -> Iterator[dict[str, DataFrame]]:
+    """Give the tables by name, as the files that they have now. Files that land during the block are left out.
+
+    Raises an error at the end if one of the pinned files has changed or gone.
+    """
     paths = [table_path(spark, data_dir, table) for table in tables]
-    before = _fingerprint(spark, paths)
-    yield
-    if _fingerprint(spark, paths) != before:
-        raise InputsChangedError(f"The tables in {data_dir} changed while they were being read")
+    pinned = file_fingerprints(spark, paths)
+    # A DataFrame lists its files once, when it is made.
+    yield {table: read_table(spark, data_dir, table) for table in tables}
+    if not pinned <= file_fingerprints(spark, paths):
+        raise InputsChangedError(f"Files in {data_dir} changed while they were being read")

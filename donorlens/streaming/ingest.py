@@ -6,75 +6,74 @@ from pyspark.sql import functions as F
 from donorlens.operators.deliveries import (
     DELIVERY_KEY,
     FILE_KEY,
-    dated_deliveries,
+    HTTP_OK,
     delivery_time,
-    file_versions,
     newest_versions,
+    successful,
     version_order,
-    with_bodies,
 )
 from donorlens.operators.feed_files import DONATIONS_FILE, feed_digests
-from donorlens.sources.incremental import AppendTable, Batch, KeyedTable
+from donorlens.session import side_by_side
+from donorlens.sources.filesystem import literal_path
+from donorlens.sources.incremental import Batch, KeyedTable
 from donorlens.sources.schemas import declared_schema
-from donorlens.sources.scratch import materialize
-from donorlens.sources.tables import read_table, stream_table
-from donorlens.streaming.runner import catch_up, first_arrivals
+from donorlens.sources.scratch import working_tables
+from donorlens.streaming.downloads import DownloadLedger
 
 _FILES_SCHEMA = (
     "feed_id bigint, filename string, delivered_at timestamp_ntz, sha string, raw_url string, "
     "body_bytes bigint, body string"
 )
-_LEDGER_SCHEMA = "feed_id bigint, filename string, sha string"
 _DIGESTS_SCHEMA = "feed_id bigint, sha string, latest_date date, latest_count bigint, year_total bigint"
 
 
 class IngestStore:
-    """The current ``files``, a ``ledger`` of every version seen, ``rejected`` deliveries and ``digests``."""
+    """The current ``files``, a ``ledger`` of every listed file, ``rejected`` deliveries and ``digests``."""
 
     def __init__(self, spark: SparkSession, root: str) -> None:
         self.files = KeyedTable(spark, f"{root}/files", _FILES_SCHEMA, FILE_KEY)
-        self.ledger = AppendTable(spark, f"{root}/ledger", _LEDGER_SCHEMA)
-        self.rejected = AppendTable(spark, f"{root}/rejected", declared_schema("deliveries"))
+        self.ledger = DownloadLedger(spark, root)
+        self.rejected = KeyedTable(spark, f"{root}/rejected", declared_schema("deliveries"), DELIVERY_KEY)
         self.digests = KeyedTable(spark, f"{root}/digests", _DIGESTS_SCHEMA, ["feed_id"])
 
     def inventory(self) -> DataFrame:
         """Each current file's delivery and size, and how many deliveries have brought a version of it."""
-        versions = self.ledger.read().groupBy(FILE_KEY).agg(F.count("*").alias("versions"))
+        downloaded = self.ledger.read().where(F.col("status_code") == HTTP_OK)
+        versions = downloaded.groupBy(FILE_KEY).agg(F.count_distinct("sha").alias("versions"))
         return self.files.read().join(versions, FILE_KEY).select(*FILE_KEY, "sha", "body_bytes", "versions")
 
 
-def _load_batch(store: IngestStore, deliveries: DataFrame, downloads: DataFrame, batch: Batch) -> None:
-    """Store deliveries that no earlier batch had. Each table skips the batch if it has it already."""
-    store.rejected.append(deliveries.where(delivery_time().isNull()), batch)
-    versions = file_versions(dated_deliveries(deliveries), downloads)
-    store.ledger.append(versions.select(*FILE_KEY, "sha").distinct(), batch)
-
-    stored = store.files.read().select(*FILE_KEY, version_order().alias("stored"))
-    newer = (
-        newest_versions(versions)
-        .join(stored, FILE_KEY, "left")
-        .where(F.col("stored").isNull() | (version_order() > F.col("stored")))
-        .drop("stored")
-    )
-    body_bytes = F.coalesce(F.octet_length("body"), F.lit(0)).cast("long")
-    store.files.upsert(with_bodies(newer, downloads).withColumn("body_bytes", body_bytes), batch)
+def _replace_files(files: KeyedTable, listings: DataFrame, batch: Batch) -> None:
+    """Store the downloaded listings that are newer than the current file, reading only the files that hold them."""
+    spark = listings.sparkSession
+    with working_tables(spark) as store:
+        newer = store(
+            newest_versions(listings.where(F.col("status_code") == HTTP_OK), "source_file")
+            .join(files.read().select(*FILE_KEY, version_order().alias("stored")), FILE_KEY, "left")
+            .where(F.col("stored").isNull() | (version_order() > F.col("stored")))
+        )
+        # One name per Parquet file of ``downloads``, which the stream's own log lists as well.
+        sources = newer.agg(F.collect_set("source_file")).first()[0]
+        if sources:
+            bodies = successful(spark.read.schema(declared_schema("downloads")).parquet(*map(literal_path, sources)))
+            body_bytes = F.coalesce(F.octet_length("body"), F.lit(0)).cast("long")
+            files.upsert(newer.join(bodies, "raw_url").withColumn("body_bytes", body_bytes), batch)
 
 
 def ingest_deliveries(spark: SparkSession, data_dir: str, store_dir: str) -> IngestStore:
-    """Load the deliveries that arrived since the last run. A file is only ever replaced by a newer version.
+    """Load the deliveries and downloads that arrived since the last run, in whatever order they came.
 
-    A delivery's downloads must be in place before its row appears in the manifest.
+    A file is only ever replaced by a newer version. The files of ``downloads`` must stay where they are.
     """
     store = IngestStore(spark, store_dir)
 
-    def load(arrivals: DataFrame, batch: Batch) -> bool:
-        deliveries = materialize(arrivals)
-        if not deliveries.isEmpty():
-            _load_batch(store, deliveries, read_table(spark, data_dir, "downloads"), batch)
-        return True
+    def load(deliveries: DataFrame, listings: DataFrame, batch: Batch) -> None:
+        undated = deliveries.where(delivery_time().isNull()).distinct()
+        side_by_side(
+            spark, lambda: store.rejected.upsert(undated, batch), lambda: _replace_files(store.files, listings, batch)
+        )
 
-    new_deliveries = first_arrivals(stream_table(spark, data_dir, "deliveries"), DELIVERY_KEY)
-    catch_up(new_deliveries, f"{store_dir}/checkpoint", load)
+    store.ledger.update(data_dir, load)
     return store
 
 

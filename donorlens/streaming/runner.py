@@ -1,6 +1,6 @@
 """Running a stream up to date, into a table that ignores replayed batches."""
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable
 from concurrent.futures import Future
 from threading import Lock
 
@@ -56,18 +56,17 @@ def catch_up(stream: DataFrame, checkpoint_dir: str, store: Callable[[DataFrame,
         query.stop()
 
 
-def first_arrivals(stream: DataFrame, key: Sequence[str]) -> DataFrame:
-    """One row per key, in the micro-batch in which the key first arrives.
+def first_arrivals(stream: DataFrame) -> DataFrame:
+    """Each distinct row once, in the micro-batch in which it first arrives. The rows are the keys of the state.
 
     ``dropDuplicates`` would send all copies of a row to one task, whereas an aggregation merges them
     before the shuffle. In a stream ``current_timestamp`` is the logged time of the micro-batch, so a
-    key is new exactly if all its arrivals have the same one.
+    row is new exactly if all its arrivals have the same one.
     """
-    others = [name for name in stream.columns if name not in key]
     return (
         stream.withColumn("_arrival", F.current_timestamp())
-        .groupBy(*key)
-        .agg((F.min("_arrival") == F.max("_arrival")).alias("_is_new"), *[F.first(name).alias(name) for name in others])
+        .groupBy(stream.columns)
+        .agg((F.min("_arrival") == F.max("_arrival")).alias("_is_new"))
         .where("_is_new")
         .select(stream.columns)
     )

@@ -3,16 +3,20 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from donorlens.operators.combine import stack
 from donorlens.operators.deliveries import DELIVERY_KEY
-from donorlens.operators.donors import donor_profiles, usable_visits
+from donorlens.operators.donors import donor_profiles, usable_visits, visit_year
 from donorlens.operators.flows import status_counts
 from donorlens.operators.places import state_months
-from donorlens.operators.polls import delivery_sightings, unreadable_polls
+from donorlens.operators.polls import add_sightings, with_shown_id
 from donorlens.sources.incremental import AppendTable, Batch, KeyedTable
 from donorlens.sources.schemas import declared_schema
-from donorlens.sources.versions import Versions, number_label
+from donorlens.sources.scratch import working_tables
 from donorlens.streaming.runner import catch_up, first_arrivals
 
+_COUNTS_SCHEMA = "year int, new_donors bigint, returning_donors bigint"
+_SIGHTINGS_SCHEMA = "feed_id bigint, sha string, sightings bigint, first_seen timestamp_ntz, last_seen timestamp_ntz"
+
 
 def _keep_upserted(changes: DataFrame, key: list[str], store_dir: str) -> DataFrame:
     table = KeyedTable(changes.sparkSession, f"{store_dir}/table", changes.schema.toDDL(), key)
@@ -34,30 +38,33 @@ def update_distinct_visits(visits: DataFrame, store_dir: str) -> DataFrame:
     """Append each donor's visit day the first time it arrives, and return all stored pairs."""
     pairs = usable_visits(visits).select("donor_id", "visit_date")
     table = AppendTable(visits.sparkSession, f"{store_dir}/table", pairs.schema.toDDL())
-    catch_up(first_arrivals(pairs, pairs.columns), f"{store_dir}/checkpoint", table.append)
+    catch_up(first_arrivals(pairs), f"{store_dir}/checkpoint", table.append)
     return table.read()
 
 
 def update_new_vs_returning(visits: DataFrame, store_dir: str) -> DataFrame:
     """Publish revised yearly counts after every micro-batch, and return the last published ones.
 
-    A late visit can move a donor's first year, so each donor's years are kept and counted anew.
+    A late visit can move a donor's first year. The state therefore notes in which micro-batches each of a donor's
+    years came, and a batch counts its donors out with their earlier years and in again with all of them.
     """
-    spark = visits.sparkSession
-    years = usable_visits(visits).groupBy("donor_id").agg(F.collect_set(F.year("visit_date")).alias("years"))
-    donors = KeyedTable(spark, f"{store_dir}/donors", years.schema.toDDL(), ["donor_id"])
-    published = Versions(spark, f"{store_dir}/counts")
-
-    def counts() -> DataFrame:
-        return status_counts(donors.read(), F.col("years"), F.lit(1))
+    seen = F.col("seen")
+    before = F.filter(seen, lambda entry: entry["arrival"] < F.col("last_arrival"))
+    differences = (
+        usable_visits(visits)
+        .withColumn("arrival", F.current_timestamp())
+        .groupBy("donor_id")
+        .agg(F.collect_set(F.struct("arrival", visit_year())).alias("seen"), F.max("arrival").alias("last_arrival"))
+        .select(F.stack(F.lit(2), before["year"], F.lit(-1), seen["year"], F.lit(1)).alias("years", "donors"))
+    )
+    counts = KeyedTable(visits.sparkSession, f"{store_dir}/table", _COUNTS_SCHEMA, ["year"])
 
-    def revise(changed_donors: DataFrame, batch: Batch) -> bool:
-        is_new = donors.upsert(changed_donors, batch)
-        published.write(counts(), number_label(batch.number))
-        return is_new
+    def revise(changed: DataFrame, batch: Batch) -> bool:
+        both = stack([counts.read(), status_counts(changed, F.array_distinct("years"), F.col("donors"))])
+        return counts.upsert(both.groupBy("year").sum("new_donors", "returning_donors").toDF(*both.columns), batch)
 
-    catch_up(years, f"{store_dir}/checkpoint", revise)
-    return published.read() if published.current_label() else counts()
+    catch_up(differences, f"{store_dir}/checkpoint", revise)
+    return counts.read()
 
 
 def poll_quarantine(spark: SparkSession, store_dir: str) -> AppendTable:
@@ -67,6 +74,15 @@ def poll_quarantine(spark: SparkSession, store_dir: str) -> AppendTable:
 
 def update_delivery_sightings(polls: DataFrame, store_dir: str) -> DataFrame:
     """Upsert the sightings that new polls change, quarantine unreadable polls, and return all sightings."""
-    quarantine = poll_quarantine(polls.sparkSession, store_dir)
-    catch_up(unreadable_polls(polls), f"{store_dir}/quarantine_checkpoint", quarantine.append)
-    return _keep_upserted(delivery_sightings(polls), DELIVERY_KEY, store_dir)
+    spark = polls.sparkSession
+    sightings = KeyedTable(spark, f"{store_dir}/table", _SIGHTINGS_SCHEMA, DELIVERY_KEY)
+
+    def load(parsed: DataFrame, batch: Batch) -> bool:
+        with working_tables(spark) as store:
+            parsed = store(parsed.withColumn("response", F.when(F.isnull("sha"), F.col("response"))))
+            poll_quarantine(spark, store_dir).append(parsed.where(F.isnull("sha")), batch)
+            sightings.upsert(add_sightings(sightings.read(), parsed), batch)
+        return True
+
+    catch_up(with_shown_id(polls), f"{store_dir}/checkpoint", load)
+    return sightings.read()

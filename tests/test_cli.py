@@ -3,8 +3,10 @@
 import pytest
 
 from donorlens.cli import main
+from donorlens.plans.streams import STREAM_DOWNLOAD_LEDGER_SQL
 from donorlens.sources.reports import current_report
-from tests.support import sample_dir
+from donorlens.sources.versions import Versions
+from tests.support import assert_matches_sql, sample_dir
 
 pytestmark = pytest.mark.usefixtures("spark")
 
@@ -42,6 +44,14 @@ def test_the_report_waits_for_a_flag_raised_by_hand(spark, awkward_dir, tmp_path
     assert "North" not in states
 
 
+def test_the_downloads_to_retry_are_published_after_an_ingest(spark, awkward_dir, tmp_path):
+    store, output = ["--store", str(tmp_path / "store")], str(tmp_path / "retries")
+    main(["ingest", "--data", awkward_dir, *store])
+    main(["retries", "--output", output, *store])
+    expected = f"FROM ({STREAM_DOWNLOAD_LEDGER_SQL}) WHERE needs_retry"
+    assert_matches_sql(Versions(spark, output).read(), expected, awkward_dir)
+
+
 @pytest.mark.parametrize(
     "command",
     [

@@ -10,7 +10,7 @@ from donorlens.jobs.csv_loading import FeedCatalog, LoadedDailyFiles
 from donorlens.jobs.fetch import FetchStore, fetch_latest_delivery
 from donorlens.operators.donors import donor_years
 from donorlens.plans.catalog import all_plans
-from donorlens.plans.edition import EDITION, SEASON_YEARS
+from donorlens.plans.edition import EDITION
 from donorlens.plans.reports import DAILY_REPORT_SQL
 from donorlens.sources.flags import NewDataFlag
 from donorlens.sources.incremental import AppendTable
@@ -30,6 +30,7 @@ from tests.support import (
     stopped_at,
     stopped_before_marker,
     table_of,
+    write_parquet,
 )
 
 MONDAY, TUESDAY = date(2025, 1, 27), date(2025, 1, 28)
@@ -70,6 +71,16 @@ def test_a_failed_download_leaves_the_old_copy(spark, feed_dir, tmp_path):
     assert store.visit_log.dates() == [MONDAY, TUESDAY]
 
 
+def test_further_fetches_on_one_day_copy_the_log_only_if_it_changed(spark, feed_dir, tmp_path):
+    copies = []
+    for hour, new_visits in (("09", {}), ("10", {}), ("11", {"visits": visit_rows((2, "2025-01-27"))})):
+        add_rows(feed_dir, deliveries=[delivery(1, hour, f"2025-01-27T{hour}:00:00Z", ("a.csv", "tue/a"))], **new_visits)
+        fetch_latest_delivery(spark, str(feed_dir), str(tmp_path / "store"), MONDAY)
+        copies.append(len(list((tmp_path / "store" / "visit_log").glob("*.complete"))))
+    assert copies == [1, 1, 2]
+    assert FetchStore(spark, str(tmp_path / "store")).visit_log.read(MONDAY).count() == 2
+
+
 def test_a_delivery_without_csv_files_only_saves_progress(spark, feed_dir, tmp_path):
     add_rows(feed_dir, deliveries=[delivery(1, "tue", "2025-01-28T08:00:00Z", ("notes.md", "tue/a"))])
     fetch_latest_delivery(spark, str(feed_dir), str(tmp_path / "store"), TUESDAY)
@@ -131,22 +142,57 @@ def test_the_report_fails_on_a_missing_table_and_keeps_the_flag(spark, report_fo
 
 def test_no_report_mixes_two_versions_of_an_input(spark, report_folders, tmp_path, monkeypatch):
     data_dir = add_rows(tmp_path / "data", **awkward.TABLES)
-    monkeypatch.setattr(report, "write_report_tables", lambda *_: add_rows(tmp_path / "data", visits=[]))
+    log_file = next((tmp_path / "data" / "visits.parquet").iterdir())
+    monkeypatch.setattr(report, "write_report_tables", lambda *_: write_parquet(log_file, "visits", []))
     with pytest.raises(InputsChangedError):
         report.daily_report(spark, data_dir, *report_folders, EDITION)
     assert Versions(spark, report_folders[1]).folders() == {}
 
 
+def test_a_report_publishes_from_its_pinned_files_while_a_new_one_lands(
+    spark, awkward_dir, report_folders, tmp_path, monkeypatch
+):
+    data_dir, write = add_rows(tmp_path / "data", **awkward.TABLES), Report.write
+
+    def land_and_write(*arguments):
+        add_rows(tmp_path / "data", visits=visit_rows((12345, "2023-01-01")))
+        return write(*arguments)
+
+    monkeypatch.setattr(Report, "write", land_and_write)
+    published = report.daily_report(spark, data_dir, *report_folders, EDITION)
+    assert_matches_sql(report.report_figures(published), DAILY_REPORT_SQL, awkward_dir)
+
+
+def test_a_report_on_fetched_files_accounts_for_every_line(spark, feed_dir, tmp_path):
+    # The broken lines are made up for the test.
+    bodies = {
+        2: "date,state,daily\n2025-01-26,ALL,3\n2025-1-27,ALL,4\n2025-01-25,ALL,5\n",
+        3: "day,state,daily\n2025-01-26,ALL,7\n",
+        4: None,
+    }
+    add_rows(
+        feed_dir,
+        deliveries=[delivery(feed, "x", "2025-01-27T08:00:00Z", ("donations_state.csv", str(feed))) for feed in bodies],
+        downloads=[(str(feed), 200, body) for feed, body in bodies.items()],
+    )
+    fetch_latest_delivery(spark, str(feed_dir), str(tmp_path / "store"), MONDAY)
+    published = report.fetched_data_report(spark, str(tmp_path / "store"), str(tmp_path / "report"), EDITION)
+    assert published.table("daily_digest").first().year_total == 8
+    assert rows_of(published.table("line_counts").drop("filename", "sha")) == [(2, 2, 1), (3, 0, 1), (4, 0, 0)]
+    assert rows_of(published.table("rejected_lines").drop("filename", "sha")) == [
+        (2, 2, "date", "2025-1-27,ALL,4"),
+        (3, 1, "header", "2025-01-26,ALL,7"),
+    ]
+
+
 def test_the_study_publishes_the_same_tables_as_the_single_plans(spark, awkward_dir, tmp_path):
     study.exploratory_study(spark, awkward_dir, str(tmp_path), EDITION)
     published, plans = current_report(spark, str(tmp_path)), all_plans()
     contents = study.table_of_contents(published).collect()
-    assert len(contents) == 26
+    assert len(contents) == 28
     for name, column_names, row_count in contents:
         table = published.table(name)
         assert (column_names.split("|"), row_count) == (table.columns, table.count())
-        if name == "monthly_by_year":
-            table = table.where(table.year.between(*SEASON_YEARS))
         assert_matches_sql(table, plans[name].sql, awkward_dir)
 
 

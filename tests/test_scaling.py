@@ -44,6 +44,14 @@ def test_the_shared_id_and_only_its_bucket_are_crowded(spark, skewed_dir):
     assert skew.split_crowded(ordinary, "donor_id")[1] is None
 
 
+def test_a_large_key_is_crowded_even_if_it_is_no_larger_than_the_others(spark, monkeypatch):
+    monkeypatch.setattr(skew, "HASH_BUCKETS", 2)
+    rows = spark.range(120_000).select((F.col("id") % 4).alias("key"))
+    assert skew.split_crowded(rows, "key")[1] is None
+    monkeypatch.setattr(skew, "MAX_ORDINARY_ROWS", 25_000)
+    assert skew.split_crowded(rows, "key")[1].count() == 120_000
+
+
 def test_no_task_gives_most_of_a_crowded_ids_history(spark, skewed_dir):
     visits = history.visit_history(read_visits(spark, skewed_dir))
     assert largest_task_share(visits.where(F.col("donor_id") == WALK_IN_ID)) < 0.4

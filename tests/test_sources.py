@@ -16,7 +16,7 @@ from donorlens.sources.flags import NewDataFlag
 from donorlens.sources.incremental import AppendTable, Batch, KeyedTable
 from donorlens.sources.scratch import scratch_folder, working_tables
 from donorlens.sources.snapshots import VisitSnapshots
-from donorlens.sources.tables import read_table, read_visits, stream_table, unchanged_inputs
+from donorlens.sources.tables import pinned_tables, read_table, read_visits, stream_table
 from tests.awkward import daily_rows, visit_rows
 from tests.support import add_rows, rows_of, setting, table_of, write_parquet
 
@@ -60,9 +60,10 @@ def test_csv_columns_are_found_by_name(spark, tmp_path):
     )
 
 
-def test_a_bad_date_in_a_csv_table_fails_the_job(spark, tmp_path):
-    (tmp_path / "donations_state.csv").write_text("date,state,daily\n2024-02-30,ALL,1\n")
-    with pytest.raises(SparkRuntimeException, match="2024-02-30"):
+@pytest.mark.parametrize("text", ["2024-02-30", "2024-03-05 junk", "2024", "20240-01-05", "2024-3-5"])
+def test_a_bad_date_in_a_csv_table_fails_the_job(spark, tmp_path, text):
+    (tmp_path / "donations_state.csv").write_text(f"date,state,daily\n{text},ALL,1\n")
+    with pytest.raises(SparkRuntimeException, match=f"no date: {text}"):
         read_table(spark, str(tmp_path), "donations_state").collect()
 
 
@@ -91,10 +92,13 @@ def test_a_folder_of_csv_files_is_a_catalog(spark, tmp_path):
     assert {name: rows.first().name for name, rows in tables.items()} == {"a": "a.csv", "codes.v2": "codes.v2.csv"}
 
 
-def test_an_input_that_changes_during_a_job_is_noticed(spark, tmp_path):
+def test_pinned_tables_ignore_a_new_file_and_notice_a_replaced_one(spark, tmp_path):
     data_dir = add_rows(tmp_path, visits=OLD_LOG)
-    with pytest.raises(InputsChangedError), unchanged_inputs(spark, data_dir, ["visits"]):
+    with pinned_tables(spark, data_dir, ["visits"]) as tables:
         add_rows(tmp_path, visits=NEW_LOG)
+        assert rows_of(tables["visits"]) == OLD_LOG
+    with pytest.raises(InputsChangedError), pinned_tables(spark, data_dir, ["visits"]):
+        write_parquet(next((tmp_path / "visits.parquet").iterdir()), "visits", [])
 
 
 def test_scratch_space_lies_in_the_sessions_checkpoint_folder(spark, tmp_path):

@@ -7,12 +7,12 @@ from datetime import date, datetime
 import pytest
 from pyspark.errors import StreamingQueryException
 
-from donorlens.operators import polls
+from donorlens.operators.deliveries import download_statuses
 from donorlens.operators.donors import donor_profiles
-from donorlens.plans import streams
+from donorlens.plans import sql_parts, streams
 from donorlens.plans.retention import COHORT_RETENTION_SQL
 from donorlens.sources.snapshots import VisitSnapshots
-from donorlens.sources.tables import read_table, read_visits, stream_table
+from donorlens.sources.tables import read_visits, stream_table
 from donorlens.streaming import ingest, tables
 from donorlens.streaming.retention import refresh_retention_report
 from tests import awkward
@@ -21,6 +21,8 @@ from tests.support import (
     add_rows,
     assert_matches_sql,
     files_under,
+    in_order,
+    query,
     rows_of,
     stopped_after_marker,
     stopped_at,
@@ -110,11 +112,12 @@ def test_a_stream_can_start_before_its_first_file(spark, tmp_path):
 def test_every_poll_is_either_a_sighting_or_quarantined(spark, awkward_dir, tmp_path):
     sightings = tables.update_delivery_sightings(stream_table(spark, awkward_dir, "polls"), str(tmp_path))
     quarantined = rows_of(tables.poll_quarantine(spark, str(tmp_path)).read())
-    assert quarantined == rows_of(polls.unreadable_polls(read_table(spark, awkward_dir, "polls")))
+    unreadable = f"WITH {sql_parts.ANSWERS} FROM polls SEMI JOIN (FROM answers WHERE sha IS NULL) USING (poll_id)"
+    assert quarantined == in_order(query(awkward_dir, unreadable))
     assert len(quarantined) + sum(row.sightings for row in sightings.collect()) == len(awkward.TABLES["polls"])
 
 
-@pytest.mark.parametrize("stored", ["ledger", "files/changes"])
+@pytest.mark.parametrize("stored", ["answers", "ledger/changes", "files/changes"])
 def test_ingest_and_digests_survive_any_order_and_a_stop(spark, tmp_path, stored):
     data_dir, store_dir = add_rows(tmp_path / "data", downloads=awkward.TABLES["downloads"]), str(tmp_path / "store")
     first, second, third = in_three_parts("deliveries")
@@ -133,6 +136,21 @@ def test_ingest_and_digests_survive_any_order_and_a_stop(spark, tmp_path, stored
     assert all(row.body == bodies[row.raw_url] for row in store.files.read().collect())
 
 
+def test_downloads_may_land_before_or_after_their_deliveries(spark, tmp_path):
+    data_dir, store_dir = add_rows(tmp_path / "the data", downloads=[]), str(tmp_path / "store")
+    deliveries, downloads = in_three_parts("deliveries"), in_three_parts("downloads")
+    add_rows(tmp_path / "the data", **deliveries[0])
+    store = ingest.ingest_deliveries(spark, data_dir, store_dir)
+    assert {row.status for row in download_statuses(store.ledger.read()).collect()} - {"no_address"} == {"pending"}
+
+    for arrivals in (downloads[0] | deliveries[1], downloads[1] | deliveries[2], downloads[2]):
+        add_rows(tmp_path / "the data", **arrivals)
+        digests = ingest.refresh_digests(spark, data_dir, store_dir, 2025)
+    assert_matches_sql(digests, streams.REFRESH_REPORTS_SQL, data_dir)
+    assert_matches_sql(store.inventory(), streams.INCREMENTAL_INGEST_SQL, data_dir)
+    assert_matches_sql(download_statuses(store.ledger.read()), streams.STREAM_DOWNLOAD_LEDGER_SQL, data_dir)
+
+
 def deliver(folder, day, donations):
     return add_rows(
         folder,

@@ -5,9 +5,11 @@ from datetime import date
 import pytest
 
 from donorlens.operators import ages, donors, flows, history, lapse, places, quality, retention, returns, trends
+from donorlens.operators.feed_files import daily_revision_history
 from donorlens.operators.patterns import giving_patterns
-from tests.awkward import daily_rows, visit_rows
-from tests.support import rows_of, table_of
+from donorlens.plans import summaries
+from tests.awkward import daily_rows, delivery, visit_rows
+from tests.support import add_rows, rows_of, table_of
 
 
 @pytest.fixture(scope="module")
@@ -179,3 +181,79 @@ def test_the_retention_matrix_and_its_sentence(visits):
 def test_thresholds_below_one_are_refused(visits):
     with pytest.raises(ValueError, match="thresholds"):
         giving_patterns(visits, thresholds=[0, 3])
+
+
+def test_a_spell_ends_after_exactly_365_days_away(spark):
+    days = ["2021-01-01", "2021-01-01", "2021-12-31", "2022-12-31", "2023-01-05"]
+    log = table_of(spark, "visits", visit_rows(*[(1, day) for day in days], (2, "2022-01-05"), (3, "2022-01-06")))
+    assert rows_of(lapse.donor_spells(log)) == [
+        (1, 1, date(2021, 1, 1), date(2021, 12, 31), 3, True),
+        (1, 2, date(2022, 12, 31), date(2023, 1, 5), 2, False),
+        (2, 1, date(2022, 1, 5), date(2022, 1, 5), 1, True),
+        (3, 1, date(2022, 1, 6), date(2022, 1, 6), 1, False),
+    ]
+
+
+def test_donors_lapse_and_come_back_day_by_day(spark):
+    rows = [(donor, date(2024, 1, day), None) for donor, day in ((1, 1), (1, 6), (2, 2), (2, 3), (2, 3))]
+    counts = rows_of(lapse.rolling_active_donors(table_of(spark, "visits", rows), lapse_days=2))
+    assert [(day.day, active, lapsed) for day, active, lapsed in counts] == [
+        *[(1, 1, 0), (2, 2, 0), (3, 1, 1)],
+        *[(4, 1, 1), (5, 0, 2), (6, 1, 1)],
+    ]
+
+
+def test_a_donor_who_is_still_awaited_leaves_the_survival_curve_without_returning(spark):
+    days_by_donor = {1: [1, 1, 3], 2: [1, 3, 4], 3: [1, 11], 4: [6], 5: [1]}
+    rows = [(donor, date(2024, 1, day), None) for donor, days in days_by_donor.items() for day in days]
+    assert rows_of(returns.return_survival_curve(table_of(spark, "visits", rows))) == [
+        (2024, 2, 5, 2, pytest.approx(3 / 5)),
+        (2024, 10, 2, 1, pytest.approx(3 / 10)),
+    ]
+
+
+def test_an_outlier_is_more_than_six_spreads_from_the_median(spark):
+    # The median is 100 and the distances are 0, 1, 1, 2, 2, 12, 13, so the spread is 2.
+    rows = [(date(2024, 1, day), "A", count) for day, count in enumerate([100, 99, 101, 98, 102, 112, 80], start=1)]
+    rows += daily_rows(("2024-01-07", "A", 7), ("2023-01-01", "A", 5000), ("2024-01-08", "A", None))
+    outliers = quality.daily_outliers(table_of(spark, "donations_facility", rows))
+    assert rows_of(outliers) == [("A", date(2024, 1, 7), 87, 100, 2)]
+
+
+def test_a_null_count_is_part_of_a_gap_and_a_zero_is_not(spark):
+    reports = [("2024-02-27", 1), ("2024-02-28", 0), ("2024-02-29", None), ("2024-03-02", 4), ("2024-06-01", 4)]
+    rows = daily_rows(*[(day, "A", count) for day, count in reports], ("2024-04-01", "B", 1))
+    assert rows_of(quality.reporting_gaps(table_of(spark, "donations_facility", rows))) == [
+        ("A", date(2024, 2, 29), date(2024, 3, 1), 2),
+        ("A", date(2024, 3, 3), date(2024, 5, 31), 90),
+    ]
+
+
+def test_each_version_of_a_file_is_compared_with_the_one_before(spark):
+    versions = {"c": ["01,A,1", "02,A,2"], "b": ["01,A,1", "02,A,2", "02,A,3", "03,A,"], "a": ["02,A,5", "03,A,0"]}
+    manifest, downloads = [], []
+    for hour, (sha, lines) in enumerate(versions.items()):
+        manifest.append(delivery(1, sha, f"2025-01-20T0{hour}:00:00Z", ("donations_state.csv", sha)))
+        downloads.append((sha, 200, "\n2025-01-".join(["date,state,daily", *lines])))
+    changes = daily_revision_history(table_of(spark, "deliveries", manifest), table_of(spark, "downloads", downloads))
+    assert rows_of(changes) == [
+        (1, "a", date(2025, 1, 1), "A", 1, None, "removed"),
+        (1, "b", date(2025, 1, 2), "A", 2, 5, "revised"),
+        (1, "b", date(2025, 1, 3), "A", None, 0, "added"),
+    ]
+
+
+def test_sorted_results_state_each_rows_position(spark, tmp_path):
+    log = [(2, "2020-01-01", 1990), (None, "2024-01-01", 1990), (1, None, 1980), (1, "2021-01-01", 1970)]
+    states = [("2020-01-01", "B", 5), ("2020-01-01", "C", 1), ("2021-01-01", "A", 5)]
+    data_dir = add_rows(tmp_path, visits=visit_rows(*log, (1, "2022-01-01", None)), donations_state=daily_rows(*states))
+
+    def in_position_order(plan):
+        rows = sorted(plan(spark, data_dir).collect(), key=lambda row: row.position)
+        assert [row.position for row in rows] == list(range(1, len(rows) + 1))
+        return [row[:2] for row in rows]
+
+    assert in_position_order(summaries.states_by_total) == [("C", 1), ("A", 5), ("B", 5)]
+    assert in_position_order(summaries.birth_year_counts) == [(1990, 2), (1970, 1), (1980, 1)]
+    register = in_position_order(summaries.donor_years_newest_first)
+    assert register == [(1, 2022), (1, 2021), (1, None), (2, 2020), (None, 2024)]
