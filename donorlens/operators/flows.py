@@ -49,15 +49,15 @@ def returning_donors_by_year(patterns: GivingPatterns) -> DataFrame:
     )
 
 
-def yearly_moves(patterns: GivingPatterns, last_year: int) -> DataFrame:
+def yearly_moves(patterns: GivingPatterns, last_year: Column | int) -> DataFrame:
     """Every pattern in every year from its first to ``last_year``, idle years included.
 
     Gives ``year``, ``tier``, ``previous_tier``, whether the year ``is_first``, and ``donors``.
     """
     year = F.col("year")
     return (
-        patterns.table.withColumn("first_year", entry_year())
-        .withColumn("year", F.explode(F.sequence(F.least("first_year", F.lit(last_year)), F.lit(last_year))))
+        patterns.table.withColumns({"first_year": entry_year(), "last_year": F.lit(last_year)})
+        .withColumn("year", F.explode(F.sequence(F.least("first_year", "last_year"), "last_year")))
         .where(year >= F.col("first_year"))
         .select(
             "year",

@@ -4,7 +4,7 @@ Each of a donor's years is summed up in one small number, such as the highest vi
 Donors with the same numbers in all years are alike for an analysis, so they are counted as one row.
 """
 
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame
@@ -12,28 +12,33 @@ from pyspark.sql import functions as F
 
 from donorlens.functions.numbers import bit_at
 from donorlens.operators.combine import computed_once
-from donorlens.operators.donors import dated_visits, usable_visits, visit_year
+from donorlens.operators.donors import dated_visits
 from donorlens.sources.scratch import materialize
 
 VISIT_THRESHOLDS = (1, 3, 6)
-MAX_YEAR_COLUMNS = 40
+# A frequent-items sketch grows on demand and counts exactly up to this many items, far more than there are years.
+_EXACTLY_COUNTED_YEARS = 1_000_000
+_KIND_BITS = 6
 
 
 @dataclass(frozen=True)
 class Patterns:
-    """``table`` has ``by_year``, a map from each year with a visit to its number, and a count of ``donors``.
+    """``logged`` has ``by_year``, a map from each year with a visit to its number, and a count of ``donors``.
 
-    ``logged_years`` are the years of all dated rows, ``active_years`` those of rows that name a donor.
+    The rows that name no donor add a pattern but no donor, so all years of the log occur in it.
     """
 
-    table: DataFrame
-    logged_years: tuple[int, ...]
-    active_years: tuple[int, ...]
+    logged: DataFrame
 
     @property
-    def last_active_year(self) -> int:
-        """The last year in which a donor gave; 0 for a log without any."""
-        return max(self.active_years, default=0)
+    def table(self) -> DataFrame:
+        """The patterns that some donor has."""
+        return self.logged.where(F.col("donors") > 0)
+
+    @property
+    def last_active_year(self) -> Column:
+        """The last year in which a donor gave, as a scalar subquery."""
+        return self.table.agg(F.max(F.array_max(F.map_keys("by_year")))).scalar()
 
 
 @dataclass(frozen=True)
@@ -44,7 +49,7 @@ class GivingPatterns(Patterns):
 
     def materialized(self) -> "GivingPatterns":
         """The same patterns computed now, for a job that derives several tables from them."""
-        return replace(self, table=materialize(self.table))
+        return replace(self, logged=materialize(self.logged))
 
 
 def entry_year() -> Column:
@@ -57,59 +62,42 @@ def number_in(year: Column) -> Column:
     return F.coalesce(F.try_element_at("by_year", year), F.lit(0))
 
 
-def _count_alike(donors: DataFrame, as_map: Column) -> DataFrame:
-    alike = donors.groupBy("numbers").agg(F.count("*").alias("donors"))
+def _count_alike(visits: DataFrame, marks: Column, as_map: Column) -> DataFrame:
+    """One scan and one shuffle of the log give each donor's ``marks``; ``as_map`` turns them into ``by_year``."""
+    donors = dated_visits(visits).groupBy("donor_id").agg(F.sort_array(marks).alias("marks"))
+    alike = donors.groupBy("marks").agg(F.count("donor_id").alias("donors"))
     # Without the guard, Spark would move a later filter on the map down to where it runs for every donor.
     return computed_once(alike.select("donors", as_map.alias("by_year")), "by_year")
 
 
-def _from_year_columns(rows: DataFrame, years: Sequence[int], summarize: Callable[[Column], Column]) -> DataFrame:
-    """One aggregate per year and donor, so the log is shuffled only once."""
-    numbers = F.array([summarize(F.col("year") == year) for year in years])
-    as_map = F.map_filter(F.map_from_arrays(F.lit(list(years)), "numbers"), lambda _, number: number > 0)
-    return _count_alike(rows.groupBy("donor_id").agg(numbers.alias("numbers")), as_map)
-
-
-def _from_year_rows(rows: DataFrame, summarize: Callable[[Column], Column]) -> DataFrame:
-    """One row per year and donor: a second shuffle, but narrow rows however many stray years there are."""
-    yearly = rows.groupBy("donor_id", "year").agg(summarize(F.lit(True)).alias("number"))
-    numbers = F.sort_array(F.collect_list(F.struct("year", "number")))
-    return _count_alike(yearly.groupBy("donor_id").agg(numbers.alias("numbers")), F.map_from_entries("numbers"))
-
-
-def yearly_patterns(visits: DataFrame, summarize: Callable[[Column], Column]) -> Patterns:
-    """Reduce the log to its patterns. The list of years is read at once; the patterns stay lazy.
-
-    ``summarize`` turns a condition into an aggregate over the visits that meet it, above 0 if there are any.
-    """
-    has_donor = dict(dated_visits(visits).groupBy(visit_year()).agg(F.count("donor_id") > 0).collect())
-    logged_years = tuple(sorted(has_donor))
-    active_years = tuple(year for year in logged_years if has_donor[year])
-    rows = usable_visits(visits).withColumn("year", visit_year())
-    if 0 < len(active_years) <= MAX_YEAR_COLUMNS:
-        return Patterns(_from_year_columns(rows, active_years, summarize), logged_years, active_years)
-    return Patterns(_from_year_rows(rows, summarize), logged_years, active_years)
-
-
 def giving_patterns(visits: DataFrame, thresholds: Sequence[int] = VISIT_THRESHOLDS) -> GivingPatterns:
     """The patterns of how often donors gave. Repeated rows count as separate visits."""
     if not thresholds or min(thresholds) < 1:
         raise ValueError(f"Visit thresholds must be 1 or more, not {thresholds}")
+    rising = tuple(sorted(set(thresholds)))
 
-    def tier(in_year: Column) -> Column:
-        visit_count = F.count_if(in_year)
-        reached = F.when(visit_count == 0, 0)
-        for threshold in sorted(set(thresholds) - {1}, reverse=True):
-            reached = reached.when(visit_count >= threshold, threshold)
-        return reached.otherwise(1)
+    def year_and_tier(year: Column) -> Column:
+        reached = [F.when(year["count"] >= threshold, threshold) for threshold in reversed(rising)]
+        return F.shiftleft(year["item"].cast("long"), 32) + F.coalesce(*reached, F.lit(1))
 
-    return GivingPatterns(**vars(yearly_patterns(visits, tier)), thresholds=tuple(sorted(set(thresholds))))
+    limit = F.lit(_EXACTLY_COUNTED_YEARS)
+    marks = F.transform(F.call_function("approx_top_k", F.year("visit_date"), limit, limit), year_and_tier)
+    years = F.transform("marks", lambda mark: F.shiftright(mark, 32).cast("int"))
+    tiers = F.transform("marks", lambda mark: F.pmod(mark, 2**32).cast("int"))
+    return GivingPatterns(_count_alike(visits, marks, F.map_from_arrays(years, tiers)), rising)
 
 
 def kind_patterns(visits: DataFrame, kind: Column) -> Patterns:
     """The patterns of which kinds of visit donors made, for a ``kind`` from 0 to 62. See ``has_kind``."""
-    marked = visits.withColumn("kind_bit", bit_at(kind))
-    return yearly_patterns(marked, lambda in_year: F.bit_or(F.when(in_year, F.col("kind_bit"))))
+
+    def year_and_kinds(year: Column) -> Column:
+        in_year = F.filter("marks", lambda mark: F.shiftright(mark, _KIND_BITS) == year)
+        bits = F.transform(in_year, lambda mark: bit_at(F.pmod(mark, 2**_KIND_BITS)))
+        return F.struct(year, F.aggregate(bits, F.lit(0).cast("long"), lambda total, bit: total + bit))
+
+    years = F.array_distinct(F.transform("marks", lambda mark: F.shiftright(mark, _KIND_BITS)))
+    marks = F.collect_set(F.shiftleft(F.year("visit_date"), _KIND_BITS) + kind)
+    return Patterns(_count_alike(visits, marks, F.map_from_entries(F.transform(years, year_and_kinds))))
 
 
 def has_kind(number: Column, kind: Column | int) -> Column:

@@ -7,34 +7,44 @@ from pyspark.sql import functions as F
 
 from donorlens.functions.dates import month_index
 from donorlens.functions.messages import retention_note
-from donorlens.functions.numbers import percent, sum_or_zero, whole_percent
+from donorlens.functions.numbers import percent, whole_percent
 from donorlens.operators.donors import usable_visits
 from donorlens.operators.ordering import across_calendar
 from donorlens.operators.patterns import VISIT_THRESHOLDS, GivingPatterns, entry_year, number_in
 
 
-def _follow_cohorts(members: DataFrame, patterns: GivingPatterns, last_offset: Column) -> DataFrame:
-    """Follow patterns that joined the cohort of ``cohort_year`` with ``tier``, once per threshold reached.
+def _follow_cohorts(members: DataFrame, thresholds: Sequence[int], last_offset: Column) -> DataFrame:
+    """Follow patterns that joined the cohort of ``cohort_year`` with ``tier``, once per threshold.
 
-    A cohort keeps one sum per year, so years are paired up only after all members are added.
+    Every year from the ``lowest`` to the ``highest`` has a cohort, even if it is empty. The sums per pair of years
+    and tier meet in one row, which the calendar bounds.
     """
-    years = patterns.active_years
-    giving = F.array([sum_or_zero("donors", where=number_in(F.lit(year)) > 0) for year in years])
+    cells = F.collect_list(F.struct("cohort_year", "tier", "year", "donors")).alias("cells")
     cohorts = (
-        members.withColumn("min_visits", F.explode(F.lit(list(patterns.thresholds))))
-        .where(F.col("tier") >= F.col("min_visits"))
-        .groupBy("min_visits", "cohort_year")
-        .agg(F.map_from_arrays(F.lit(list(years)).cast("array<int>"), giving.cast("array<bigint>")).alias("giving"))
+        members.withColumn("year", F.explode(F.map_keys("by_year")))
+        .where(F.col("year") >= F.col("cohort_year"))
+        .groupBy("cohort_year", "tier", "year")
+        .agg(F.sum("donors").alias("donors"))
+        .agg(cells, F.min("year").alias("lowest"), F.max("year").alias("highest"))
+        .withColumn("cohort_year", F.explode(F.sequence("lowest", "highest")))
+        .withColumn("cells", F.filter("cells", lambda cell: cell["cohort_year"] == F.col("cohort_year")))
+        .withColumn("min_visits", F.explode(F.lit(list(thresholds))))
+        .withColumn("year_offset", F.explode(F.sequence(F.lit(0), last_offset)))
     )
 
     def giving_after(offset: Column | int) -> Column:
-        return F.coalesce(F.try_element_at("giving", F.col("cohort_year") + offset), F.lit(0))
-
-    return (
-        cohorts.withColumn("year_offset", F.explode(F.sequence(F.lit(0), last_offset)))
-        .withColumns({"cohort_size": giving_after(0), "retained": giving_after(F.col("year_offset"))})
-        .withColumn("retention_pct", whole_percent("retained", "cohort_size"))
-        .drop("giving")
+        year = F.col("cohort_year") + offset
+        counted = F.filter("cells", lambda cell: (cell["year"] == year) & (cell["tier"] >= F.col("min_visits")))
+        return F.aggregate(counted, F.lit(0).cast("long"), lambda total, cell: total + cell["donors"])
+
+    return cohorts.withColumns({"cohort_size": giving_after(0), "retained": giving_after(F.col("year_offset"))}).select(
+        "min_visits",
+        "cohort_year",
+        "year_offset",
+        "cohort_size",
+        "retained",
+        whole_percent("retained", "cohort_size").alias("retention_pct"),
+        (F.col("cohort_year") + F.col("year_offset") <= F.col("highest")).alias("is_observed"),
     )
 
 
@@ -44,21 +54,15 @@ def cohort_retention(patterns: GivingPatterns) -> DataFrame:
     A donor joins the cohort of every year in which they qualify. The result is a full square over
     the log's years; ``cohort_size`` and ``is_observed`` tell a true 0 from an empty or future cell.
     """
-    lowest, highest = min(patterns.logged_years, default=1), max(patterns.logged_years, default=0)
-    members = patterns.table.select("by_year", "donors", F.explode("by_year").alias("cohort_year", "tier"))
-    empty_cohorts = patterns.table.sparkSession.range(lowest, highest + 1, numPartitions=1).select(
-        F.col("id").cast("int").alias("cohort_year"), F.lit(max(patterns.thresholds)).alias("tier")
-    )
-    members = members.unionByName(empty_cohorts, allowMissingColumns=True)
-    return _follow_cohorts(members, patterns, F.lit(highest - lowest)).withColumn(
-        "is_observed", F.col("cohort_year") + F.col("year_offset") <= highest
-    )
+    members = patterns.logged.select("by_year", "donors", F.explode("by_year").alias("cohort_year", "tier"))
+    return _follow_cohorts(members, patterns.thresholds, F.col("highest") - F.col("lowest"))
 
 
 def first_year_cohort_retention(patterns: GivingPatterns) -> DataFrame:
     """Retention of entry cohorts, in which each donor belongs to their first year only."""
     members = patterns.table.withColumn("cohort_year", entry_year()).withColumn("tier", number_in(F.col("cohort_year")))
-    return _follow_cohorts(members, patterns, patterns.last_active_year - F.col("cohort_year"))
+    cells = _follow_cohorts(members, patterns.thresholds, F.col("highest") - F.col("cohort_year"))
+    return cells.where(F.col("cohort_size") > 0).drop("is_observed")
 
 
 def retention_matrix(retention: DataFrame) -> DataFrame:

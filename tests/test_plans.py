@@ -4,10 +4,10 @@ from functools import partial
 
 import pytest
 
-from donorlens.operators import patterns
 from donorlens.plans.catalog import all_plans
 from donorlens.session import side_by_side
-from tests.support import assert_matches_sql, plan_text, query, sample_dir
+from tests import awkward
+from tests.support import add_rows, assert_matches_sql, plan_text, query, sample_dir
 
 PLANS = all_plans()
 WITH_SQL = [name for name, plan in PLANS.items() if plan.sql]
@@ -65,6 +65,7 @@ def test_crowded_keys_and_many_partitions_give_the_same_rows(spark, awkward_dir,
         "donor_count_restatement",
     ],
 )
-def test_a_log_with_too_many_years_for_columns_gives_the_same_rows(spark, awkward_dir, monkeypatch, name):
-    monkeypatch.setattr(patterns, "MAX_YEAR_COLUMNS", 2)
-    check(spark, name, awkward_dir)
+def test_a_log_with_many_stray_years_is_counted_exactly(spark, tmp_path, name):
+    strays = [(awkward.WALK_IN_ID, f"{year}-05-05") for year in range(1850, 2000) for _ in range(year % 8)]
+    visits = awkward.TABLES["visits"] + awkward.visit_rows(*strays, (None, "1840-01-01"))
+    check(spark, name, add_rows(tmp_path, visits=visits, visits_earlier=awkward.TABLES["visits_earlier"]))
