@@ -74,7 +74,8 @@ def yearly_donor_sketches(visits: DataFrame, sampled_donors: int = SAMPLED_DONOR
         .withColumn("rank", F.row_number().over(Window.partitionBy("year").orderBy("donor")))
         .where(F.col("rank") <= sampled_donors)
     )
-    histories = donor_years.join(sampled, "donor", "left_semi").groupBy("donor").agg(F.collect_set("year").alias("years"))
+    years = F.collect_set("year").alias("years")
+    histories = donor_years.join(sampled, "donor", "left_semi").groupBy("donor").agg(years)
     return sampled.join(histories, "donor").groupBy("year", "cohort_size").agg(F.collect_list("years").alias("sample"))
 
 

@@ -74,7 +74,8 @@ def test_a_failed_download_leaves_the_old_copy(spark, feed_dir, tmp_path):
 def test_further_fetches_on_one_day_copy_the_log_only_if_it_changed(spark, feed_dir, tmp_path):
     copies = []
     for hour, new_visits in (("09", {}), ("10", {}), ("11", {"visits": visit_rows((2, "2025-01-27"))})):
-        add_rows(feed_dir, deliveries=[delivery(1, hour, f"2025-01-27T{hour}:00:00Z", ("a.csv", "tue/a"))], **new_visits)
+        newer = delivery(1, hour, f"2025-01-27T{hour}:00:00Z", ("a.csv", "tue/a"))
+        add_rows(feed_dir, deliveries=[newer], **new_visits)
         fetch_latest_delivery(spark, str(feed_dir), str(tmp_path / "store"), MONDAY)
         copies.append(len(list((tmp_path / "store" / "visit_log").glob("*.complete"))))
     assert copies == [1, 1, 2]

@@ -185,7 +185,8 @@ def test_factors_of_sparse_data_meet_every_observed_sum(spark, seed):
         (date(2022, 1, 1) + timedelta(days=pick.randrange(900)), f"h{pick.randrange(6)}", pick.choice([1, 5, 40, 900]))
         for _ in range(25)
     ]
-    factors = {row[:2]: row[2] for row in seasonality.seasonal_factors(table_of(spark, "donations_facility", rows)).collect()}
+    fitted = seasonality.seasonal_factors(table_of(spark, "donations_facility", rows))
+    factors = {(row.dimension, row.level): row.factor for row in fitted.collect()}
     days = pd.DataFrame(rows, columns=["date", "hospital", "daily"]).groupby(["date", "hospital"], as_index=False).sum()
     levels = {"year": lambda day: day.year, "month": lambda day: day.month, "weekday": date.isoweekday}
     days["fitted"] = [np.prod([factors[name, level(day)] for name, level in levels.items()]) for day in days.date]
