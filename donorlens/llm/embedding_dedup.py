@@ -71,7 +71,8 @@ def _splits(points: DataFrame, crowded: DataFrame, min_radius: float) -> DataFra
             beyond = _matrix(sample.filter(distances > halved).sort_by("point"))
             centres = beyond[np.unique(greedy_cover(beyond, halved))[:n_children]].tolist()
         centres = pa.array([centres], pa.list_(pa.list_(pa.float64())))
-        return pa.table({"node": sample["node"][:1], "n_children": [n_children], "halved": [halved], "centres": centres})
+        split = sample[:1].select(["node", "n_children"])
+        return split.append_column("halved", [[halved]]).append_column("centres", centres)
 
     outermost_first = Window.partitionBy("node").orderBy(F.ceil(F.log2("distance")).desc_nulls_last(), "point")
     sample = points.withColumn("rank", F.row_number().over(outermost_first)).where(F.col("rank") <= _CENTRE_CANDIDATES)
@@ -162,7 +163,8 @@ def _with_leaf_trees(points: DataFrame) -> DataFrame:
         order, levels = build_tree(_matrix(leaf))
         return leaf.take(order).append_column("position", [np.arange(len(order))]).append_column("level", [levels])
 
-    return points.groupBy("node").applyInArrow(build, f"{points.schema.toNullable().toDDL()}, position long, level long")
+    schema = f"{points.schema.toNullable().toDDL()}, position long, level long"
+    return points.groupBy("node").applyInArrow(build, schema)
 
 
 def _leaf_tallies(pairs: DataFrame, trees: DataFrame, min_cosine: float) -> DataFrame:

@@ -119,7 +119,8 @@ def _unequal(hits: DataFrame, store: Store) -> DataFrame:
         return hits.withColumn("text", F.lit(""))
     source = _located_texts(hits.sparkSession.read.schema(_SOURCE_SCHEMA).parquet(*files)).drop("doc_id")
     texts = store(sift(source, F.col("locator"), locators)[0])
-    both = lookup(hits, texts.toDF("first_seen", "first_text"), "first_seen", ["locator"]).join(texts, "locator", "left")
+    first_texts = texts.toDF("first_seen", "first_text")
+    both = lookup(hits, first_texts, "first_seen", ["locator"]).join(texts, "locator", "left")
     text, first_text = (F.translate(name, ascii_uppercase, ascii_lowercase) for name in ("text", "first_text"))
     is_equal = F.when(F.col("text") == F.col("first_text"), True).otherwise(text == first_text)
     lost = F.raise_error(F.lit("A source file no longer holds a row that it held when it was indexed"))

@@ -43,8 +43,9 @@ def _has_personal_data(text: Column) -> Column:
 
 def _name_words(text: Column) -> Column:
     """The distinct words of the names of the persons in a text, longest first where one begins another."""
-    names = F.transform(F.regexp_extract_all(text, F.lit(_PERSON), 0), lambda x: F.regexp_replace(x, rf"\A{_TITLE} ", ""))
-    return F.sort_array(F.array_distinct(F.flatten(F.transform(names, lambda name: F.split(name, " ")))), asc=False)
+    persons = F.regexp_extract_all(text, F.lit(_PERSON), 0)
+    words = F.transform(persons, lambda person: F.split(F.regexp_replace(person, rf"\A{_TITLE} ", ""), " "))
+    return F.sort_array(F.array_distinct(F.flatten(words)), asc=False)
 
 
 def _mention_pattern(name_words: Column) -> Column:
@@ -71,7 +72,8 @@ def _spelled_like(mention: Column, kind: Column, value: Column, surrogate: Colum
         return F.when(character.rlike(r"\d") & (place > 0), F.substr(surrogate, place, F.lit(1))).otherwise(character)
 
     def cased(character: Column, position: Column) -> Column:
-        return F.when(F.substr(mention, position + 1, F.lit(1)).rlike(r"\p{Lu}"), F.upper(character)).otherwise(character)
+        was_capital = F.substr(mention, position + 1, F.lit(1)).rlike(r"\p{Lu}")
+        return F.when(was_capital, F.upper(character)).otherwise(character)
 
     number = F.concat(each_character(mention, overlaid), F.substr(surrogate, F.length(value) + 1))
     return (

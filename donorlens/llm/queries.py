@@ -144,8 +144,8 @@ def archived_pages(spark: SparkSession, data_dir: str) -> DataFrame:
 ARCHIVED_PAGES_SQL = """
     WITH payloads AS (SELECT page_id, coalesce(html, '') AS html FROM pages),
     linked AS (
-        SELECT *, CASE WHEN strlen(html) >= 1000 THEN nullif(max(page_id) OVER (PARTITION BY html), page_id) END AS refers_to
-        FROM payloads)
+        SELECT *, CASE WHEN strlen(html) >= 1000 THEN nullif(max(page_id) OVER copies, page_id) END AS refers_to
+        FROM payloads WINDOW copies AS (PARTITION BY html))
     SELECT page_id, strlen(html) AS payload_bytes, sha1(html) AS payload_digest,
         CASE WHEN refers_to IS NULL THEN 'response' ELSE 'revisit' END AS record_type, refers_to
     FROM linked"""

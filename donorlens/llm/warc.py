@@ -188,23 +188,24 @@ def read_chunks(archives: DataFrame, chunk_bytes: int = 65_536) -> DataFrame:
 
 
 def captured_pages(chunks: DataFrame) -> DataFrame:
-    """One row per response or revisit: ``page_id``, ``payload_bytes``, ``payload_digest``, ``record_type``, ``refers_to``.
+    """For each response or revisit: ``page_id``, ``payload_bytes``, ``payload_digest`` and ``record_type``.
 
     Length and SHA-1 are those of the bytes read. A revisit takes them from the response that it refers to, whose
-    page is ``refers_to``; all three are null if that response is not among the chunks.
+    page is added as ``refers_to``; all three are null if that response is not among the chunks.
     """
     fields = F.col("fields")
+    response_id = F.when(fields["warc-type"] == "revisit", fields["warc-refers-to"]).otherwise(F.col("record_id"))
     records = materialize(
         chunks.where(F.col("is_last") & fields["warc-type"].isin("response", "revisit")).select(
             fields[PAGE_ID_FIELD.lower()].try_cast("long").alias("page_id"),
             F.col("bytes_so_far").alias("payload_bytes"),
             F.col("sha1_so_far").alias("payload_digest"),
             fields["warc-type"].alias("record_type"),
-            F.when(fields["warc-type"] == "revisit", fields["warc-refers-to"]).otherwise(F.col("record_id")).alias("of"),
+            response_id.alias("response_id"),
         )
     )
-    is_response = F.col("record_type") == "response"
-    payload = F.struct(F.col("page_id").alias("refers_to"), "payload_bytes", "payload_digest")
-    payloads = records.where(is_response).groupBy("of").agg(F.max(payload).alias("payload")).select("of", "payload.*")
-    revisits = lookup(records.where(~is_response).select("page_id", "record_type", "of"), payloads, "of", ["page_id"])
-    return stack([records.where(is_response), revisits]).drop("of")
+    responses, revisits = (records.where(F.col("record_type") == kind) for kind in ("response", "revisit"))
+    payload = F.max(F.struct(F.col("page_id").alias("refers_to"), "payload_bytes", "payload_digest")).alias("payload")
+    payloads = responses.groupBy("response_id").agg(payload).select("response_id", "payload.*")
+    resolved = lookup(revisits.drop("payload_bytes", "payload_digest"), payloads, "response_id", ["page_id"])
+    return stack([responses, resolved]).drop("response_id")

@@ -69,9 +69,12 @@ def test_a_tree_of_many_leaves_gives_the_result_of_all_pairs(spark):
 
 def test_a_dense_cluster_is_settled_without_comparing_leaves(spark, monkeypatch):
     compared, leaf_tallies = [], embedding_dedup._leaf_tallies
-    monkeypatch.setattr(
-        embedding_dedup, "_leaf_tallies", lambda pairs, *rest: compared.append(pairs.count()) or leaf_tallies(pairs, *rest)
-    )
+
+    def counting(pairs, *rest):
+        compared.append(pairs.count())
+        return leaf_tallies(pairs, *rest)
+
+    monkeypatch.setattr(embedding_dedup, "_leaf_tallies", counting)
     rows = [(n, v.tolist(), 1) for n, v in enumerate(1 + np.random.default_rng(3).normal(0, 0.01, (900, 16)))]
     found = similar_vector_groups(frame(spark, rows, VECTORS), leaf_size=100)
     assert (rows_of(found), compared) == ([(n, 899, 0, n == 0) for n in range(900)], [0])

@@ -31,7 +31,8 @@ SUPPLY = {("en", "a"): 100, ("en", "b"): 1000, ("en", "c"): 300, ("de", "a"): 50
     ids=["ample", "one_source_short", "two_sources_short", "language_short", "epochs", "all_short"],
 )
 def test_a_shortage_goes_to_siblings_before_ancestors(spark, total, epochs, expected):
-    supply = spark.createDataFrame([(list(leaf), n) for leaf, n in SUPPLY.items()], "leaf array<string>, leaf_tokens long")
+    leaves = [(list(leaf), tokens) for leaf, tokens in SUPPLY.items()]
+    supply = spark.createDataFrame(leaves, "leaf array<string>, leaf_tokens long")
     budgets = leaf_budgets(supply, Recipe(LEVELS, total, max_epochs=epochs)).collect()
     assert {tuple(row.leaf): row.budget for row in budgets} == dict(zip(SUPPLY, expected, strict=False))
 

@@ -82,7 +82,7 @@ def test_odd_rows_and_the_exact_threshold(spark):
     words = made_up_words(random.Random(1), 300_000)
     rows = [(1, None), (2, ""), (3, " \n"), (4, " \n"), (5, "One two"), (6, "one\tTWO "), (7, "É"), (8, "é"), (8, "é")]
     rows += [(10, "a b c d e f g"), (11, "a b c d e f g h"), (12, " ".join(words[:78])), (13, " ".join(words[:103]))]
-    rows += [(20, " ".join(words)), (21, " ".join(words[:230_000])), (22, " ".join(words[:150_000] + words[:150_000:-1]))]
+    rows += enumerate(map(" ".join, [words, words[:230_000], words[:150_000] + words[:150_000:-1]]), start=20)
     docs = frame(spark, [*rows, (None, "one two")])
     assert rows_of(near_duplicate_groups(docs)) == in_order([*all_pairs(rows), (None, 1, None, True)])
 

@@ -71,7 +71,7 @@ def test_collisions_are_drawn_again_until_all_differ(spark, monkeypatch, numbers
     monkeypatch.setattr(surrogates, "ATTEMPTS_WITHIN_FORMAT", 2)
     values = set(map(str, numbers))
     entities = spark.createDataFrame([("phone", value) for value in values], "kind string, value string")
-    assigned = {row.value: row.surrogate for row in surrogates.assign_surrogates(entities, "one", materialize).collect()}
+    assigned = dict(surrogates.assign_surrogates(entities, "one", materialize).select("value", "surrogate").collect())
     assert assigned.keys() == values and len(set(assigned.values()) - values) == len(values)
 
 

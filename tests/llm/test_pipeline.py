@@ -13,6 +13,7 @@ from tests.llm.test_near_dedup import all_pairs
 from tests.support import sample_dir
 
 DOCUMENTS = pa.schema({"doc_id": "int64", "text": "string", "lang": "string", "source": "string", "n_chars": "int64"})
+ODD_ROWS = [(None,) * 5, (1, "", "en", None, 0), (2, "a b " * 9000, None, "src1", None), *[(3, "c", "de", "x", 1)] * 2]
 LABELS = pa.schema({"doc_id": "int64", "quality": "int32", "toxic": "int32"})
 
 
@@ -37,11 +38,7 @@ def test_every_stage_decides_on_the_sample(spark):
     assert ids(row for row in packed if row.token_start == 0) == ids(mixed)
 
 
-@pytest.mark.parametrize(
-    "rows",
-    [[], [(None,) * 5, (1, "", "en", None, 0), (2, "a b " * 9000, None, "src1", None), *[(3, "c", "de", "src0", 1)] * 2]],
-    ids=["empty", "odd"],
-)
+@pytest.mark.parametrize("rows", [[], ODD_ROWS], ids=["empty", "odd"])
 def test_empty_and_odd_tables_run_through(spark, tmp_path, rows):
     add_file(tmp_path / "documents.parquet", rows, DOCUMENTS)
     add_file(tmp_path / "labels.parquet", [(row[0], None, 0) for row in rows], LABELS)

@@ -4,7 +4,6 @@ import hashlib
 import random
 import re
 
-import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
@@ -92,12 +91,14 @@ def test_unlabelled_keys_are_found_and_orderly_tokens_cleared(spark):
 
 def test_each_class_of_length_gets_its_own_benjamini_hochberg_level(spark):
     rng = random.Random(6)
-    classes = {size: [rng.randrange(110) for _ in range(size)] + [400] * strong for size, strong in ((50, 200), (90, 3))}
+    classes = {size: rng.choices(range(110), k=size) + [400] * strong for size, strong in ((50, 200), (90, 3))}
     rows = [(name, step) for name, steps in {**classes, 7: [0, 5]}.items() for step in steps]
-    expected = {
-        name: min(s for rank, s in enumerate(sorted(steps, reverse=True), 1) if 2 ** (-s / 16) <= 0.05 * rank / len(steps))
-        for name, steps in classes.items()
-    }
+
+    def level(steps):
+        ranked = enumerate(sorted(steps, reverse=True), start=1)
+        return min(step for rank, step in ranked if 2 ** (-step / 16) <= 0.05 * rank / len(steps))
+
+    expected = {name: level(steps) for name, steps in classes.items()}
     assert clearing_levels(spark.createDataFrame(rows, "length_class long, surprise long"), 0.05) == expected
     assert len(set(expected.values())) == 2
 

@@ -54,7 +54,7 @@ def test_the_sample_gets_sizes_checksums_and_gapless_slots(spark):
     result = queries.document_shards(spark, sample_dir("sf0.01"))
     rows = result.collect()
     texts = {row["doc_id"]: row["text"].encode() for row in sample_rows("documents")}
-    assert {r.doc_id: (r.size, r.text_crc32) for r in rows} == {n: (len(t) + 16, zlib.crc32(t)) for n, t in texts.items()}
+    assert {row[:3] for row in rows} == {(doc_id, len(text) + 16, zlib.crc32(text)) for doc_id, text in texts.items()}
     sizes = Counter(row.shard for row in rows)
     assert sorted((r.shard, r.slot) for r in rows) == [(shard, n) for shard in range(40) for n in range(sizes[shard])]
     assert all(row.grown_shard in (row.shard, 40) for row in rows) and not runs_python(result)
@@ -72,7 +72,7 @@ def test_null_and_repeated_keys_get_slots_of_their_own_and_are_written(spark, tm
     assert with_slots(place_rows(frame(spark, []), uneven())).collect() == []
 
 
-@pytest.mark.parametrize("regions", [{}, {"r": {"a": {0: 0}}}, {"r": {"a": {0: -1}}}, {"r": {"a": {0: 1}, "b": {0: 1}}}])
-def test_an_impossible_tree_is_refused(regions):
+@pytest.mark.parametrize("racks", [{}, {"a": {0: 0}}, {"a": {0: -1}}, {"a": {0: 1}, "b": {0: 1}}])
+def test_an_impossible_tree_is_refused(racks):
     with pytest.raises(ValueError):
-        ShardTree(regions)
+        ShardTree({"region": racks})

@@ -32,7 +32,8 @@ def chain(spark):
 def test_held_out_documents_of_the_sample_are_classified_well(spark):
     docs, labels = (queries.read_corpus_table(spark, sample_dir("sf0.1"), name) for name in ("documents", "labels"))
     labels = labels.join(docs.select("doc_id", (F.xxhash64("text") % 4 == 0).alias("held_out")), "doc_id")
-    trained = train_chain(docs, labels.where("NOT held_out").withColumn("spam", 1 - F.col("quality")), ["spam", "toxic"])
+    known = labels.where("NOT held_out").withColumn("spam", 1 - F.col("quality"))
+    trained = train_chain(docs, known, ["spam", "toxic"])
     scored = score_documents(docs, trained, ["toxic"]).join(labels.where("held_out"), "doc_id").toPandas()
     assert scored[scored["toxic"] == 1]["rejected"].mean() > 0.9
     assert scored[scored["toxic"] == 0]["rejected"].mean() < 0.005

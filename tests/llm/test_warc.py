@@ -19,7 +19,8 @@ PAGES = pa.schema({"page_id": pa.int64(), "url": pa.string(), "html": pa.string(
 FETCHED_AT = datetime(2025, 1, 27, tzinfo=UTC)
 # Made up to look like archive structure inside a page and an address.
 FORGED_PAGE, FORGED_URL = "\r\n\r\nWARC/1.1\r\nContent-Length: 0\r\n\r\n", "http://example.org/é\r\nWARC-Type: revisit"
-ROWS = [(1, None, None), (2, "", ""), (3, "u", "a" * 999), (4, "u", "a" * 999), (5, "v", "é" * 500), (6, None, "é" * 500)]
+ROWS = [(1, None, None), (2, "", ""), (3, "u", "a" * 999), (4, "u", "a" * 999)]
+ROWS += [(5, "v", "é" * 500), (6, None, "é" * 500)]
 ROWS += [(7, FORGED_URL, FORGED_PAGE), (8, "w", "😀" * 700_000), (None, "x", "no id"), (9, "y", "b" * 1000)]
 ROWS += [ROWS[-1], *[(n, f"copy{n}", "c" * 2000) for n in range(100, 400)]]
 
@@ -68,7 +69,8 @@ def test_an_archive_from_elsewhere_is_read(spark, tmp_path):
         (b"body", False),
         (b"", None),
     ]
-    assert rows_of(captured_pages(chunks).select("record_type", "payload_bytes")) == [("response", 4), ("revisit", None)]
+    pages = captured_pages(chunks).select("record_type", "payload_bytes")
+    assert rows_of(pages) == [("response", 4), ("revisit", None)]
 
 
 def test_a_huge_record_is_read_in_little_memory(tmp_path):
