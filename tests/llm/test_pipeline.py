@@ -29,8 +29,9 @@ def test_every_stage_decides_on_the_sample(spark):
         return Counter(row.doc_id for row in rows)
 
     survivors = ids(harmless)
-    verdicts = Counter((row["toxic"], row["doc_id"] in survivors) for row in sample_rows("labels"))
-    assert verdicts[1, True] <= 1 and verdicts[0, False] <= 1
+    misjudged = [row for row in sample_rows("labels") if row["toxic"] == (row["doc_id"] in survivors)]
+    # A garbled text can keep its toxic label although the insults are gone from it.
+    assert all(row["toxic"] and not row["quality"] for row in misjudged) and len(misjudged) <= 2
     assert ids(unique) == Counter({ascii_lower(row.text): row.doc_id for row in sorted(harmless)}.values())
     assert ids(distinct) == Counter(doc_id for doc_id, *_, kept in all_pairs([row[:2] for row in unique]) if kept)
     assert len(harmless) > len(unique) > len(distinct)
