@@ -15,7 +15,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from donorlens.llm.words import scramble
-from donorlens.session import shuffle_partitions
 from donorlens.sources.scratch import Store
 
 _EDGES_PER_PART = 1_000_000
@@ -97,7 +96,7 @@ def connected_components(links: DataFrame, store: Store) -> DataFrame:
     nothing. Each round is written with ``store``, so a lost executor costs at most one round.
     """
     edges = links.toDF("node", "parent").where(F.col("node") != F.col("parent"))
-    parts = _Parts(max(shuffle_partitions(links.sparkSession), edges.count() // _EDGES_PER_PART))
+    parts = _Parts(max(links.sparkSession.sparkContext.defaultParallelism, edges.count() // _EDGES_PER_PART))
 
     def thinned(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         return chain.from_iterable(parts.flattened(batch).to_batches() for batch in batches)
