@@ -19,18 +19,19 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from donorlens.llm.components import connected_components, smallest_connected
 from donorlens.llm.expressions import ids_and_texts
 from donorlens.llm.joins import lookup, sift, without
 from donorlens.llm.shingles import band_keys, hashed_sets, similar_pairs, similarity_sketches
-from donorlens.llm.words import slices
+from donorlens.llm.words import offsets_of, ranges, slices
 from donorlens.session import shuffle_partitions
 from donorlens.sources.scratch import Store, materialize, working_tables
 
 _MAX_BINS = 2047
+_FREQUENCY_CELLS = 1 << 20
 
 
 @dataclass(frozen=True)
@@ -63,7 +64,7 @@ def _sketched(texts: DataFrame, similarity: Similarity) -> DataFrame:
                     "doc_id": batch["doc_id"],
                     "n_shingles": np.bincount(owners, minlength=len(batch)),
                     "digest": [hashlib.sha256(text.as_buffer()).digest() for text in pc.ascii_lower(batch["text"])],
-                    "load": np.maximum(sizes / similarity.block_bytes, 1 / similarity.block_texts),
+                    "load": np.clip(sizes / similarity.block_bytes, 1 / similarity.block_texts, 1),
                     "buckets": pa.ListArray.from_arrays(np.arange(len(batch) + 1) * similarity.bands, keys),
                 }
             )
@@ -71,23 +72,19 @@ def _sketched(texts: DataFrame, similarity: Similarity) -> DataFrame:
     return texts.mapInArrow(sketch, "doc_id long, n_shingles long, digest binary, load double, buckets array<long>")
 
 
-def _neighbourhoods(entries: DataFrame, store: Store) -> DataFrame:
+def _neighbourhoods(texts: DataFrame, store: Store) -> DataFrame:
     """The ``doc_id``, ``load`` and ``group`` of the members of each ``pivot``'s buckets that hold several groups."""
+    entries = texts.select("doc_id", "load", "group", F.explode("buckets").alias("bucket"))
     pivots = store(
         entries.groupBy("bucket")
         .agg(F.min("doc_id").alias("pivot"), (F.min("group") < F.max("group")).alias("is_mixed"))
         .where("is_mixed")
         .drop("is_mixed")
     )
-    members = store(sift(entries, F.col("bucket"), pivots.select("bucket"))[0])
+    members, _ = sift(entries, F.col("bucket"), pivots.select("bucket"))
     return store(lookup(members, pivots, "bucket", ["doc_id"], "inner").drop("bucket").distinct())
 
 
-def _blocks_for(load: Column) -> Column:
-    """Aggregate: the blocks that texts of these loads fill. A text larger than a block has one to itself."""
-    return F.coalesce(F.ceil(F.sum(F.when(load > 1, 1.0).otherwise(load))), F.lit(0))
-
-
 def _confirmed_links(tasks: DataFrame, texts: DataFrame, similarity: Similarity) -> DataFrame:
     """Compare the full sets of the texts in each ``task``, and link each text with the smallest one it reaches."""
 
@@ -110,9 +107,9 @@ def _tasks_around_pivots(members: DataFrame) -> DataFrame:
     return members.withColumn("block", F.explode(blocks)).select(F.array("pivot", "block").alias("task"), "doc_id")
 
 
-def _tasks_across_groups(members: DataFrame, store: Store) -> DataFrame:
+def _tasks_across_groups(members: DataFrame) -> DataFrame:
     """Pairs of blocks in which every two members meet, unless both are in the neighbourhood's largest group."""
-    groups = members.groupBy("pivot", "group").agg(F.sum(F.least("load", F.lit(1.0))).alias("load"))
+    groups = members.groupBy("pivot", "group").agg(F.sum("load").alias("load"))
     layout = groups.groupBy("pivot").agg(
         F.max_by("group", F.struct("load", "group")).alias("largest"),
         F.ceil(F.max("load")).alias("n_inside"),
@@ -123,75 +120,69 @@ def _tasks_across_groups(members: DataFrame, store: Store) -> DataFrame:
     block = F.when(is_inside, n_outside + F.pmod(hashed, n_inside)).otherwise(F.pmod(hashed, n_outside))
     partners = F.sequence(F.lit(0), n_outside - 1 + F.when(is_inside, 0).otherwise(n_inside))
     return (
-        lookup(members, store(layout), "pivot", ["doc_id"], "inner")
+        lookup(members, layout, "pivot", ["doc_id"], "inner")
         .withColumn("partner", F.explode(F.array_remove(partners, block)))
         .select(F.array("pivot", F.least(block, "partner"), F.greatest(block, "partner")).alias("task"), "doc_id")
     )
 
 
-def _rare_shingles(texts: DataFrame, similarity: Similarity, store: Store) -> DataFrame:
-    """Per text, as ``bucket``, those shingles of its prefix that also occur in another ``group``.
+def _shingle_frequencies(texts: DataFrame, similarity: Similarity) -> np.ndarray:
+    """How many of the texts' shingles hash to each of a fixed number of cells."""
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        counts = np.zeros(_FREQUENCY_CELLS, np.int64)
+        for batch in slices(batches):
+            np.add.at(counts, hashed_sets(batch["text"], similarity.shingle_words)[1] % _FREQUENCY_CELLS, 1)
+        yield pa.record_batch({"cell": np.flatnonzero(counts), "count": counts[counts > 0]})
+
+    cells, sums = texts.select("text").mapInArrow(count, "cell long, count long").groupBy("cell").sum("count").toArrow()
+    frequencies = np.zeros(_FREQUENCY_CELLS, np.float32)
+    frequencies[cells.to_numpy()] = sums.to_numpy()
+    return frequencies
+
 
-    With all shingles ordered from the rarest, two similar sets must share one of the first
-    ``size - needed + 1`` of each, where ``needed`` is the least overlap that the threshold allows.
-    Shingles that only one group has come first, so a text with enough of its own has no bucket at all.
+def _with_prefixes(texts: DataFrame, similarity: Similarity) -> DataFrame:
+    """Each text's rarest shingles as its ``buckets``, of which any similar text must share one.
+
+    If two sets overlap in ``needed`` elements, then in any common order they share one of the first
+    ``size - needed + 1`` of each. The order need not be exactly by frequency for that; it only has to put shared
+    passages late, so that a text with enough words of its own meets no other.
     """
+    frequencies = _shingle_frequencies(texts, similarity)
 
-    def with_sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def prefixes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches):
             owners, shingles = hashed_sets(batch["text"], similarity.shingle_words)
-            sets = pa.ListArray.from_arrays(np.searchsorted(owners, np.arange(len(batch) + 1)), shingles.view(np.int64))
-            yield batch.select(["doc_id", "load", "group"]).append_column("shingles", sets)
-
-    sets = texts.mapInArrow(with_sets, "doc_id long, load double, group long, shingles array<long>")
-    needed = F.ceil(F.size("shingles").cast("long") * similarity.min_percent / 100)
-    entries = sets.withColumn("needed", needed).withColumn("bucket", F.explode("shingles")).drop("shingles")
-    shared = store(
-        entries.groupBy("bucket")
-        .agg(F.when(F.min("group") < F.max("group"), F.count("*")).alias("frequency"))
-        .where(F.isnotnull("frequency"))
-    )
-    candidates = store(sift(entries, F.col("bucket"), shared.select("bucket"))[0])
-    commonest_first = Window.partitionBy("doc_id").orderBy(F.desc("frequency"), F.desc("bucket"))
-    return (
-        lookup(candidates, shared, "bucket", ["doc_id"], "inner")
-        .withColumn("rank", F.row_number().over(commonest_first))
-        .where(F.col("rank") >= F.col("needed"))
-        .select("doc_id", "load", "group", "bucket")
-    )
+            rarest_first = shingles[np.lexsort((shingles, frequencies[shingles % _FREQUENCY_CELLS], owners))]
+            sizes = np.bincount(owners, minlength=len(batch))
+            lengths = np.minimum(sizes * (100 - similarity.min_percent) // 100 + 1, sizes)
+            chosen = rarest_first[ranges(offsets_of(sizes)[:-1], lengths)].view(np.int64)
+            buckets = pa.ListArray.from_arrays(offsets_of(lengths), chosen)
+            yield batch.select(["doc_id", "load", "group"]).append_column("buckets", buckets)
 
-
-def _unsettled(crowded: DataFrame, components: DataFrame, store: Store) -> DataFrame:
-    """The members of the neighbourhoods that still hold several groups, each once and with its present ``group``."""
-    grouped = store(
-        crowded.join(components.toDF("doc_id", "component"), "doc_id", "left").select(
-            "pivot", "doc_id", "load", F.coalesce("component", "doc_id").alias("group")
-        )
-    )
-    mixed = grouped.groupBy("pivot").agg((F.min("group") < F.max("group")).alias("is_mixed")).where("is_mixed")
-    members = lookup(grouped, mixed, "pivot", ["doc_id"], "inner")
-    return store(members.groupBy("doc_id", "group").agg(F.max("load").alias("load")))
+    return texts.mapInArrow(prefixes, "doc_id long, load double, group long, buckets array<long>")
 
 
 def _components(originals: DataFrame, all_texts: DataFrame, similarity: Similarity, store: Store) -> DataFrame:
-    """The connected components of the distinct texts. Each step's working tables go as soon as it is done."""
-    spark = originals.sparkSession
-    with working_tables(spark) as briefly:
-        entries = originals.select("doc_id", "load", F.col("doc_id").alias("group"), F.explode("buckets").alias("bucket"))
-        members = _neighbourhoods(entries, briefly)
-        sizes = briefly(members.groupBy("pivot").agg(_blocks_for(F.col("load")).alias("n_blocks")))
-        members = store(lookup(members, sizes, "pivot", ["doc_id"], "inner"))
+    """The connected components of the distinct texts."""
+    members = _neighbourhoods(originals.withColumn("group", F.col("doc_id")), store)
+    sizes = members.groupBy("pivot").agg(F.ceil(F.sum("load")).alias("n_blocks"))
+    members = store(lookup(members, sizes, "pivot", ["doc_id"], "inner"))
     texts = store(sift(all_texts, F.col("doc_id"), members.select("doc_id"))[0].distinct())
     components = connected_components(store(_confirmed_links(_tasks_around_pivots(members), texts, similarity)), store)
 
     crowded = members.where(F.col("n_blocks") > 1)
     if not crowded.count():
         return components
-    with working_tables(spark) as briefly:
-        unsettled = briefly(_unsettled(crowded, components, briefly).join(texts, "doc_id"))
-        members = _neighbourhoods(briefly(_rare_shingles(unsettled, similarity, briefly)), briefly)
-        tasks = briefly(_tasks_across_groups(members, briefly))
-        links = store(_confirmed_links(tasks, unsettled.select("doc_id", "text"), similarity))
+    unsettled = store(
+        crowded.groupBy("doc_id")
+        .agg(F.max("load").alias("load"))
+        .join(components.toDF("doc_id", "component"), "doc_id", "left")
+        .join(texts, "doc_id")
+        .select("doc_id", "load", F.coalesce("component", "doc_id").alias("group"), "text")
+    )
+    tasks = store(_tasks_across_groups(_neighbourhoods(store(_with_prefixes(unsettled, similarity)), store)))
+    links = store(_confirmed_links(tasks, unsettled.select("doc_id", "text"), similarity))
     return connected_components(components.union(links), store)
 
 
