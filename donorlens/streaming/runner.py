@@ -17,6 +17,8 @@ _STATE_SETTINGS = {
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
+    # Or else every partition reserves 4 MB of disk, however little state it has.
+    "spark.sql.streaming.stateStore.rocksdb.allowFAllocate": "false",
 }
 _starting = Lock()
 
