@@ -1,4 +1,4 @@
-"""Connected components of a graph that fits neither in a task nor on the driver.
+"""Connected components of a graph that is too large for any one machine.
 
 Nodes are hashed into parts, and every edge points from a node to a smaller one, its parent. Two steps alternate,
 as in the star contraction of Kiveris et al. (2014): each part merges the edges that leave its nodes, and then

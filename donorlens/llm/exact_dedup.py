@@ -113,7 +113,7 @@ class DuplicateIndex:
 def _unequal(hits: DataFrame, store: Store) -> DataFrame:
     """The hits whose text is not that of the first row with their digest, each with its normalised ``text``."""
     locators = hits.select(F.explode(F.array("locator", "first_seen")).alias("locator"))
-    # No more names than the driver holds anyway in order to read the source.
+    # No more names than Spark lists anyway in order to read the source.
     files = [literal_path(row.file) for row in locators.select("locator.file").distinct().collect()]
     if not files:
         return hits.withColumn("text", F.lit(""))

@@ -71,16 +71,15 @@ def _spelled_like(mention: Column, kind: Column, value: Column, surrogate: Colum
         place = F.length(value) - F.regexp_count(F.substr(mention, position + 2), F.lit(r"\d"))
         return F.when(character.rlike(r"\d") & (place > 0), F.substr(surrogate, place, F.lit(1))).otherwise(character)
 
-    def cased(character: Column, position: Column) -> Column:
-        was_capital = F.substr(mention, position + 1, F.lit(1)).rlike(r"\p{Lu}")
-        return F.when(was_capital, F.upper(character)).otherwise(character)
+    def cased(new: Column, old: Column) -> Column:
+        return F.when(old.rlike(r"\p{Lu}"), F.upper(new)).otherwise(new)
 
     number = F.concat(each_character(mention, overlaid), F.substr(surrogate, F.length(value) + 1))
     return (
         F.when(kind.isin(*_DIGIT_KINDS), number)
         .when(mention == value, surrogate)
         .when(mention == F.upper(mention), F.upper(surrogate))
-        .otherwise(each_character(surrogate, cased))
+        .otherwise(F.array_join(F.zip_with(F.split(surrogate, ""), F.split(mention, ""), cased), ""))
     )
 
 

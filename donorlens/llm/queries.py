@@ -32,11 +32,11 @@ _PUBLIC_SECRET = "for trials only"
 MIXTURE = Recipe(
     levels=(
         Level(
-            """CASE WHEN source IN ('src1', 'src2', 'src3') THEN 'reference'
+            """CASE WHEN source IN ('src1', 'src2', 'src3') THEN 'science'
                     WHEN source IN ('src4', 'src5', 'src6', 'src7') THEN 'books'
                     WHEN source IN ('src8', 'src9', 'src10', 'src11') THEN 'news'
                     ELSE 'web' END""",
-            {"web": 0.45, "books": 0.2, "reference": 0.2, "news": 0.15},
+            {"web": 0.45, "books": 0.2, "science": 0.2, "news": 0.15},
         ),
         Level("lang", {"en": 0.55, "de": 0.15, "es": 0.15, "fr": 0.15}, default=0.02),
         Level("source"),

@@ -5,7 +5,7 @@ import zlib
 from collections.abc import Iterator, Mapping
 from typing import BinaryIO
 
-_MAX_HEAD_BYTES = 1 << 20
+_MAX_HEAD_BYTES = 32 << 20
 _WRITE_BYTES = 1 << 20
 _GZIP_LEVEL, _GZIP_FRAMING = 3, 31
 
@@ -31,7 +31,7 @@ def _read_head(archive: BinaryIO, limit: int) -> bytes:
     while len(head) < limit:
         line = archive.readline(min(limit, _MAX_HEAD_BYTES) - len(head))
         if not line:
-            raise ValueError("a header is cut off or longer than a megabyte")
+            raise ValueError(f"a header is cut off or longer than {_MAX_HEAD_BYTES} bytes")
         head += line
         if line in (b"\r\n", b"\n"):
             break

@@ -1,7 +1,9 @@
 """Small corpora, and slow but plain ways to get the expected results."""
 
 import random
+import re
 from collections.abc import Iterable, Sequence
+from itertools import combinations
 from pathlib import Path
 from string import ascii_lowercase, ascii_uppercase
 from uuid import uuid4
@@ -69,6 +71,28 @@ def components_of(nodes: Iterable[int], links: Iterable[tuple[int, int]]) -> dic
     return {node: root(node) for node in parent}
 
 
+def shingles_of(text: str | None) -> set[tuple[str, ...]]:
+    """The text's distinct runs of five words, or all its words as one if it has fewer."""
+    words = re.findall(r"[^\x20\x09-\x0D]+", ascii_lower(text))
+    return {tuple(words[start : start + 5]) for start in range(max(len(words) - 4, bool(words)))}
+
+
+def links_of(sets: dict[int, set]) -> list[tuple[int, int]]:
+    """The pairs of keys whose sets share three quarters of their union."""
+    return [
+        (a, b)
+        for a, b in combinations(sets, 2)
+        if not sets[a].isdisjoint(sets[b]) and 100 * len(sets[a] & sets[b]) >= 75 * len(sets[a] | sets[b])
+    ]
+
+
+def shingle_groups(rows: Sequence[tuple[int, str | None]]) -> list[tuple[int, int, int, bool]]:
+    """Each row's id, number of shingles, group and whether it is kept, from comparing all pairs."""
+    sets = {doc_id: shingles_of(text) for doc_id, text in rows}
+    roots = components_of(sets, links_of(sets))
+    return sorted((doc_id, len(sets[doc_id]), roots[doc_id], roots[doc_id] == doc_id) for doc_id, _ in rows)
+
+
 def runs_python(result: DataFrame) -> bool:
     """Whether the result's plan hands rows to Python."""
     return any(mark in plan_text(result) for mark in ("EvalPython", "InArrow", "InPandas"))

@@ -1,8 +1,6 @@
 """Sketches estimate similarity, and the groups equal those of comparing all pairs of sets."""
 
 import random
-import re
-from itertools import combinations
 
 import numpy as np
 import pyarrow as pa
@@ -13,29 +11,10 @@ from hypothesis import strategies as st
 from donorlens.llm import queries
 from donorlens.llm.near_dedup import Similarity, drop_near_copies, near_duplicate_groups
 from donorlens.llm.shingles import hashed_sets, similar_pairs, similarity_sketches
-from tests.llm.support import CLASHING_NAMES, ascii_lower, components_of, frame, made_up_words, sample_rows
+from tests.llm.support import CLASHING_NAMES, frame, links_of, made_up_words, sample_rows, shingle_groups, shingles_of
 from tests.support import in_order, rows_of, sample_dir
 
 
-def shingles_of(text):
-    words = re.findall(r"[^\x20\x09-\x0D]+", ascii_lower(text))
-    return {tuple(words[start : start + 5]) for start in range(max(len(words) - 4, bool(words)))}
-
-
-def links_of(sets):
-    return [
-        (a, b)
-        for a, b in combinations(sets, 2)
-        if not sets[a].isdisjoint(sets[b]) and 100 * len(sets[a] & sets[b]) >= 75 * len(sets[a] | sets[b])
-    ]
-
-
-def all_pairs(rows):
-    sets = {doc_id: shingles_of(text) for doc_id, text in rows}
-    roots = components_of(sets, links_of(sets))
-    return sorted((doc_id, len(sets[doc_id]), roots[doc_id], roots[doc_id] == doc_id) for doc_id, _ in rows)
-
-
 @settings(deadline=None, database=None)
 @given(st.lists(st.none() | st.text("aAbÉé \t\n\x0b\x1c\xa0", max_size=40), min_size=1, max_size=8))
 def test_sets_and_overlaps_equal_the_plain_ones(texts):
@@ -60,7 +39,7 @@ def test_sketches_fill_every_bin_and_agree_as_often_as_the_sets_overlap(size):
 
 def test_the_sample_gives_the_groups_of_all_pairs(spark):
     rows = [(row["doc_id"], row["text"]) for row in sample_rows("documents")]
-    assert rows_of(queries.near_duplicates(spark, sample_dir("sf0.01"))) == all_pairs(rows)
+    assert rows_of(queries.near_duplicates(spark, sample_dir("sf0.01"))) == shingle_groups(rows)
 
 
 def test_crowded_neighbourhoods_lose_no_link(spark):
@@ -75,7 +54,7 @@ def test_crowded_neighbourhoods_lose_no_link(spark):
     texts += [passage + made_up_words(rng, rng.randint(12, 40)) for _ in range(200)]
     texts += [edited(words, 2) for words in rng.sample(texts, 100)]
     rows = list(zip(rng.sample(range(5000), len(texts)), map(" ".join, texts), strict=True))
-    assert rows_of(near_duplicate_groups(frame(spark, rows), Similarity(block_texts=4))) == all_pairs(rows)
+    assert rows_of(near_duplicate_groups(frame(spark, rows), Similarity(block_texts=4))) == shingle_groups(rows)
 
 
 def test_odd_rows_and_the_exact_threshold(spark):
@@ -84,7 +63,7 @@ def test_odd_rows_and_the_exact_threshold(spark):
     rows += [(10, "a b c d e f g"), (11, "a b c d e f g h"), (12, " ".join(words[:78])), (13, " ".join(words[:103]))]
     rows += enumerate(map(" ".join, [words, words[:230_000], words[:150_000] + words[:150_000:-1]]), start=20)
     docs = frame(spark, [*rows, (None, "one two")])
-    assert rows_of(near_duplicate_groups(docs)) == in_order([*all_pairs(rows), (None, 1, None, True)])
+    assert rows_of(near_duplicate_groups(docs)) == in_order([*shingle_groups(rows), (None, 1, None, True)])
 
 
 def test_dropping_keeps_the_smallest_id_of_each_group_with_every_column(spark):

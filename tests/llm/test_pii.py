@@ -61,6 +61,12 @@ def test_names_keep_gender_script_and_coreference(replaced):
     assert set(re.findall(r"\w\w+", replaced[5])).isdisjoint(re.findall(r"\w\w+", TEXTS[5]))
 
 
+def test_a_huge_address_is_replaced_whole(spark):
+    address = "Ab1" * 100_000 + "@example.org"
+    found = pseudonymize(frame(spark, [(1, address)]), "one").first().text
+    assert shape(found) == shape(address) and "Ab1Ab1Ab1" not in found
+
+
 def test_the_secret_decides_and_other_rows_do_not(spark, replaced):
     alone = frame(spark, [(6, TEXTS[6])])
     assert pseudonymize(alone, "one").first().text == replaced[6] != pseudonymize(alone, "two").first().text

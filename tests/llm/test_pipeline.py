@@ -8,8 +8,7 @@ import pytest
 import corpus_pipeline
 from donorlens.llm.queries import read_corpus_table
 from donorlens.sources.scratch import materialize
-from tests.llm.support import add_file, ascii_lower, sample_rows
-from tests.llm.test_near_dedup import all_pairs
+from tests.llm.support import add_file, ascii_lower, sample_rows, shingle_groups
 from tests.support import sample_dir
 
 DOCUMENTS = pa.schema({"doc_id": "int64", "text": "string", "lang": "string", "source": "string", "n_chars": "int64"})
@@ -33,7 +32,7 @@ def test_every_stage_decides_on_the_sample(spark):
     # A garbled text can keep its toxic label although the insults are gone from it.
     assert all(row["toxic"] and not row["quality"] for row in misjudged) and len(misjudged) <= 2
     assert ids(unique) == Counter({ascii_lower(row.text): row.doc_id for row in sorted(harmless)}.values())
-    assert ids(distinct) == Counter(doc_id for doc_id, *_, kept in all_pairs([row[:2] for row in unique]) if kept)
+    assert ids(distinct) == Counter(doc_id for doc_id, *_, kept in shingle_groups([row[:2] for row in unique]) if kept)
     assert len(harmless) > len(unique) > len(distinct)
     assert set(mixed) < set(distinct) and max(ids(mixed).values()) == 2
     assert ids(row for row in packed if row.token_start == 0) == ids(mixed)

@@ -22,7 +22,7 @@ FORGED_PAGE, FORGED_URL = "\r\n\r\nWARC/1.1\r\nContent-Length: 0\r\n\r\n", "http
 ROWS = [(1, None, None), (2, "", ""), (3, "u", "a" * 999), (4, "u", "a" * 999)]
 ROWS += [(5, "v", "é" * 500), (6, None, "é" * 500)]
 ROWS += [(7, FORGED_URL, FORGED_PAGE), (8, "w", "😀" * 700_000), (None, "x", "no id"), (9, "y", "b" * 1000)]
-ROWS += [ROWS[-1], *[(n, f"copy{n}", "c" * 2000) for n in range(100, 400)]]
+ROWS += [ROWS[-1], (10, "u" * 2_000_000, "long address"), *[(n, f"copy{n}", "c" * 2000) for n in range(100, 400)]]
 
 
 def record(kind, block, *fields):
