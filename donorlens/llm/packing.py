@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from donorlens.llm.expressions import ids_and_texts
 from donorlens.llm.joins import lookup, with_offset
-from donorlens.llm.tokens import Tokenizer
+from donorlens.llm.tokens import TOKENIZED_BYTES, Tokenizer
 from donorlens.llm.words import offsets_of, ranges, slices
 from donorlens.operators.skew import collapse_copies, expand_copies
 from donorlens.sources.scratch import materialize
@@ -71,7 +71,7 @@ def plan_batches(docs: DataFrame, tokenizer: Tokenizer, shape: BatchShape = Batc
 
     No token is dropped: a long text gives several sequences, and a null or empty one a sequence of one closing
     token. A null id is an id like any other. Repeated rows are all packed, and told apart by ``copy_no``. Other
-    columns are ignored. Only the histogram, of at most ``max_length`` rows, reaches the driver.
+    columns are ignored. Only the histogram, of at most ``max_length`` rows, is collected.
     """
     sizes = materialize(ids_and_texts(docs).select("doc_id", _text_key(), tokenizer.count("text").alias("doc_tokens")))
 
@@ -112,12 +112,12 @@ def fill_batches(plan: DataFrame, docs: DataFrame, tokenizer: Tokenizer, shape:
 
     def cut_texts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encode = tokenizer.encoder()
-        for batch in slices(batches):
-            tokens = [encode(text.as_py()) for text in batch["text"]]
-            bounds = offsets_of(np.array([len(of_text) for of_text in tokens]))
+        for batch in slices(batches, TOKENIZED_BYTES):
+            tokens = encode(batch["text"])
+            bounds = tokens.offsets.to_numpy()
             counts = -(-np.diff(bounds) // shape.max_length)
             owners, starts = np.repeat(np.arange(len(batch)), counts), ranges(0, counts) * shape.max_length
-            pieces = pa.ListArray.from_arrays(np.append(bounds[owners] + starts, bounds[-1]), np.concatenate(tokens))
+            pieces = pa.ListArray.from_arrays(np.append(bounds[owners] + starts, bounds[-1]), tokens.values)
             names = batch.select(["doc_id", "text_key"]).take(owners)
             yield names.append_column("token_start", pa.array(starts)).append_column("tokens", pieces)
 

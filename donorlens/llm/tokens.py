@@ -2,7 +2,6 @@
 
 import base64
 import os
-import re
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass, field
 from pathlib import Path
@@ -13,13 +12,35 @@ import tiktoken
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from donorlens.llm.words import text_slices, utf8_bytes
+
 DEFAULT_VOCABULARY = "byte_bpe_50k.tiktoken"
 # How the 50k byte-pair vocabularies split a text before merging.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
-# The encoder fails on huge runs of one kind of character, so it gets segments. They end before a space that starts
-# a word, which changes no token; only 20,000 characters without such a space are cut wherever they end.
-_SEGMENT = re.compile(r".{1,20000}(?= \S|\Z)|.{20000}", re.DOTALL)
+# The more text is encoded at once, the more of its words are repeats.
+TOKENIZED_BYTES = 8 << 20
+# The encoder fails on huge runs of one kind of character, so a longer fragment is encoded in parts.
+_MAX_FRAGMENT_LENGTH = 20_000
+
+
+def _fragments(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
+    """The texts cut around their words, and where each text's fragments start.
+
+    Cuts are made only where ``SPLIT_PATTERN`` cuts anyway, so they change no token: before a space that stands
+    before a letter, and between an ASCII letter and a digit, mark or space.
+    """
+    content, bounds = utf8_bytes(texts.fill_null(""))
+    is_letter = (content | 0x20) - ord("a") < 26
+    # No kind of white space starts with one of these bytes.
+    starts_word = is_letter | ((content >= 0xC3) & (content <= 0xE0))
+    is_cut = np.zeros(len(content) + 1, bool)
+    is_cut[:-2] = (content[:-1] == ord(" ")) & starts_word[1:]
+    is_cut[1:-1] |= is_letter[:-1] & (content[1:] < ord("A"))
+    is_cut[bounds] = True
+    cuts = np.flatnonzero(is_cut)
+    fragments = pa.LargeStringArray.from_buffers(len(cuts) - 1, pa.py_buffer(cuts), pa.py_buffer(content))
+    return fragments, np.searchsorted(cuts, bounds)
 
 
 @dataclass(frozen=True)
@@ -27,27 +48,38 @@ class Tokenizer:
     """A vocabulary as lines of a base64 token and its rank. It travels with the job, so executors need no file."""
 
     rank_lines: bytes = field(repr=False)
-    pattern: str = SPLIT_PATTERN
 
     @classmethod
-    def load(cls, path: str | None = None, pattern: str = SPLIT_PATTERN) -> "Tokenizer":
+    def load(cls, path: str | None = None) -> "Tokenizer":
         """Read a rank file, by default ``DEFAULT_VOCABULARY`` in the folder that ``TOKENIZER_DIR`` names."""
-        return cls(Path(path or Path(os.environ["TOKENIZER_DIR"], DEFAULT_VOCABULARY)).read_bytes(), pattern)
+        return cls(Path(path or Path(os.environ["TOKENIZER_DIR"], DEFAULT_VOCABULARY)).read_bytes())
 
     @property
     def end_of_text(self) -> int:
         """The token that closes every text: the first number after the vocabulary's."""
         return max(map(int, self.rank_lines.split()[1::2])) + 1
 
-    def encoder(self) -> Callable[[str | None], np.ndarray]:
-        """A function from a text to its tokens and ``end_of_text``. A null or empty text has only the latter."""
+    def encoder(self) -> Callable[[pa.Array], pa.ListArray]:
+        """A function from texts to their tokens and ``end_of_text``. A null or empty text has only the latter."""
         ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, self.rank_lines.splitlines())}
-        encoding = tiktoken.Encoding("corpus", pat_str=self.pattern, mergeable_ranks=ranks, special_tokens={})
-        closing = np.array([self.end_of_text], np.uint32)
+        encoding = tiktoken.Encoding("corpus", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={})
+        end_of_text = self.end_of_text
+
+        def encode_each(fragments: pa.Array) -> pa.ListArray:
+            tokens, bounds = [], [0]
+            for fragment in fragments.to_numpy(zero_copy_only=False):
+                for start in range(0, len(fragment), _MAX_FRAGMENT_LENGTH):
+                    tokens += encoding.encode_ordinary(fragment[start : start + _MAX_FRAGMENT_LENGTH])
+                bounds.append(len(tokens))
+            return pa.ListArray.from_arrays(np.array(bounds), np.array(tokens, np.int32))
 
-        def encode(text: str | None) -> np.ndarray:
-            parts = [encoding.encode_to_numpy(part, disallowed_special=()) for part in _SEGMENT.findall(text or "")]
-            return np.concatenate([*parts, closing]).view(np.int32)
+        def encode(texts: pa.Array) -> pa.ListArray:
+            fragments, starts = _fragments(texts)
+            distinct = fragments.dictionary_encode()
+            tokens = encode_each(distinct.dictionary).take(distinct.indices)
+            bounds = tokens.offsets.to_numpy()[starts]
+            closed = np.insert(tokens.values.to_numpy(), bounds[1:], end_of_text)
+            return pa.ListArray.from_arrays(bounds + np.arange(len(bounds)), closed)
 
         return encode
 
@@ -57,7 +89,7 @@ class Tokenizer:
         @F.arrow_udf("long")
         def token_count(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
             encode = self.encoder()
-            for texts in batches:
-                yield pa.array([len(encode(text.as_py())) for text in texts], pa.int64())
+            for texts in text_slices(batches, TOKENIZED_BYTES):
+                yield encode(texts).value_lengths().cast(pa.int64())
 
         return token_count(text)

@@ -15,14 +15,10 @@ from pyspark.sql import functions as F
 
 from donorlens.llm.expressions import ids_and_texts, unused_name
 from donorlens.llm.linear_models import Logistic, Matrix, feature_sets
-from donorlens.llm.words import slices
+from donorlens.llm.words import slices, text_slices
 from donorlens.sources.scratch import working_tables
 
 
-def _text_slices(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-    return (batch["text"] for batch in slices(pa.record_batch({"text": texts}) for texts in batches))
-
-
 @dataclass(frozen=True)
 class ClassifierChain:
     """One model per category. Its columns are the ``vocabulary``'s features, followed by the categories."""
@@ -36,7 +32,7 @@ class ClassifierChain:
 
         @F.arrow_udf(", ".join(f"`{name}` double" for name in self.categories))
         def chain_probabilities(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-            for texts in _text_slices(batches):
+            for texts in text_slices(batches):
                 matrix, found = Matrix.of_texts(texts, self.vocabulary), []
                 for column, model in enumerate(self.models, start=len(self.vocabulary)):
                     found.append(model.predict(matrix))
@@ -66,7 +62,7 @@ def _telling_features(examples: DataFrame, n_categories: int, folds: int, per_mo
 
     @F.arrow_udf("array<long>")
     def features_of(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        return map(feature_sets, _text_slices(batches))
+        return map(feature_sets, text_slices(batches))
 
     def name(category: int, fold: int, label: int) -> str:
         return f"n_{category}_{fold}_{label}"
@@ -126,7 +122,7 @@ def train_chain(
     """Learn the categories in the given order. ``labels`` has ``doc_id`` and a column of 0 and 1 for each.
 
     Training uses at most ``max_examples`` labelled documents, whole. Spark chooses each model's features among all
-    that they hold, and only those reach the driver. Words can raise a probability but never lower it, so harmless
+    that they hold, and only those are collected. Words can raise a probability but never lower it, so harmless
     padding does not outweigh an insult.
 
     A null label leaves the row out for that category alone. Of conflicting labels for an id, 1 counts, and of

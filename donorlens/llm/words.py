@@ -19,6 +19,19 @@ def slices(batches: Iterable[pa.RecordBatch], max_bytes: int = _SLICE_BYTES) ->
             yield batch.slice(start, length)
 
 
+def text_slices(batches: Iterable[pa.Array], max_bytes: int = _SLICE_BYTES) -> Iterator[pa.Array]:
+    """``slices`` for bare arrays of texts."""
+    return (batch["text"] for batch in slices((pa.record_batch({"text": texts}) for texts in batches), max_bytes))
+
+
+def utf8_bytes(strings: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """The bytes of all the strings, uncopied, and where each string starts, followed by where the last one ends."""
+    strings = strings.cast(pa.large_binary())
+    _, bounds, content = strings.buffers()
+    bounds = np.frombuffer(bounds, np.int64)[strings.offset : strings.offset + len(strings) + 1]
+    return np.frombuffer(content, np.uint8)[bounds[0] : bounds[-1]], bounds - bounds[0]
+
+
 def scramble(values: np.ndarray) -> np.ndarray:
     """A fixed permutation of the unsigned 64-bit numbers that looks random (the SplitMix64 generator's step)."""
     mixed = values + np.uint64(0x9E3779B97F4A7C15)
@@ -43,10 +56,9 @@ def ranges(starts: np.ndarray | int, lengths: np.ndarray) -> np.ndarray:
 
 def hash_strings(strings: pa.Array, prefixes: Iterable[int] = ()) -> np.ndarray:
     """A row of 64-bit hashes of the whole strings, and one more row for each length of prefix in bytes."""
-    _, bounds, content = strings.cast(pa.large_binary()).buffers()
-    bounds = np.frombuffer(bounds, np.int64)[strings.offset : strings.offset + len(strings) + 1]
-    lengths, starts = np.diff(bounds), bounds[:-1] - bounds[0]
-    placed_bytes = ranges(0, lengths) << 8 | np.frombuffer(content, np.uint8)[bounds[0] : bounds[-1]]
+    content, bounds = utf8_bytes(strings)
+    lengths, starts = np.diff(bounds), bounds[:-1]
+    placed_bytes = ranges(0, lengths) << 8 | content
     sums = np.concatenate([np.zeros(1, np.uint64), np.cumsum(scramble(placed_bytes.view(np.uint64)))])
     cuts = [lengths, *(np.minimum(lengths, prefix) for prefix in prefixes)]
     return np.stack([scramble(sums[starts + cut] - sums[starts] + np.uint64(row)) for row, cut in enumerate(cuts)])

@@ -1,21 +1,29 @@
 """Buckets are optimal, batches keep their budget, and every token comes back."""
 
+import base64
 import random
 from collections import Counter, defaultdict
 from itertools import combinations
 
+import pyarrow as pa
 import pytest
+import tiktoken
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from donorlens.llm import queries
 from donorlens.llm.packing import BatchShape, fill_batches, optimal_bucket_lengths, plan_batches
-from donorlens.llm.tokens import Tokenizer
+from donorlens.llm.tokens import SPLIT_PATTERN, Tokenizer
 from tests.llm.support import frame, made_up_words, sample_rows
 from tests.support import rows_of, sample_dir
 
 TOKENIZER = Tokenizer.load()
-encode = TOKENIZER.encoder()
+RANKS = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, TOKENIZER.rank_lines.splitlines())}
+PLAIN_ENCODING = tiktoken.Encoding("plain", pat_str=SPLIT_PATTERN, mergeable_ranks=RANKS, special_tokens={})
+
+
+def encode(text):
+    return [*PLAIN_ENCODING.encode_ordinary(text or ""), 50256]
 
 
 def padding(histogram, lengths):
@@ -31,10 +39,13 @@ def test_no_other_buckets_need_less_padding(histogram, buckets):
     assert padding(histogram, lengths) == min(padding(histogram, other) for other in others)
 
 
-def test_long_texts_are_encoded_like_their_parts():
-    assert encode("Hello world").tolist() == [15496, 995, 50256]
-    assert encode(" Hello\n\n  world" * 9000).tolist() == encode(" Hello\n\n  world").tolist()[:-1] * 9000 + [50256]
-    assert len(encode(" " * 1_200_000)) == 1_200_001
+def test_encoding_each_distinct_word_once_changes_no_token():
+    rng, encode_all = random.Random(1), TOKENIZER.encoder()
+    texts = ["".join(rng.choices("asT't1é.😀я@[    \n\t\x1c\x85\xa0\u2003", k=30)) for _ in range(5000)] + [None, ""]
+    assert encode_all(pa.array(["skipped", *texts])[1:]).to_pylist() == list(map(encode, texts))
+    assert encode_all(pa.array(["Hello world"])).to_pylist() == [[15496, 995, 50256]]
+    assert encode_all(pa.array(["", None])).to_pylist() == [[50256], [50256]]
+    assert len(encode_all(pa.array([" " * 1_200_000]))[0]) == 1_200_001
 
 
 def test_filled_batches_hold_every_token_once(spark):
@@ -52,7 +63,7 @@ def test_filled_batches_hold_every_token_once(spark):
         tokens, length = batch.input_ids[row.batch_row], batch.lengths[row.batch_row]
         assert tokens[length:] == [50256] * row.padding and len(tokens) == row.bucket_length
         rebuilt[row.doc_id, row.text_key, row.copy_no] += tokens[:length]
-    expected = Counter((doc_id, *encode(text).tolist()) for doc_id, text in rows)
+    expected = Counter((doc_id, *encode(text)) for doc_id, text in rows)
     assert Counter((key[0], *tokens) for key, tokens in rebuilt.items()) == expected
     assert sorted(batches) == list(range(len(batches)))
     assert all(sum(map(len, batch.input_ids)) <= 100 for batch in batches.values())
