@@ -80,8 +80,11 @@ def giving_patterns(visits: DataFrame, thresholds: Sequence[int] = VISIT_THRESHO
         reached = [F.when(year["count"] >= threshold, threshold) for threshold in reversed(rising)]
         return F.shiftleft(year["item"].cast("long"), 32) + F.coalesce(*reached, F.lit(1))
 
-    limit = F.lit(_EXACTLY_COUNTED_YEARS)
-    marks = F.transform(F.call_function("approx_top_k", F.year("visit_date"), limit, limit), year_and_tier)
+    if rising == (1,):
+        marks = F.collect_set(F.shiftleft(F.year("visit_date").cast("long"), 32) + 1)
+    else:
+        limit = F.lit(_EXACTLY_COUNTED_YEARS)
+        marks = F.transform(F.call_function("approx_top_k", F.year("visit_date"), limit, limit), year_and_tier)
     years = F.transform("marks", lambda mark: F.shiftright(mark, 32).cast("int"))
     tiers = F.transform("marks", lambda mark: F.pmod(mark, 2**32).cast("int"))
     return GivingPatterns(_count_alike(visits, marks, F.map_from_arrays(years, tiers)), rising)
