@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from donorlens.llm.expressions import unused_name
-from donorlens.llm.joins import lookup, sift, without
+from donorlens.llm.joins import lookup, only, without
 from donorlens.llm.words import slices
 from donorlens.operators.combine import stack
 from donorlens.sources.filesystem import literal_path
@@ -118,7 +118,7 @@ def _unequal(hits: DataFrame, store: Store) -> DataFrame:
     if not files:
         return hits.withColumn("text", F.lit(""))
     source = _located_texts(hits.sparkSession.read.schema(_SOURCE_SCHEMA).parquet(*files)).drop("doc_id")
-    texts = store(sift(source, F.col("locator"), locators)[0])
+    texts = store(only(source, F.col("locator"), locators))
     first_texts = texts.toDF("first_seen", "first_text")
     both = lookup(hits, first_texts, "first_seen", ["locator"]).join(texts, "locator", "left")
     text, first_text = (F.translate(name, ascii_uppercase, ascii_lowercase) for name in ("text", "first_text"))

@@ -59,11 +59,18 @@ def sift(rows: DataFrame, key: Column, keys: DataFrame) -> tuple[DataFrame, Data
     return probed.where(passes).drop(address, word), probed.where(~passes).drop(address, word)
 
 
+def only(rows: DataFrame, key: Column, keys: DataFrame) -> DataFrame:
+    """The rows whose key is in the one column of ``keys``. Only those that ``sift`` lets pass are shuffled."""
+    wanted = unused_name("wanted", rows)
+    # Spark would move a semi join below the filter, and so shuffle every row.
+    return sift(rows, key, keys)[0].join(keys.toDF(wanted).distinct(), key == F.col(wanted)).drop(wanted)
+
+
 def without(rows: DataFrame, key: Column, keys: DataFrame) -> DataFrame:
     """The rows whose key is not in the one column of ``keys``. Only those that ``sift`` suspects are shuffled."""
     unwanted = unused_name("unwanted", rows)
     suspects, others = sift(rows, key, keys)
-    # Spark would move an anti join below the filter, and so shuffle every row.
+    # An anti join, too, would be moved below the filter.
     matched = suspects.join(keys.toDF(unwanted).distinct(), key == F.col(unwanted), "left")
     return others.union(matched.where(F.isnull(unwanted)).drop(unwanted))
 

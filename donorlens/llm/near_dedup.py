@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 
 from donorlens.llm.components import connected_components, smallest_connected
 from donorlens.llm.expressions import ids_and_texts
-from donorlens.llm.joins import lookup, sift, without
+from donorlens.llm.joins import lookup, only, sift, without
 from donorlens.llm.shingles import band_keys, hashed_sets, similar_pairs, similarity_sketches
 from donorlens.llm.words import offsets_of, ranges, slices
 from donorlens.session import shuffle_partitions
@@ -95,7 +95,7 @@ def _confirmed_links(tasks: DataFrame, texts: DataFrame, similarity: Similarity)
         smallest = ids[smallest_connected(len(ids), *pairs)]
         return pa.table({"node": ids, "component": smallest}).filter(ids != smallest)
 
-    with_texts = lookup(tasks, texts, "doc_id", ["task"], "inner")
+    with_texts = lookup(tasks, texts.distinct(), "doc_id", ["task"], "inner")
     spread = with_texts.repartition(shuffle_partitions(tasks.sparkSession), "task")
     return spread.groupBy("task").applyInArrow(confirm, "node long, component long")
 
@@ -168,7 +168,7 @@ def _components(originals: DataFrame, all_texts: DataFrame, similarity: Similari
     members = _neighbourhoods(originals.withColumn("group", F.col("doc_id")), store)
     sizes = members.groupBy("pivot").agg(F.ceil(F.sum("load")).alias("n_blocks"))
     members = store(lookup(members, sizes, "pivot", ["doc_id"], "inner"))
-    texts = store(sift(all_texts, F.col("doc_id"), members.select("doc_id"))[0].distinct())
+    texts = store(only(all_texts, F.col("doc_id"), members.select("doc_id")))
     components = connected_components(store(_confirmed_links(_tasks_around_pivots(members), texts, similarity)), store)
 
     crowded = members.where(F.col("n_blocks") > 1)
@@ -178,7 +178,7 @@ def _components(originals: DataFrame, all_texts: DataFrame, similarity: Similari
         crowded.groupBy("doc_id")
         .agg(F.max("load").alias("load"))
         .join(components.toDF("doc_id", "component"), "doc_id", "left")
-        .join(texts, "doc_id")
+        .join(sift(texts, F.col("doc_id"), crowded.select("doc_id"))[0].distinct(), "doc_id")
         .select("doc_id", "load", F.coalesce("component", "doc_id").alias("group"), "text")
     )
     tasks = store(_tasks_across_groups(_neighbourhoods(store(_with_prefixes(unsettled, similarity)), store)))

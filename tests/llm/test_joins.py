@@ -25,10 +25,11 @@ def test_a_lookup_spreads_a_hot_key_and_null_keys(spark):
 
 
 @pytest.mark.parametrize("address_bits", [1, 20], ids=["saturated", "sparse"])
-def test_removing_keys_is_exact_however_full_the_filter_is(spark, monkeypatch, address_bits):
+def test_choosing_by_keys_is_exact_however_full_the_filter_is(spark, monkeypatch, address_bits):
     monkeypatch.setattr(joins, "_FILTER_ADDRESS_BITS", address_bits)
     rows, keys = spark.range(3000).selectExpr("nullif(id, 3) AS id"), spark.range(0, 4000, 3)
     assert rows_of(joins.without(rows, F.col("id"), keys)) == [(None,), *[(n,) for n in range(3000) if n % 3]]
+    assert rows_of(joins.only(rows, F.col("id"), keys.union(keys))) == [(n,) for n in range(0, 3000, 3) if n != 3]
     assert joins.sift(rows, F.col("id"), keys)[0].count() == (999 if address_bits == 20 else 2999)
 
 
