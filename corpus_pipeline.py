@@ -1,4 +1,9 @@
-"""From raw documents to a plan of training batches: drop toxic texts and copies, mix the sources, and pack."""
+"""From raw documents to a plan of training batches: drop toxic texts and copies, mix the sources, and pack.
+
+Every stage but the last returns its input's columns, whatever further ones there are, and an empty table stays
+empty. Texts count whole. Null and empty texts are copies of each other, so one of them stays, as does one of any
+repeated rows. A null language or source is mixed as a branch of its own, and a null id does not drop a row by itself.
+"""
 
 from pyspark.sql import DataFrame, SparkSession
 
