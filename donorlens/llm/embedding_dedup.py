@@ -216,7 +216,8 @@ def similar_vector_groups(vectors: DataFrame, min_cosine: float = 0.93, leaf_siz
 
     A row links with nothing if its id, label or vector is null, or the vector is empty or zero or holds a null or
     non-finite number. Vectors of different lengths never link. Repeated rows link with each other and share their
-    result; different vectors under one id may join their components. Other columns are ignored.
+    result; different vectors under one id may join their components. A cosine right at the threshold links. Other
+    columns are ignored, and an empty table gives no rows.
     """
     if not -1 < min_cosine < 1 or leaf_size < 1:
         raise ValueError("min_cosine must lie between -1 and 1, and leaf_size must be positive")

@@ -55,9 +55,11 @@ class DuplicateIndex:
     """The documents seen so far in a growing Parquet table of ``doc_id`` and ``text``, and which of them stay.
 
     Of equal texts the row with the largest id stays, even if it arrives later. A null id is the smallest, and of
-    repeated rows exactly one stays. Other columns are ignored. Source files must remain as and where they are.
-    ``digest_bytes`` of the SHA-256 key the state: fewer make it smaller and cause more comparisons, but never
-    change the result. An index must be opened with the same number every time.
+    repeated rows exactly one stays. Texts of any length count whole, other columns are ignored, and an empty table
+    gives no decisions.
+
+    Source files must remain as and where they are. ``digest_bytes`` of the SHA-256 key the state: fewer make it
+    smaller and cause more comparisons, but never change the result. Open an index with the same number every time.
     """
 
     def __init__(self, spark: SparkSession, store_dir: str, digest_bytes: int = 16) -> None:

@@ -114,7 +114,8 @@ def plan_mixture(docs: DataFrame, recipe: Recipe, n_tokens: Column) -> DataFrame
     ``position`` is the number of tokens that the leaf gave before. ``tokens_taken`` is less than ``n_tokens`` only
     for a leaf's last draw, so that it adds up to the leaf's ``budget`` exactly. A larger budget only extends a
     leaf's draws. Rows of a leaf that share an id, or have none, are drawn together as one document, and a
-    document without tokens is never drawn. Other columns are ignored. No task holds a whole leaf.
+    document without tokens is never drawn. Null names a branch of its own. Other columns are ignored, and an empty
+    table gives no draws. No task holds a whole leaf.
     """
     sized = docs.select(F.col("doc_id").cast("long"), recipe.leaf().alias("leaf"), n_tokens.alias("n_tokens"))
     units = materialize(sized.groupBy("leaf", "doc_id").agg(F.sum("n_tokens").alias("n_tokens")).where("n_tokens > 0"))

@@ -193,7 +193,7 @@ def near_duplicate_groups(docs: DataFrame, similarity: Similarity = Similarity()
     ``kept`` (that is its own id). Words are split at ASCII white space, with A to Z in lower case. A text with
     fewer words than a shingle is one shingle. A null text, a text without words and a row without an id link with
     nothing and are kept. Repeated rows share their result; different texts under one id may join their groups.
-    Other columns are ignored.
+    Texts of any length count whole, other columns are ignored, and an empty table gives no rows.
     """
     texts = ids_and_texts(docs)
     with working_tables(docs.sparkSession) as store:
@@ -219,6 +219,9 @@ def near_duplicate_groups(docs: DataFrame, similarity: Similarity = Similarity()
 
 
 def drop_near_copies(docs: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
-    """The rows whose id is the smallest of a group of ``near_duplicate_groups``, or null, with all their columns."""
+    """The rows whose id is the smallest of a group of ``near_duplicate_groups``, or null, with all their columns.
+
+    Rows that share an id stay or go together.
+    """
     ids = near_duplicate_groups(docs, similarity).groupBy("doc_id").agg(F.bool_or("kept").alias("kept"))
     return without(docs, F.col("doc_id").cast("long"), materialize(ids.where(~F.col("kept")).select("doc_id")))

@@ -71,7 +71,7 @@ def plan_batches(docs: DataFrame, tokenizer: Tokenizer, shape: BatchShape = Batc
 
     No token is dropped: a long text gives several sequences, and a null or empty one a sequence of one closing
     token. A null id is an id like any other. Repeated rows are all packed, and told apart by ``copy_no``. Other
-    columns are ignored. Only the histogram, of at most ``max_length`` rows, is collected.
+    columns are ignored, and an empty table gives no rows. Only the histogram is collected: ``max_length`` rows.
     """
     sizes = materialize(ids_and_texts(docs).select("doc_id", _text_key(), tokenizer.count("text").alias("doc_tokens")))
 

@@ -89,6 +89,7 @@ def pseudonymize(docs: DataFrame, secret: str) -> DataFrame:
     The secret and the entity decide its surrogate, unless that collides with another entity of the input. Texts
     without personal data, null ones included, stay as they are and are not shuffled. Ids play no part, so null
     ids and repeated rows need no care. Other columns pass through; one named ``replaced`` is overwritten.
+    Texts of any length are searched whole, and an empty table stays empty.
     """
     if not secret:
         raise ValueError("Surrogates need a secret")

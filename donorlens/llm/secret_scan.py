@@ -91,7 +91,8 @@ def find_secrets(docs: DataFrame, false_discovery_rate: float = 0.02, min_token_
 
     Positions are code points from 0, the end excluded. Spans are ordered by start and then as in ``KINDS``, and
     those of different kinds can overlap. A match of a known form is always reported, as a whole. A null or empty
-    text has no spans. Null ids and repeated rows pass through, and other columns are ignored.
+    text has no spans, and a long one is scanned whole. Null ids and repeated rows pass through, other columns are
+    ignored, and an empty table gives no rows.
     """
     if not 0 < false_discovery_rate < 1 or min_token_length < 2:
         raise ValueError("The rate must lie between 0 and 1, and a token needs at least two symbols")

@@ -79,6 +79,7 @@ def place_rows(rows: DataFrame, tree: ShardTree, key: str = "doc_id", seed: int
     """Add each row's ``region``, ``rack`` and ``shard``, replacing columns of these names. Nothing is shuffled.
 
     Only the key's text, the tree and the seed decide, so equal keys stay together. Null is a key like any other.
+    Other columns pass through unread, whatever they hold, and an empty table stays empty.
     """
     if key in _LEVELS:
         raise ValueError(f"The key cannot be the result column '{key}'")

@@ -158,7 +158,9 @@ def score_documents(
 ) -> DataFrame:
     """One row per input row: ``doc_id``, a ``CATEGORY_probability`` for each category, and ``rejected``.
 
-    A row is rejected if a category in ``reject`` reaches the threshold. The text alone decides.
+    A row is rejected if a category in ``reject`` reaches the threshold. The whole text alone decides, and a null one
+    counts as empty. Null ids and repeated rows pass through, other columns are ignored, and an empty table gives
+    no rows.
     """
     scored = docs.select("doc_id", chain.probabilities("text").alias("found"))
     columns = [F.col("found")[name].alias(f"{name}_probability") for name in chain.categories]

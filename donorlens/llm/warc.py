@@ -88,7 +88,8 @@ def write_archives(
 
     Of pages with the same payload of at least ``min_revisit_bytes``, the one with the largest id (then address) is
     a response and the others revisit it. A null id is the smallest, a null page is empty, and a null address is
-    ``about:blank``. A row that is repeated in full gives the same record again. Other columns are ignored.
+    ``about:blank``. A row that is repeated in full gives the same record again. A page of any length is written
+    whole, other columns are ignored, and an empty table gives no archive.
 
     The manifest, kept in ``folder/manifest``, has each ``archive`` with its ``n_records`` and ``n_bytes``. Every
     attempt of a task writes files of its own, and only those in the manifest count.

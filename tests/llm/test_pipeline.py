@@ -8,7 +8,7 @@ import pytest
 import corpus_pipeline
 from donorlens.llm.queries import read_corpus_table
 from donorlens.sources.scratch import materialize
-from tests.llm.support import add_file, ascii_lower, sample_rows, shingle_groups
+from tests.llm.support import add_file, ascii_lower, frame, sample_rows, shingle_groups
 from tests.support import sample_dir
 
 DOCUMENTS = pa.schema({"doc_id": "int64", "text": "string", "lang": "string", "source": "string", "n_chars": "int64"})
@@ -40,6 +40,6 @@ def test_every_stage_decides_on_the_sample(spark):
 
 @pytest.mark.parametrize("rows", [[], ODD_ROWS], ids=["empty", "odd"])
 def test_empty_and_odd_tables_run_through(spark, tmp_path, rows):
-    add_file(tmp_path / "documents.parquet", rows, DOCUMENTS)
+    frame(spark, rows, DOCUMENTS).write.parquet(str(tmp_path / "documents.parquet"))
     add_file(tmp_path / "labels.parquet", [(row[0], None, 0) for row in rows], LABELS)
     assert corpus_pipeline.run(spark, str(tmp_path)).isEmpty() == (not rows)
