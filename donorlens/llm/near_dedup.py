@@ -5,8 +5,8 @@
    neighbourhood. A text thus travels once per neighbourhood, not once per bucket or pair.
 3. A task compares the full sets of a neighbourhood and reports one link per text. A neighbourhood that is too
    large for a task is cut into blocks that each include the pivot, which joins most of a large group of copies.
-4. Where such a crowded neighbourhood still holds several groups, its texts are matched exactly by prefix
-   filtering. Texts that merely share a passage drop out there without being compared.
+4. The texts of such crowded neighbourhoods are then matched exactly by prefix filtering, across the groups found so
+   far. Texts that merely share a passage or a template drop out there without being compared.
 
 No candidate is ever capped or sampled away. The only way to miss a link is that no band agrees: with the default
 bands, about two in a million pairs right at the threshold, and far fewer above it.
@@ -19,9 +19,10 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from donorlens.functions.numbers import sum_or_zero
 from donorlens.llm.components import connected_components, smallest_connected
 from donorlens.llm.expressions import ids_and_texts
 from donorlens.llm.joins import lookup, only, sift, without
@@ -73,8 +74,11 @@ def _sketched(texts: DataFrame, similarity: Similarity) -> DataFrame:
 
 
 def _neighbourhoods(texts: DataFrame, store: Store) -> DataFrame:
-    """The ``doc_id``, ``load`` and ``group`` of the members of each ``pivot``'s buckets that hold several groups."""
-    entries = texts.select("doc_id", "load", "group", F.explode("buckets").alias("bucket"))
+    """The ``doc_id``, ``load`` and ``group`` of the members of each ``pivot``'s buckets that hold several groups.
+
+    A member ``is_early`` if one of those buckets is among its first ``n_early``.
+    """
+    entries = texts.select("doc_id", "load", "group", "n_early", F.posexplode("buckets").alias("place", "bucket"))
     pivots = store(
         entries.groupBy("bucket")
         .agg(F.min("doc_id").alias("pivot"), (F.min("group") < F.max("group")).alias("is_mixed"))
@@ -82,7 +86,11 @@ def _neighbourhoods(texts: DataFrame, store: Store) -> DataFrame:
         .drop("is_mixed")
     )
     members, _ = sift(entries, F.col("bucket"), pivots.select("bucket"))
-    return store(lookup(members, pivots, "bucket", ["doc_id"], "inner").drop("bucket").distinct())
+    return store(
+        lookup(members, pivots, "bucket", ["doc_id"], "inner")
+        .groupBy("pivot", "doc_id", "load", "group")
+        .agg(F.bool_or(F.col("place") < F.col("n_early")).alias("is_early"))
+    )
 
 
 def _confirmed_links(tasks: DataFrame, texts: DataFrame, similarity: Similarity) -> DataFrame:
@@ -108,20 +116,31 @@ def _tasks_around_pivots(members: DataFrame) -> DataFrame:
 
 
 def _tasks_across_groups(members: DataFrame) -> DataFrame:
-    """Pairs of blocks in which every two members meet, unless both are in the neighbourhood's largest group."""
-    groups = members.groupBy("pivot", "group").agg(F.sum("load").alias("load"))
-    layout = groups.groupBy("pivot").agg(
-        F.max_by("group", F.struct("load", "group")).alias("largest"),
-        F.ceil(F.max("load")).alias("n_inside"),
-        F.ceil(F.sum("load") - F.max("load")).alias("n_outside"),
+    """Pairs of blocks in which every two members of a neighbourhood meet that could form a new link.
+
+    For that, one of the two must be outside the largest group and one must be early. Each block holds one of the
+    four kinds of members, and two blocks meet only if they have both marks between them.
+    """
+    groups = members.groupBy("pivot", "group").agg(
+        F.sum("load").alias("load"),
+        sum_or_zero("load", where=~F.col("is_early")).alias("late"),
+        sum_or_zero("load", where=F.col("is_early")).alias("early"),
     )
-    hashed, n_inside, n_outside = F.xxhash64("doc_id"), F.col("n_inside"), F.col("n_outside")
-    is_inside = F.col("group") == F.col("largest")
-    block = F.when(is_inside, n_outside + F.pmod(hashed, n_inside)).otherwise(F.pmod(hashed, n_outside))
-    partners = F.sequence(F.lit(0), n_outside - 1 + F.when(is_inside, 0).otherwise(n_inside))
+    largest = F.max(F.struct("load", "group", "late", "early"))
+    loads = [load for name in ("late", "early") for load in (largest[name], F.sum(name) - largest[name])]
+    n_blocks = F.array([F.ceil(load) for load in loads]).alias("n_blocks")
+    layout = groups.groupBy("pivot").agg(largest["group"].alias("largest"), n_blocks)
+
+    kind = (F.col("group") != F.col("largest")).cast("int") + 2 * F.col("is_early").cast("int")
+    block = kind + 4 * F.pmod(F.xxhash64("doc_id"), F.col("n_blocks")[kind])
+
+    def blocks_to_meet(count: Column, other_kind: Column) -> Column:
+        must_meet = (kind.bitwiseOR(other_kind) == 3) & (count > 0)
+        return F.when(must_meet, F.sequence(other_kind, 4 * count - 1, F.lit(4))).otherwise(F.array())
+
     return (
         lookup(members, layout, "pivot", ["doc_id"], "inner")
-        .withColumn("partner", F.explode(F.array_remove(partners, block)))
+        .withColumn("partner", F.explode(F.array_remove(F.flatten(F.transform("n_blocks", blocks_to_meet)), block)))
         .select(F.array("pivot", F.least(block, "partner"), F.greatest(block, "partner")).alias("task"), "doc_id")
     )
 
@@ -147,25 +166,30 @@ def _with_prefixes(texts: DataFrame, similarity: Similarity) -> DataFrame:
     If two sets overlap in ``needed`` elements, then in any common order they share one of the first
     ``size - needed + 1`` of each. The order need not be exactly by frequency for that; it only has to put shared
     passages late, so that a text with enough words of its own meets no other.
+
+    The smaller of two similar sets needs a larger share of itself in common, so the shared shingle is even among its
+    first ``n_early`` (Xiao et al., 2008). That spares pages of one template which all stay below the threshold.
     """
-    frequencies = _shingle_frequencies(texts, similarity)
+    frequencies, percent = _shingle_frequencies(texts, similarity), similarity.min_percent
 
     def prefixes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches):
             owners, shingles = hashed_sets(batch["text"], similarity.shingle_words)
             rarest_first = shingles[np.lexsort((shingles, frequencies[shingles % _FREQUENCY_CELLS], owners))]
             sizes = np.bincount(owners, minlength=len(batch))
-            lengths = np.minimum(sizes * (100 - similarity.min_percent) // 100 + 1, sizes)
+            lengths = np.minimum(sizes * (100 - percent) // 100 + 1, sizes)
             chosen = rarest_first[ranges(offsets_of(sizes)[:-1], lengths)].view(np.int64)
             buckets = pa.ListArray.from_arrays(offsets_of(lengths), chosen)
-            yield batch.select(["doc_id", "load", "group"]).append_column("buckets", buckets)
+            n_early = pa.array(sizes * (100 - percent) // (100 + percent) + 1)
+            yield batch.drop_columns("text").append_column("n_early", n_early).append_column("buckets", buckets)
 
-    return texts.mapInArrow(prefixes, "doc_id long, load double, group long, buckets array<long>")
+    return texts.mapInArrow(prefixes, "doc_id long, load double, group long, n_early long, buckets array<long>")
 
 
 def _components(originals: DataFrame, all_texts: DataFrame, similarity: Similarity, store: Store) -> DataFrame:
     """The connected components of the distinct texts."""
-    members = _neighbourhoods(originals.withColumn("group", F.col("doc_id")), store)
+    alone = originals.withColumns({"group": F.col("doc_id"), "n_early": F.lit(similarity.bands)})
+    members = _neighbourhoods(alone, store)
     sizes = members.groupBy("pivot").agg(F.ceil(F.sum("load")).alias("n_blocks"))
     members = store(lookup(members, sizes, "pivot", ["doc_id"], "inner"))
     texts = store(only(all_texts, F.col("doc_id"), members.select("doc_id")))

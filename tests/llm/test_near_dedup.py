@@ -8,7 +8,7 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from donorlens.llm import queries
+from donorlens.llm import near_dedup, queries
 from donorlens.llm.near_dedup import Similarity, drop_near_copies, near_duplicate_groups
 from donorlens.llm.shingles import hashed_sets, similar_pairs, similarity_sketches
 from tests.llm.support import CLASHING_NAMES, frame, links_of, made_up_words, sample_rows, shingle_groups, shingles_of
@@ -57,6 +57,23 @@ def test_crowded_neighbourhoods_lose_no_link(spark):
     assert rows_of(near_duplicate_groups(frame(spark, rows), Similarity(block_texts=4))) == shingle_groups(rows)
 
 
+def test_pages_of_one_template_are_not_compared_with_each_other(spark, monkeypatch):
+    texts_sent, confirmed_links = [], near_dedup._confirmed_links
+
+    def counting(tasks, *rest):
+        texts_sent.append(tasks.count())
+        return confirmed_links(tasks, *rest)
+
+    monkeypatch.setattr(near_dedup, "_confirmed_links", counting)
+    rng = random.Random(6)
+    template = made_up_words(rng, 84)
+    rows = [(n, " ".join(template + made_up_words(rng, 20))) for n in range(400)] + [(400, " ".join(template))]
+    found = near_duplicate_groups(frame(spark, rows), Similarity(block_texts=4))
+    assert rows_of(found.select("component_id").distinct()) == [(0,)]
+    # Each page meets the bare template once. All pairs of blocks would be 40,000 texts.
+    assert texts_sent[1] <= 600
+
+
 def test_odd_rows_and_the_exact_threshold(spark):
     words = made_up_words(random.Random(1), 300_000)
     rows = [(1, None), (2, ""), (3, " \n"), (4, " \n"), (5, "One two"), (6, "one\tTWO "), (7, "É"), (8, "é"), (8, "é")]
