@@ -24,9 +24,18 @@ TITLES = "Dr Frau Herr Madame Miss Mme Monsieur Mr Mrs Ms Prof Señor Señora Sr
 # Endings of family names that show the bearer's gender.
 GENDERED_ENDINGS = "dóttir ova ová ska ski son ев ева ин ина ов ова ская ский ας η ης ος ου".split()
 
-# The consonants and the vowels that surrogates are made of, by script.
+# The consonants and the vowels that surrogates are made of, by script; two sets of letters where it has no such.
 LETTERS = {
     "Latin": ("bcdfghklmnprstvwz", "aeiou"),
     "Cyrillic": ("бвгдзклмнпрстф", "аеиоу"),
     "Greek": ("βγδζκλμνπρτφχ", "αειο"),
+    "Armenian": ("բգդզլկմնպսվտր", "աեիո"),
+    "Arabic": ("بتجدرزسفكلمن", "اوي"),
+    "Hebrew": ("בגדזחלסקרשת", "אהוי"),
+    "Devanagari": ("कगचजतदनपबम", "यरलव"),
+    "Thai": ("กคงจดตนบปม", "ยรวอ"),
+    "Hangul": ("가나다라마바사자하", "민서수영은준지"),
+    "Hiragana": ("かきくさしたちなはまら", "あいうえお"),
+    "Katakana": ("カキクサシタチナハマラ", "アイウエオ"),
+    "Han": ("山川木林水田石竹花金", "中天安平文明春永"),
 }

@@ -1,6 +1,6 @@
 """Replacing personal data in texts by surrogates that read like the real thing. Built-in functions only.
 
-E-mail addresses, card numbers, IPv4 addresses, social security numbers and phone numbers are found by their form.
+E-mail and IP addresses, and card, bank account, social security and phone numbers are found by their form.
 A person is found by a title or a known given name before a capitalised word, and each word of that name is then
 replaced wherever it stands in the same text. All spellings of an entity get the same surrogate throughout the
 corpus, each in its own layout and case, and different entities never share one.
@@ -15,15 +15,45 @@ from donorlens.llm.surrogates import assign_surrogates, each_character
 from donorlens.sources.scratch import materialize, working_tables
 
 _OCTET = r"(?:25[0-5]|2[0-4]\d|[01]?\d?\d)"
+# How global, private and link-local IPv6 addresses begin, and any further group of one.
+_IPV6_START, _IPV6_GROUP = r"(?:[23][\da-f]{3}|f[cd][\da-f]{2}|fe80)", r"(?::[\da-f]{1,4})"
+# Countries by the length of their international bank account numbers (IBAN).
+_IBAN_COUNTRIES = {
+    15: "NO",
+    16: "BE",
+    18: "DK FI NL",
+    19: "SI",
+    20: "AT EE LT LU",
+    21: "CH HR LI LV",
+    22: "BG DE GB IE RS",
+    24: "CZ ES RO SE SK",
+    25: "PT",
+    26: "IS TR",
+    27: "FR GR IT MC",
+    28: "CY HU PL",
+    29: "UA",
+}
+
+
+def _iban_form(length: int, countries: str) -> str:
+    """An IBAN of this length, in one piece or in groups of four."""
+    groups, rest = divmod(length - 5, 4)
+    grouped = rf"(?: [A-Z\d]{{4}}){{{groups}}} [A-Z\d]{{{rest + 1}}}"
+    return rf"(?:{countries.replace(' ', '|')})\d\d(?:[A-Z\d]{{{length - 4}}}|{grouped})"
+
+
 # The written forms of personal numbers. Where two fit, the earlier counts.
 NUMBER_FORMS = {
     "card": r"\d{15,19}|\d{4}(?:[ -]\d{4}){3}|\d{4}[ -]\d{6}[ -]\d{5}",
     "ip_address": rf"{_OCTET}(?:\.{_OCTET}){{3}}",
+    "ipv6_address": rf"(?i:{_IPV6_START}(?:{_IPV6_GROUP}{{7}}|{_IPV6_GROUP}{{0,5}}:{_IPV6_GROUP}{{1,6}}))",
+    "bank_account": rf"(?=[A-Z]{{2}}\d)(?:{'|'.join(_iban_form(*entry) for entry in _IBAN_COUNTRIES.items())})",
     "social_security": r"\d{3}-\d{2}-\d{4}",
     "phone": r"(?:\+\d{1,3}[ .-]?)?(?:\(\d{3}\)[ .-]?|\d{3}[ .-])\d{3}[ .-]\d{4}|\+\d{1,3}(?:[ .-]?\d){7,12}",
 }
-_EMAIL = r"(?<![\p{L}\p{N}._%+-])[\p{L}\p{N}._%+-]++@(?:[\p{L}\p{N}-]++\.){1,8}\p{L}{2,}+"
-_NUMBER = rf"(?=[\d+(])(?<![\p{{L}}\d]|\d\.)(?:{'|'.join(NUMBER_FORMS.values())})(?![\p{{L}}\d]|\.\d)"
+_MAILBOX_SYMBOL = r"[\p{L}\p{M}\p{N}._%+-]"
+_EMAIL = rf"(?<!{_MAILBOX_SYMBOL}){_MAILBOX_SYMBOL}++@" r"(?:[\p{L}\p{M}\p{N}-]++\.){1,8}[\p{L}\p{M}]{2,}+"
+_NUMBER = rf"(?=[\d+(A-Zf])(?<![\p{{L}}\d]|\d\.)(?:{'|'.join(NUMBER_FORMS.values())})(?![\p{{L}}\d]|\.\d)"
 
 _NAME_WORD = r"\p{Lu}(?:'\p{Lu})?\p{L}++(?:-\p{Lu}\p{L}++)?"
 _GIVEN_NAME = f"(?iu:{'|'.join(' '.join(GIVEN_NAMES.values()).split())})"
@@ -33,6 +63,7 @@ _PERSON = (
     rf"(?:{_TITLE} {_NAME_WORD}(?: {_NAME_WORD})?|{_GIVEN_NAME}(?: (?=\p{{Lu}}){_GIVEN_NAME})? {_NAME_WORD})"
 )
 _COUNTRY_CODE = r"\A\+(?:[17]|\d{2,3}(?=[ .(-])|\d\d)"
+_SIGNIFICANT_HEX = r"(?i)[1-9a-f][\da-f]*"
 _DIGIT_KINDS = ("card", "social_security", "phone")
 
 
@@ -61,7 +92,18 @@ def _kind(mention: Column) -> Column:
 
 def _standard_form(mention: Column, kind: Column) -> Column:
     bare_digits = F.regexp_replace(mention, rf"{_COUNTRY_CODE}|\D", "")
-    return F.when(kind.isin(*_DIGIT_KINDS), bare_digits).otherwise(F.lower(mention))
+    groups = F.regexp_extract_all(F.lower(mention), F.lit(_SIGNIFICANT_HEX), 0)
+    return (
+        F.when(kind.isin(*_DIGIT_KINDS), bare_digits)
+        .when(kind == "ipv6_address", F.array_join(groups, ":"))
+        .otherwise(F.replace(F.lower(mention), F.lit(" ")))
+    )
+
+
+def _filled_in(text: Column, pattern: Column | str, replacements: Column) -> Column:
+    """The text with the pattern's matches exchanged for the replacements, in order."""
+    pieces = F.zip_with(F.split(text, pattern), replacements, lambda gap, new: F.concat_ws("", gap, new))
+    return F.array_join(pieces, "")
 
 
 def _spelled_like(mention: Column, kind: Column, value: Column, surrogate: Column) -> Column:
@@ -75,8 +117,11 @@ def _spelled_like(mention: Column, kind: Column, value: Column, surrogate: Colum
         return F.when(old.rlike(r"\p{Lu}"), F.upper(new)).otherwise(new)
 
     number = F.concat(each_character(mention, overlaid), F.substr(surrogate, F.length(value) + 1))
+    address = _filled_in(mention, _SIGNIFICANT_HEX, F.split(surrogate, ":"))
     return (
         F.when(kind.isin(*_DIGIT_KINDS), number)
+        .when(kind == "ipv6_address", cased(address, mention))
+        .when((kind == "bank_account") & mention.contains(" "), F.upper(F.regexp_replace(surrogate, r".{4}\B", "$0 ")))
         .when(mention == value, surrogate)
         .when(mention == F.upper(mention), F.upper(surrogate))
         .otherwise(F.array_join(F.zip_with(F.split(surrogate, ""), F.split(mention, ""), cased), ""))
@@ -118,7 +163,7 @@ def pseudonymize(docs: DataFrame, secret: str) -> DataFrame:
         )
 
     in_order = F.coalesce("edits", F.array())
-    pieces = F.zip_with(F.split("doc.text", pattern), in_order["spelled"], lambda gap, new: F.concat_ws("", gap, new))
-    doc = F.col("doc").withField("text", F.array_join(pieces, "")).withField("replaced", in_order["kind"])
+    edited = _filled_in(F.col("doc.text"), pattern, in_order["spelled"])
+    doc = F.col("doc").withField("text", edited).withField("replaced", in_order["kind"])
     untouched = docs.where(~_has_personal_data(text)).withColumn("replaced", F.array().cast("array<string>"))
     return untouched.union(affected.join(edits, "row", "left").select(doc.alias("doc")).select("doc.*"))

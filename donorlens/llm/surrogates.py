@@ -1,7 +1,7 @@
 """Keyed stand-ins for personal data that keep its kind, script and format. Built-in functions only.
 
 An entity is a ``kind`` and a ``value`` in standard form: lower case for names and e-mail addresses, bare digits
-for numbers.
+for numbers, lower case without spaces for bank accounts, and the groups that are not zero for IPv6 addresses.
 """
 
 import hmac
@@ -32,8 +32,8 @@ def _one_of(symbols: Column | str, seed: Column, position: Column | int) -> Colu
 
 def _letters_like(text: Column) -> Column:
     """The consonants and the vowels of the text's script. Scripts that are not listed get Latin ones."""
-    others = [F.when(text.rlike(rf"\p{{Is{name}}}"), F.lit(list(LETTERS[name]))) for name in LETTERS if name != "Latin"]
-    return F.coalesce(*others, F.lit(list(LETTERS["Latin"])))
+    listed = [F.when(text.rlike(rf"\p{{Is{name}}}"), F.lit(list(letters))) for name, letters in LETTERS.items()]
+    return F.coalesce(*listed, F.lit(list(LETTERS["Latin"])))
 
 
 def each_character(text: Column, replace: Callable[[Column, Column], Column]) -> Column:
@@ -83,6 +83,32 @@ def _ip_address(value: Column, seed: Column) -> Column:
     return F.array_join(F.transform(F.split(value, r"\."), octet), ".")
 
 
+def _ipv6_address(value: Column, seed: Column) -> Column:
+    """An address with groups as long as before. The first stays, since it only tells what sort of address it is."""
+    symbols = "0123456789abcdef"
+    return each_character(
+        value,
+        lambda character, position: F.when((position < 4) | (character == ":"), character)
+        .when(F.substr(value, position, F.lit(1)) == ":", _one_of(symbols[1:], seed, position))
+        .otherwise(_one_of(symbols, seed, position)),
+    )
+
+
+def _bank_account(value: Column, seed: Column) -> Column:
+    """An IBAN of the same country and layout, with the right check digits (ISO 13616)."""
+    country = F.left(value, F.lit(2))
+
+    def appended(rest: Column, symbol: Column) -> Column:
+        number = F.conv(symbol, 36, 10).cast("int")
+        return (rest * F.when(number < 10, 10).otherwise(100) + number) % 97
+
+    def completed(account: Column) -> Column:
+        rest = F.aggregate(F.split(F.concat(account, country, F.lit("00")), ""), F.lit(0), appended)
+        return F.format_string("%s%02d%s", country, 98 - rest, account)
+
+    return let(_redrawn(F.substr(value, F.lit(5)), seed), completed)
+
+
 def _next_given_names(secret: str) -> Column:
     """A map from each given name to the next of its script and gender in a keyed cycle: a different one for each."""
     entries = []
@@ -101,9 +127,11 @@ def _proposals(entities: DataFrame, secret: str, attempt: int) -> DataFrame:
     shaped = (
         F.when(kind == "given_name", F.try_element_at(_next_given_names(secret), value))
         .when(kind == "family_name", _redrawn_before("|".join(GENDERED_ENDINGS), value, seed))
-        .when(kind == "email", _redrawn_before(r"\.\p{L}++", value, seed))
+        .when(kind == "email", _redrawn_before(r"\.[\p{L}\p{M}]++", value, seed))
         .when(kind == "card", _card(value, seed))
         .when(kind == "ip_address", _ip_address(value, seed))
+        .when(kind == "ipv6_address", _ipv6_address(value, seed))
+        .when(kind == "bank_account", _bank_account(value, seed))
         .otherwise(F.concat(_one_of("2345678", seed, -1), _redrawn(F.substr(value, F.lit(2)), seed)))
     )
     extra = [_one_of(digits, seed, -2 - number) for number in range(attempt + 1 - ATTEMPTS_WITHIN_FORMAT)]

@@ -1,6 +1,8 @@
 """Surrogates keep kind, format and coreference, and never collide. All personal data here is made up."""
 
 import re
+import unicodedata
+from ipaddress import ip_address
 
 import pytest
 
@@ -18,8 +20,12 @@ TEXTS = {
     4: "Maria Lopez met John Lopez. Mrs. Lopez left, and Maria said so. Marianne stayed.",
     5: "Анна Иванова и Сергей Петров; Νίκος Παπαδόπουλος",
     6: "😀 jo.doe7@post.example.org",
+    7: "DE89 3704 0044 0532 0130 00, DE89370400440532013000, GB82 WEST 1234 5698 7654 32, BE68 5390 0754 7034",
+    8: "2001:db8::ff00:42:8329, 2001:0DB8:0000:0000:0000:FF00:0042:8329, 2001:db8:ff00::42:8329, fe80::1c2d",
+    9: "用户@例子.中国 مستخدم@مثال.مصر सीता@उदाहरण.भारत さくら@テスト.jp 사용자@예시.한국 jose\u0301@example.org",
 }
 CLEAN = [None, "", "Version 1.2.3.4.5 of 2024-01-27, pi 3.141592653589793238, a@b, 999.1.1.1, Maria. Apache License"]
+CLEAN += ["face::add(2024::x) at 2024:01:27 20:15:02, flight DE89 3704 and part XX89370400440532013000"]
 
 
 @pytest.fixture(scope="module")
@@ -50,6 +56,28 @@ def test_numbers_keep_layout_identity_and_check_digits(replaced):
     assert max(map(int, address.split("."))) <= 255
 
 
+def test_bank_accounts_keep_country_layout_identity_and_check_digits(replaced):
+    assert shape(replaced[7]) == shape(TEXTS[7])
+    before, after = (text.replace(" ", "").split(",") for text in (TEXTS[7], replaced[7]))
+    assert after[0] == after[1] and len({*before, *after}) == 6
+    for old, new in zip(before, after, strict=True):
+        assert new[:2] == old[:2] and int("".join(str(int(symbol, 36)) for symbol in new[4:] + new[:4])) % 97 == 1
+
+
+def test_short_and_long_spellings_of_an_ipv6_address_stay_one_address(replaced):
+    assert re.sub(r"\w", "x", replaced[8]) == re.sub(r"\w", "x", TEXTS[8]) and replaced[8].split(", ")[1].isupper()
+    before, after = ([ip_address(address) for address in text.split(", ")] for text in (TEXTS[8], replaced[8]))
+    assert after[0] == after[1] and len({*before, *after}) == 6 and after[3].is_link_local
+
+
+def test_addresses_in_other_scripts_and_with_combining_marks_stay_in_their_script(replaced):
+    def scripts(text):
+        return [unicodedata.name(character).split()[0] for character in text]
+
+    assert scripts(replaced[9]) == scripts(TEXTS[9])
+    assert set(re.findall(r"(\S+)@", replaced[9])).isdisjoint(re.findall(r"(\S+)@", TEXTS[9]))
+
+
 def test_names_keep_gender_script_and_coreference(replaced):
     story = r"(\w+) (\w+) met (\w+) \2\. Mrs\. \2 left, and \1 said so\. Marianne stayed\."
     first, family, second = re.fullmatch(story, replaced[4]).groups()
