@@ -48,6 +48,12 @@ def _report_fetched(spark: SparkSession, args: Arguments) -> None:
     _announce(report.fetched_data_report(spark, args.store, args.output, _settings(args)))
 
 
+def _superseded(spark: SparkSession, args: Arguments) -> None:
+    """List the folders of fetch's store that are no longer needed. Nothing is deleted."""
+    for folder in fetch.FetchStore(spark, args.store).superseded():
+        print(folder)
+
+
 def _flag(spark: SparkSession, args: Arguments) -> None:
     """Raise the new-data flag by hand."""
     NewDataFlag(spark, args.flag).raise_for()
@@ -130,6 +136,7 @@ _REPORT_OPTIONS = ("--output", "--today", "--years", "--total-label")
 _COMMANDS: dict[str, tuple[Callable[[SparkSession, Arguments], None], Sequence[str]]] = {
     "fetch": (_fetch, ["--data", "--store", "--today"]),
     "report-fetched": (_report_fetched, ["--store", *_REPORT_OPTIONS]),
+    "superseded": (_superseded, ["--store"]),
     "flag": (_flag, ["--flag"]),
     "report": (_report, ["--data", "--flag", *_REPORT_OPTIONS]),
     "study": (_study, ["--data", *_REPORT_OPTIONS]),

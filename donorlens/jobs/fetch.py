@@ -34,6 +34,11 @@ class FetchStore:
         self.progress = AppendTable(spark, f"{root}/progress", declared_schema("processed_deliveries"))
         self.flag = NewDataFlag(spark, f"{root}/flag")
 
+    def superseded(self) -> list[str]:
+        """The folders that no later fetch or report reads. Current files and each day's last log are not among them."""
+        parts = (self.files, self.visit_log, self.progress, self.flag)
+        return [folder for part in parts for folder in part.superseded()]
+
 
 def fetch_latest_delivery(spark: SparkSession, data_dir: str, store_dir: str, today: date) -> DataFrame:
     """Run one fetch and return each feed's outcome, with the numbers of CSV files listed and stored.

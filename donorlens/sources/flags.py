@@ -38,5 +38,9 @@ class NewDataFlag:
         with self._served.publishing(through):
             pass
 
+    def superseded(self) -> list[str]:
+        """The folders of raises that have been served."""
+        return self._raises.superseded(self._open_raises().values())
+
     def _no_feeds(self) -> DataFrame:
         return self._spark.range(0).toDF("feed_id")

@@ -91,6 +91,12 @@ class AppendTable:
         merged, recent = self._spans()
         return self._read(merged + recent)
 
+    def superseded(self) -> list[str]:
+        """The folders whose rows a merged folder holds as well."""
+        merged, recent = self._spans()
+        in_use = [span.folder for span in merged + recent]
+        return self._batches.superseded(in_use) + self._merged.superseded(in_use)
+
     def _read(self, spans: list[_Span]) -> DataFrame:
         return _read_folders(self._batches.spark, [span.folder for span in spans], self._schema)
 
@@ -153,6 +159,11 @@ class KeyedTable:
         """The last row written for each key that a later batch changed or deleted."""
         return self._newest_per_key(self._folders_after(batch)).select(self._columns)
 
+    def superseded(self) -> list[str]:
+        """The folders that the last full copy replaces. Without them, ``changes_after`` reaches back only to it."""
+        layers = self._layers()
+        return self._changes.superseded(layers) + self._full_copies.superseded(layers)
+
     def _write(self, target: Versions, rows: DataFrame, batch: int, deleted: Column | None = None) -> None:
         marks = {"_batch": F.lit(batch).cast("long"), "_deleted": F.lit(False) if deleted is None else deleted}
         target.write(rows.withColumns(marks).select(self._stored_schema.names), number_label(batch))

@@ -36,3 +36,7 @@ class VisitSnapshots:
     def read(self, day: date | None = None) -> DataFrame:
         """The snapshot of a day, by default the newest. An unknown day raises an error."""
         return conform(self._versions.read(day.isoformat() if day else None), "visits")
+
+    def superseded(self) -> list[str]:
+        """The folders of copies that a later copy of the same day has replaced."""
+        return self._versions.superseded(self._versions.folders().values())

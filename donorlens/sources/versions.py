@@ -9,7 +9,7 @@ Every write goes to a new folder, and counts only once an empty ``.complete`` fi
 No rename is needed, so this is as safe on an object store as on HDFS. A folder takes one writer at a time.
 """
 
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from contextlib import contextmanager
 from uuid import uuid4
 
@@ -26,6 +26,10 @@ def number_label(number: int) -> str:
     return f"{number:08d}"
 
 
+def _write_number(name: str) -> int:
+    return int(name.rsplit("~", 1)[1].partition("-")[0])
+
+
 class Versions:
     """The labelled versions under ``root``. The one with the greatest label is current."""
 
@@ -53,13 +57,19 @@ class Versions:
             raise MissingTableError(f"{self.root} has no version '{label}'")
         return folders[label]
 
+    def superseded(self, in_use: Iterable[str] = ()) -> list[str]:
+        """The complete folders that are not ``in_use``. The current and the last written one always are."""
+        names = sorted(self._names(), key=_write_number)
+        needed = {*in_use, *list(self.folders().values())[-1:]}
+        return [folder for name in names[:-1] if (folder := f"{self.root}/{name}") not in needed]
+
     @contextmanager
     def publishing(self, label: str | None = None) -> Iterator[str]:
         """Give a new path to write to, and publish it if the block ends without an error.
 
-        Without a label, versions are numbered in the order they were published.
+        Without a label, versions are numbered in the order they were published, also once older ones are gone.
         """
-        number = number_label(len(self._names()))
+        number = number_label(max(map(_write_number, self._names()), default=-1) + 1)
         folder = f"{self.root}/{label or number}~{number}-{uuid4().hex[:8]}"
         yield folder
         touch(self.spark, folder + COMPLETE_SUFFIX)

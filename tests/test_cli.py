@@ -1,10 +1,14 @@
 """The command line."""
 
+from datetime import date
+
 import pytest
 
 from donorlens.cli import main
+from donorlens.jobs.fetch import FetchStore
 from donorlens.plans.streams import STREAM_DOWNLOAD_LEDGER_SQL
 from donorlens.sources.reports import current_report
+from donorlens.sources.tables import read_visits
 from donorlens.sources.versions import Versions
 from tests.support import assert_matches_sql, sample_dir
 
@@ -32,6 +36,13 @@ def test_fetch_then_report_publishes_once(spark, awkward_dir, tmp_path, capsys):
     assert published.table("state_contribution").columns[1:3] == ["y2024", "y2025"]
 
 
+def test_a_replaced_log_is_listed_as_superseded_and_left_in_place(spark, awkward_dir, tmp_path, capsys):
+    for size in (1, 2):
+        FetchStore(spark, str(tmp_path)).visit_log.store(read_visits(spark, awkward_dir).limit(size), date(2025, 1, 27))
+    main(["superseded", "--store", str(tmp_path)])
+    assert [spark.read.parquet(folder).count() for folder in capsys.readouterr().out.splitlines()] == [1]
+
+
 def test_the_report_waits_for_a_flag_raised_by_hand(spark, awkward_dir, tmp_path, capsys):
     flag, output = ["--flag", str(tmp_path / "flag")], str(tmp_path / "report")
     report = ["report", "--data", awkward_dir, "--output", output, "--today", "2025-01-27", *flag]

@@ -1,5 +1,6 @@
 """Reading declared tables, and the stored tables that jobs keep."""
 
+import shutil
 from datetime import date
 from pathlib import Path
 from types import SimpleNamespace
@@ -17,6 +18,7 @@ from donorlens.sources.incremental import AppendTable, Batch, KeyedTable
 from donorlens.sources.scratch import scratch_folder, working_tables
 from donorlens.sources.snapshots import VisitSnapshots
 from donorlens.sources.tables import pinned_tables, read_table, read_visits, stream_table
+from donorlens.sources.versions import COMPLETE_SUFFIX, Versions
 from tests.awkward import daily_rows, visit_rows
 from tests.support import add_rows, rows_of, setting, table_of, write_parquet
 
@@ -184,3 +186,49 @@ def test_a_flag_raised_during_a_run_stays_raised(spark, tmp_path):
     assert rows_of(flag.pending_feeds()) == [(2,), (3,)]
     flag.clear(flag.pending())
     assert (flag.pending(), rows_of(flag.pending_feeds())) == (None, [])
+
+
+def clear_out(folders):
+    """Do as the owner of a store would, and tell how many folders went."""
+    for folder in folders:
+        Path(folder + COMPLETE_SUFFIX).unlink()
+        shutil.rmtree(folder)
+    return len(folders)
+
+
+@pytest.mark.parametrize("label", [None, "2025-01-27"])
+def test_a_new_version_is_current_although_older_ones_are_gone(spark, tmp_path, label):
+    versions, written = Versions(spark, str(tmp_path)), []
+    for size in (1, 2, 3):
+        versions.write(spark.range(size), label)
+        written.append(versions.folder())
+    assert versions.superseded() == written[:2]
+    clear_out(written[:2])
+    versions.write(spark.range(4), label)
+    assert versions.read().count() == 4
+
+
+def test_only_a_later_copy_of_the_same_day_supersedes_a_snapshot(spark, tmp_path):
+    snapshots = VisitSnapshots(spark, str(tmp_path))
+    for log, day in [(OLD_LOG, AUGUST), (OLD_LOG, JANUARY), (NEW_LOG, JANUARY)]:
+        snapshots.store(spark.createDataFrame(log, "donor_id long, visit_date date, birth_date int"), day)
+    assert [clear_out(snapshots.superseded()) for _ in range(2)] == [1, 0]
+    assert [snapshots.read(day).count() for day in snapshots.dates()] == [len(OLD_LOG), len(NEW_LOG)]
+
+
+def test_tables_and_flags_carry_on_without_their_superseded_folders(spark, tmp_path):
+    keyed = KeyedTable(spark, str(tmp_path / "keyed"), "key long, id long", ["key"], compact_every=2)
+    appended = AppendTable(spark, str(tmp_path / "appended"), "id long", compact_every=2)
+    flag = NewDataFlag(spark, str(tmp_path / "flag"))
+    for number in range(7):
+        row = spark.range(number, number + 1, numPartitions=1).selectExpr("id % 4 AS key", "id", "id AS feed_id")
+        keyed.upsert(row)
+        appended.append(row)
+        flag.raise_for(row)
+        if number < 5:
+            flag.clear(flag.pending())
+        clear_out(keyed.superseded() + appended.superseded() + flag.superseded())
+    assert rows_of(keyed.read()) == [(0, 4), (1, 5), (2, 6), (3, 3)]
+    assert rows_of(appended.read()) == [(number,) for number in range(7)]
+    assert rows_of(flag.pending_feeds()) == [(5,), (6,)]
+    assert len(list(tmp_path.rglob("_SUCCESS"))) == 7
