@@ -9,6 +9,7 @@ is met again, both texts are read from their places and compared in full, so a c
 import hashlib
 from collections.abc import Iterator
 from string import ascii_lowercase, ascii_uppercase
+from urllib.parse import urlsplit
 
 import pyarrow as pa
 import pyarrow.compute as pc
@@ -19,7 +20,7 @@ from donorlens.llm.expressions import unused_name
 from donorlens.llm.joins import lookup, only, without
 from donorlens.llm.words import slices
 from donorlens.operators.combine import stack
-from donorlens.sources.filesystem import literal_path
+from donorlens.sources.filesystem import exists, literal_path
 from donorlens.sources.incremental import AppendTable, Batch, KeyedTable
 from donorlens.sources.scratch import Store, materialize, scratch_folder, working_tables
 from donorlens.sources.tables import parquet_stream
@@ -144,16 +145,35 @@ def _regrouped(grouped: DataFrame, collisions: DataFrame) -> DataFrame:
     return grouped.join(digests, "digest", "left_anti").unionByName(corrected.drop("variant"))
 
 
+def _folder_holding(docs: DataFrame) -> str | None:
+    """The Parquet folder of which ``docs`` is a plain and complete reading, if there is one."""
+    spark, files = docs.sparkSession, set(docs.inputFiles())
+    folders = {uri.rpartition("/")[0] for uri in files}
+    if len(folders) != 1:
+        return None
+    uri = folders.pop()
+    # Two readings count as the same only if they spell the folder alike.
+    for folder in dict.fromkeys(map(literal_path, (uri, uri.replace(":///", ":/"), urlsplit(uri).path))):
+        if exists(spark, folder):
+            stored = spark.read.schema(docs.schema).parquet(folder)
+            if docs.sameSemantics(stored) and set(stored.inputFiles()) == files:
+                return folder
+    return None
+
+
 def drop_exact_copies(docs: DataFrame) -> DataFrame:
     """The rows that a ``DuplicateIndex`` keeps, with all their columns.
 
-    The rows are first written to a scratch table, because only rows in files have a place to be found again.
+    Only rows in files have a place to be found again. A table that is read straight from a Parquet folder is indexed
+    where it lies, and must not change until the result has been used. Any other is first written to a scratch table.
     """
     spark = docs.sparkSession
-    folder = scratch_folder(spark)
-    docs.write.parquet(f"{folder}/source", compression="zstd")
-    index = DuplicateIndex(spark, f"{folder}/index")
-    index.ingest(f"{folder}/source")
+    scratch, folder = scratch_folder(spark), _folder_holding(docs)
+    if folder is None:
+        folder = f"{scratch}/source"
+        docs.write.parquet(folder, compression="zstd")
+    index = DuplicateIndex(spark, f"{scratch}/index")
+    index.ingest(folder)
     dropped = materialize(index.decisions().where(~F.col("kept")).select("locator"))
-    source, locator = spark.read.schema(docs.schema).parquet(f"{folder}/source"), unused_name("locator", docs)
+    source, locator = spark.read.schema(docs.schema).parquet(folder), unused_name("locator", docs)
     return without(source.withColumn(locator, _locator(source)), F.col(locator), dropped).drop(locator)

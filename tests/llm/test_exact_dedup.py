@@ -47,5 +47,19 @@ def test_dropping_copies_keeps_one_row_and_every_column(spark):
     assert rows_of(kept) == [(*row, *CLASHING_NAMES) for row in [(None, "c"), (2, "A"), (4, ""), (5, "b")]]
 
 
+@pytest.mark.parametrize("scheme", ["", "file://"])
+def test_a_stored_table_is_indexed_where_it_lies(spark, tmp_path, scheme):
+    docs = spark.read.parquet(scheme + add_file(tmp_path / "the docs", [(1, "a"), (2, "A"), (3, "b")]))
+    kept = drop_exact_copies(docs)
+    assert rows_of(kept) == [(2, "A"), (3, "b")] and set(docs.inputFiles()) <= set(kept.inputFiles())
+
+
+def test_stored_rows_that_the_input_leaves_out_play_no_part(spark, tmp_path):
+    docs = spark.read.parquet(add_file(tmp_path, [(1, "a"), (2, "A")]))
+    assert rows_of(drop_exact_copies(docs.where("doc_id = 1"))) == [(1, "a")]
+    add_file(tmp_path, [(3, "a")])
+    assert rows_of(drop_exact_copies(docs)) == [(2, "A")]
+
+
 def test_an_empty_table_stays_empty(spark):
     assert drop_exact_copies(frame(spark, [])).collect() == []
