@@ -6,19 +6,14 @@ first copy seen. A place (``locator``) is a file and a row number in it. The sta
 is met again, both texts are read from their places and compared in full, so a collision never drops a document.
 """
 
-import hashlib
-from collections.abc import Iterator
 from string import ascii_lowercase, ascii_uppercase
 from urllib.parse import urlsplit
 
-import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from donorlens.llm.expressions import unused_name
 from donorlens.llm.joins import lookup, only, without
-from donorlens.llm.words import slices
 from donorlens.operators.combine import stack
 from donorlens.sources.filesystem import exists, literal_path
 from donorlens.sources.incremental import AppendTable, Batch, KeyedTable
@@ -41,11 +36,8 @@ def _located_texts(source: DataFrame) -> DataFrame:
     return source.select("doc_id", _locator(source).alias("locator"), F.coalesce("text", F.lit("")).alias("text"))
 
 
-def _fingerprints(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in slices(batches):
-        texts = pc.ascii_lower(batch["text"])
-        digests = pa.array([hashlib.sha256(text.as_buffer()).digest() for text in texts], pa.binary())
-        yield batch.drop_columns("text").append_column("sha256", digests)
+def _normalised(text: str) -> Column:
+    return F.translate(text, ascii_uppercase, ascii_lowercase)
 
 
 def _group_summary() -> list[Column]:
@@ -76,8 +68,10 @@ class DuplicateIndex:
     def ingest(self, source: str, files_per_batch: int = 10_000) -> None:
         """Take in the files of ``source`` that are new since the last call. After a stop, just call it again."""
         stream = _located_texts(parquet_stream(self._spark, source, _SOURCE_SCHEMA, files_per_batch))
+        # Built-in functions, because a stream would get Python workers of its own that outlive it.
+        sha256 = F.unhex(F.sha2(_normalised("text"), 256)).alias("sha256")
         # Both uses below read this one shuffle, so each text is read and hashed once.
-        arrivals = stream.mapInArrow(_fingerprints, _ARRIVAL_SCHEMA).repartition("locator")
+        arrivals = stream.select("doc_id", "locator", sha256).repartition("locator", "doc_id")
         # In a stream, the timestamp is that of the micro-batch, and the same when the batch is replayed.
         timed = arrivals.withColumn("seen_at", F.current_timestamp())
         first_seen = F.min(F.struct("seen_at", "locator"))["locator"].alias("first_seen")
@@ -124,7 +118,7 @@ def _unequal(hits: DataFrame, store: Store) -> DataFrame:
     texts = store(only(source, F.col("locator"), locators))
     first_texts = texts.toDF("first_seen", "first_text")
     both = lookup(hits, first_texts, "first_seen", ["locator"]).join(texts, "locator", "left")
-    text, first_text = (F.translate(name, ascii_uppercase, ascii_lowercase) for name in ("text", "first_text"))
+    text, first_text = _normalised("text"), _normalised("first_text")
     is_equal = F.when(F.col("text") == F.col("first_text"), True).otherwise(text == first_text)
     lost = F.raise_error(F.lit("A source file no longer holds a row that it held when it was indexed"))
     return both.where(~F.coalesce(is_equal, lost)).withColumn("text", text)
