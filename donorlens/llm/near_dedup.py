@@ -27,7 +27,7 @@ from donorlens.llm.components import connected_components, smallest_connected
 from donorlens.llm.expressions import ids_and_texts
 from donorlens.llm.joins import lookup, only, sift, without
 from donorlens.llm.shingles import band_keys, hashed_sets, similar_pairs, similarity_sketches
-from donorlens.llm.words import offsets_of, ranges, slices
+from donorlens.llm.words import offsets_of, ranges, slices, use_small_batches
 from donorlens.session import shuffle_partitions
 from donorlens.sources.scratch import Store, materialize, working_tables
 
@@ -219,6 +219,7 @@ def near_duplicate_groups(docs: DataFrame, similarity: Similarity = Similarity()
     nothing and are kept. Repeated rows share their result; different texts under one id may join their groups.
     Texts of any length count whole, other columns are ignored, and an empty table gives no rows.
     """
+    use_small_batches(docs.sparkSession)
     texts = ids_and_texts(docs)
     with working_tables(docs.sparkSession) as store:
         can_link = F.isnotnull("doc_id") & (F.col("n_shingles") > 0)

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from donorlens.llm.expressions import ids_and_texts, unused_name
 from donorlens.llm.linear_models import Logistic, Matrix, feature_sets
-from donorlens.llm.words import slices, text_slices
+from donorlens.llm.words import slices, text_slices, use_small_batches
 from donorlens.sources.scratch import working_tables
 
 
@@ -130,6 +130,7 @@ def train_chain(
     """
     if not categories or folds < 2:
         raise ValueError("A chain needs a category and at least two folds")
+    use_small_batches(docs.sparkSession)
     with working_tables(docs.sparkSession) as store:
         examples = store(_examples(docs, labels, categories, max_examples, folds))
         chosen = _telling_features(examples, len(categories), folds, features_per_model).to_pandas()

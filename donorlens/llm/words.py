@@ -6,8 +6,19 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark.sql import SparkSession
 
 _SLICE_BYTES = 2 << 20
+BATCH_BYTES_SETTING, BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch", 4 << 20
+
+
+def use_small_batches(spark: SparkSession) -> None:
+    """Have the session hand rows to Python ``BATCH_BYTES`` at a time, unless it names a size itself.
+
+    Every running task holds several copies of its batch outside the executor's heap.
+    """
+    if spark.conf.get(BATCH_BYTES_SETTING, None) is None:
+        spark.conf.set(BATCH_BYTES_SETTING, BATCH_BYTES)
 
 
 def slices(batches: Iterable[pa.RecordBatch], max_bytes: int = _SLICE_BYTES) -> Iterator[pa.RecordBatch]:
