@@ -28,6 +28,9 @@ def slices(batches: Iterable[pa.RecordBatch], max_bytes: int = _SLICE_BYTES) ->
         starts = np.flatnonzero(np.diff(np.cumsum(sizes, dtype=np.int64) // max_bytes, prepend=-1))
         for start, length in zip(starts, np.diff(starts, append=len(sizes)), strict=True):
             yield batch.slice(start, length)
+    # The worker outlives the task, and would otherwise keep all the memory that Arrow and NumPy have freed.
+    for pool in (pa.default_memory_pool(), pa.system_memory_pool()):
+        pool.release_unused()
 
 
 def text_slices(batches: Iterable[pa.Array], max_bytes: int = _SLICE_BYTES) -> Iterator[pa.Array]:
