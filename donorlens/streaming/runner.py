@@ -1,6 +1,6 @@
 """Running a stream up to date, into a table that ignores replayed batches."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Mapping
 from concurrent.futures import Future
 from threading import Lock
 
@@ -20,15 +20,16 @@ _STATE_SETTINGS = {
     # Or else every partition reserves 4 MB of disk, however little state it has.
     "spark.sql.streaming.stateStore.rocksdb.allowFAllocate": "false",
 }
+_RELEASING_SETTINGS = {**_STATE_SETTINGS, "spark.sql.streaming.stateStore.unloadOnCommit": "true"}
 _starting = Lock()
 
 
-def _start(spark: SparkSession, writer: DataStreamWriter) -> StreamingQuery:
-    """Start a query with the state settings that the session leaves open, and leave the session as it was."""
+def _start(spark: SparkSession, writer: DataStreamWriter, settings: Mapping[str, str]) -> StreamingQuery:
+    """Start a query with those of the settings that the session leaves open, and leave the session as it was."""
     with _starting:
-        unset = [name for name in _STATE_SETTINGS if spark.conf.get(name, None) is None]
+        unset = [name for name in settings if spark.conf.get(name, None) is None]
         for name in unset:
-            spark.conf.set(name, _STATE_SETTINGS[name])
+            spark.conf.set(name, settings[name])
         try:
             return writer.start()
         finally:
@@ -36,11 +37,16 @@ def _start(spark: SparkSession, writer: DataStreamWriter) -> StreamingQuery:
                 spark.conf.unset(name)
 
 
-def catch_up(stream: DataFrame, checkpoint_dir: str, store: Callable[[DataFrame, Batch], bool]) -> None:
+def catch_up(
+    stream: DataFrame, checkpoint_dir: str, store: Callable[[DataFrame, Batch], bool], release_state: bool = False
+) -> None:
     """Hand each micro-batch of new or changed rows to ``store``, with its number, until none is left.
 
     After a stop, ``store`` can get the last number again. It must read the rows either once or not at
     all, and return whether it did.
+
+    Executors keep every partition's state open, outside their heap, until a while after the stream ends. With
+    ``release_state`` each task closes its own instead, and the next batch reloads it. That suits few, large batches.
     """
     stream_id: Future[str] = Future()
 
@@ -50,7 +56,8 @@ def catch_up(stream: DataFrame, checkpoint_dir: str, store: Callable[[DataFrame,
             rows.count()
 
     writer = stream.writeStream.outputMode("update").option("checkpointLocation", checkpoint_dir)
-    query = _start(stream.sparkSession, writer.foreachBatch(handle).trigger(availableNow=True))
+    settings = _RELEASING_SETTINGS if release_state else _STATE_SETTINGS
+    query = _start(stream.sparkSession, writer.foreachBatch(handle).trigger(availableNow=True), settings)
     try:
         stream_id.set_result(query.id)
         query.awaitTermination()

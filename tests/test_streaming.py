@@ -15,6 +15,7 @@ from donorlens.sources.snapshots import VisitSnapshots
 from donorlens.sources.tables import read_visits, stream_table
 from donorlens.streaming import ingest, tables
 from donorlens.streaming.retention import refresh_retention_report
+from donorlens.streaming.runner import catch_up
 from tests import awkward
 from tests.awkward import delivery, visit_rows
 from tests.support import (
@@ -214,3 +215,18 @@ def test_a_folder_of_snapshots_serves_as_the_landing_folder(spark, awkward_dir,
     reports = refresh_retention_report(spark, str(tmp_path / "log"), str(tmp_path / "store"))
     expected = f"SELECT * EXCLUDE (retained, is_observed) FROM ({COHORT_RETENTION_SQL})"
     assert_matches_sql(reports.read().drop("snapshot_date"), expected, awkward_dir)
+
+
+def test_released_state_is_found_again_and_the_session_keeps_its_settings(spark, tmp_path):
+    unload, seen = "spark.sql.streaming.stateStore.unloadOnCommit", []
+
+    def note(rows, _):
+        seen.append((rows.sparkSession.conf.get(unload), sorted(map(tuple, rows.collect()))))
+        return True
+
+    for n_ids in (1, 2):
+        spark.range(n_ids).write.parquet(str(tmp_path / "ids"), mode="append")
+        counts = spark.readStream.schema("id long").parquet(str(tmp_path / "ids")).groupBy("id").count()
+        catch_up(counts, str(tmp_path / "checkpoint"), note, release_state=True)
+    assert seen == [("true", [(0, 1)]), ("true", [(0, 2), (1, 1)])]
+    assert spark.conf.get(unload) == "false"
