@@ -76,7 +76,7 @@ class DuplicateIndex:
         timed = arrivals.withColumn("seen_at", F.current_timestamp())
         first_seen = F.min(F.struct("seen_at", "locator"))["locator"].alias("first_seen")
         state = timed.groupBy(self._digest.alias("digest")).agg(*_group_summary(), first_seen)
-        catch_up(stack([arrivals, state]), self._checkpoint_dir, self._store_batch)
+        catch_up(stack([arrivals, state]), self._checkpoint_dir, self._store_batch, release_state=True)
 
     def decisions(self) -> DataFrame:
         """One row per row seen: ``doc_id``, ``keep_id``, ``group_size``, ``kept``, ``text_sha256``, ``locator``."""
