@@ -8,7 +8,10 @@ from donorlens.functions.dates import in_years
 from donorlens.functions.numbers import percent, sum_or_zero
 from donorlens.operators.donors import donor_status, known_donors, usable_visits, visit_year
 from donorlens.operators.patterns import entry_year, has_kind, kind_patterns, number_in
-from donorlens.operators.skew import collapse_copies
+from donorlens.operators.skew import collapse_rare_copies
+
+# The memory that a visit takes while it is counted, and then sorted for writing.
+_CHECKED_VISIT_BYTES = 250
 
 
 def _banded(visits: DataFrame, bands: AgeBands) -> DataFrame:
@@ -120,7 +123,7 @@ def check_visit_ages(visits: DataFrame, bands: AgeBands = STUDY_BANDS) -> DataFr
         .when(F.col("age_group").isNull(), "age")
     )
     return (
-        collapse_copies(visits)
+        collapse_rare_copies(visits, F.lit(_CHECKED_VISIT_BYTES))
         .withColumns({"born_on": born_on(), "age_at_visit": age_at_visit()})
         .withColumn("age_group", bands.label(F.col("age_at_visit")))
         .withColumn("problem", problem)

@@ -1,20 +1,36 @@
-"""Keys that hold far more rows than one task should see, such as the shared id of walk-in donors."""
+"""Tables and keys that hold far more rows than one task should see, such as the shared id of walk-in donors."""
 
-from pyspark.sql import DataFrame
+import math
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from donorlens.functions.numbers import sum_or_zero
 from donorlens.session import shuffle_partitions
 
 HASH_BUCKETS = 32_768
 MIN_CROWDED_ROWS = 20_000
 MAX_ORDINARY_ROWS = 5_000_000
+TASK_BYTES = 128 * 2**20
 _MIN_CHUNK_ROWS = 10_000
 
 
-def split_crowded(rows: DataFrame, key: str) -> tuple[DataFrame, DataFrame | None]:
+def spread_by_size(rows: DataFrame, keys: Sequence[str], row_bytes: Column) -> DataFrame:
+    """Spread the rows by their keys over enough tasks to give each about ``TASK_BYTES``, and at least one per core.
+
+    ``row_bytes`` is the memory that a row will take in its task; adding it up costs one pass. Left to itself,
+    Spark sizes tasks by compressed bytes and stops at the session's number of shuffle partitions.
+    """
+    total_bytes = rows.agg(sum_or_zero(row_bytes)).first()[0]
+    tasks = max(rows.sparkSession.sparkContext.defaultParallelism, math.ceil(total_bytes / TASK_BYTES))
+    return rows.repartition(tasks, *keys)
+
+
+def split_crowded(rows: DataFrame, key: Column | str) -> tuple[DataFrame, DataFrame | None]:
     """Split the rows into those of ordinary keys and, if there are any, those of crowded keys.
 
-    Rows are counted per hash bucket of the key, which reads one column and gives a result of fixed
+    Rows are counted per hash bucket of the key, which reads only the key and gives a result of fixed
     size. A large bucket is crowded from twice the mean on, and always beyond ``MAX_ORDINARY_ROWS``, which
     so bounds an ordinary key in a table of any size. All rows of a key fall on the same side.
     """
@@ -33,6 +49,17 @@ def collapse_copies(rows: DataFrame) -> DataFrame:
     return rows.groupBy(rows.columns).agg(F.count("*").alias("copies"))
 
 
+def collapse_rare_copies(rows: DataFrame, row_bytes: Column) -> DataFrame:
+    """``collapse_copies`` for mostly distinct rows, in tasks that ``spread_by_size`` keeps small.
+
+    Collapsing such rows before the shuffle would hold a whole input split in memory and save next to nothing.
+    Only rows with very many copies are collapsed first, since those would all meet in one task.
+    """
+    ordinary, crowded = split_crowded(rows, F.struct(*rows.columns))
+    collapsed = collapse_copies(spread_by_size(ordinary, rows.columns, row_bytes))
+    return collapsed if crowded is None else collapsed.unionByName(collapse_copies(crowded))
+
+
 def expand_copies(rows: DataFrame) -> DataFrame:
     """Repeat each row ``copies`` times, numbered from 0 in ``copy_no``.
 

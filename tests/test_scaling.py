@@ -2,6 +2,7 @@
 
 import random
 from datetime import date, datetime, timedelta
+from unittest.mock import patch
 
 import pytest
 from pyspark.sql import functions as F
@@ -32,6 +33,11 @@ def largest_task_share(rows):
     return max(sizes) / sum(sizes)
 
 
+def most_rows_written_by_a_task(stored):
+    task = F.regexp_extract(F.input_file_name(), r"/part-(\d+)-[^/]*$", 1)
+    return max(size for _, size in stored.select(task.alias("task")).groupBy("task").count().collect())
+
+
 def physical_plan(spark, name):
     return plan_text(PLANS[name].run(spark, sample_dir("sf0.001")))
 
@@ -62,6 +68,22 @@ def test_results_are_whole_under_skew(spark, skewed_dir, name):
     assert_matches_sql(PLANS[name].run(spark, skewed_dir), PLANS[name].sql, skewed_dir)
 
 
+def test_a_large_log_is_validated_in_small_tasks(spark, skewed_dir, monkeypatch):
+    monkeypatch.setattr(skew, "TASK_BYTES", 500_000)
+    stored = PLANS["validate_visit_log"].run(spark, skewed_dir)
+    assert most_rows_written_by_a_task(stored) < 2000
+    assert_matches_sql(stored, PLANS["validate_visit_log"].sql, skewed_dir)
+
+
+def test_only_rows_with_very_many_copies_are_collapsed_before_they_are_spread(spark):
+    number = F.when(F.col("id") < 1000, F.col("id") % 500)
+    rows = spark.range(31_000).select(number.alias("number"), F.lit("same").alias("label"))
+    with patch.object(skew, "spread_by_size", wraps=skew.spread_by_size) as spread:
+        collapsed = skew.collapse_rare_copies(rows, F.lit(100))
+    assert spread.call_args.args[0].count() == 1000
+    assert rows_of(collapsed) == [(None, "same", 30_000)] + [(number, "same", 2) for number in range(500)]
+
+
 def test_a_single_group_of_copies_is_expanded_by_many_tasks(spark):
     expanded = skew.expand_copies(spark.range(1).withColumn("copies", F.lit(1_000_001).cast("long")))
     assert expanded.agg(F.count("*"), F.count_distinct("copy_no"), F.max("copy_no")).first() == (
