@@ -8,6 +8,7 @@ from donorlens.functions import csv_text
 from donorlens.functions.paths import CSV_SUFFIX
 from donorlens.operators.deliveries import dated_deliveries, file_versions, newest_versions, with_bodies
 from donorlens.operators.feed_files import downloaded_daily_files, parse_daily_files
+from donorlens.operators.skew import spread_by_size
 from donorlens.sources.schemas import DAILY_TABLES, declared_columns
 from donorlens.sources.versions import Versions
 
@@ -16,6 +17,15 @@ _LINES_SCHEMA = (
     "raw_url string, line_no int, date date, state string, hospital string, daily bigint, total double, "
     "problem string, raw_line string, target string"
 )
+# The memory that a parsed line takes besides its text and address, while it is sorted for writing.
+_LINE_BYTES = 128
+
+
+def _parsed_bytes() -> Column:
+    """The memory that a file's lines take as rows, each of which repeats the file's address."""
+    text_bytes = F.octet_length("body").cast("long")
+    line_breaks = text_bytes - F.octet_length(F.replace("body", F.lit("\n")))
+    return text_bytes + line_breaks * (F.octet_length("raw_url") + _LINE_BYTES)
 
 
 class LoadedDailyFiles:
@@ -26,8 +36,8 @@ class LoadedDailyFiles:
 
     def load(self, downloads: DataFrame) -> None:
         """Parse every downloaded daily file in one pass, and replace the last load."""
-        # Bodies expand to many times their stored size, so tasks are sized again by the text itself.
-        lines = parse_daily_files(downloaded_daily_files(downloads).hint("rebalance"))
+        # Bodies expand to many times their stored size, and a task holds all its lines to sort them by target.
+        lines = parse_daily_files(spread_by_size(downloaded_daily_files(downloads), ["raw_url"], _parsed_bytes()))
         is_sound = F.col("problem").isNull()
 
         def typed(name: str, parsed: str, data_type: str) -> Column:

@@ -75,6 +75,17 @@ def test_a_large_log_is_validated_in_small_tasks(spark, skewed_dir, monkeypatch)
     assert_matches_sql(stored, PLANS["validate_visit_log"].sql, skewed_dir)
 
 
+def test_many_short_lines_are_loaded_in_small_tasks(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(skew, "TASK_BYTES", 200_000)
+    # The broken lines are made up for the test.
+    body = "date,state,daily\n" + "2025-01-01,ALL,3\nx\n" * 25
+    files = [(f"{feed}/donations_state.csv", 200, body if feed else None) for feed in range(1000)]
+    data_dir = add_rows(tmp_path, downloads=files)
+    stored = PLANS["load_daily_csvs"].run(spark, data_dir)
+    assert most_rows_written_by_a_task(stored) < 2500
+    assert_matches_sql(stored, PLANS["load_daily_csvs"].sql, data_dir)
+
+
 def test_only_rows_with_very_many_copies_are_collapsed_before_they_are_spread(spark):
     number = F.when(F.col("id") < 1000, F.col("id") % 500)
     rows = spark.range(31_000).select(number.alias("number"), F.lit("same").alias("label"))
