stream_distinct_visits: find repeats in the stored table

Symptom: Deduplicating two narrow columns took 2,056 CPU seconds per GB of input.
Evidence: The stage that kept the stream's state took 65 of 72 JVM CPU seconds. Stack samples put most of it in one RocksDB lookup and one write for each of 6.2 million pairs, all of which the table holds anyway.
Fix: Each batch is made distinct and matched against the stored pairs of its own days, with no stream state. A later batch scans the table instead of reloading state, and a large one also shuffles those pairs. An existing store resumes once its checkpoint/state folder is moved away.
Effect: at 1 GB of input CPU 836 -> 298 s, shuffle 0.55 -> 0.55 GB, spill 0.00 -> 0.00 GB, read 0.67 -> 0.66 GB, longest task 17 -> 14 s, peak JVM execution memory of a task 638 -> 503 MB; at 6 GB of input CPU 3921 -> 867 s, shuffle 3.32 -> 3.31 GB, spill 0.00 -> 0.00 GB, read 3.98 -> 3.98 GB, longest task 21 -> 14 s, peak JVM execution memory of a task 638 -> 503 MB; with hot keys, at 1 GB of input CPU 666 -> 316 s, shuffle 0.46 -> 0.46 GB, spill 0.00 -> 0.00 GB, read 0.59 -> 0.58 GB, longest task 8 -> 16 s, peak JVM execution memory of a task 570 -> 470 MB.

@@ -5,7 +5,6 @@ from concurrent.futures import Future
 from threading import Lock
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from donorlens.sources.incremental import Batch
@@ -65,17 +64,11 @@ def catch_up(
         query.stop()
 
 
-def first_arrivals(stream: DataFrame) -> DataFrame:
-    """Each distinct row once, in the micro-batch in which it first arrives. The rows are the keys of the state.
+def first_arrivals(rows: DataFrame, stored: DataFrame) -> DataFrame:
+    """Each distinct row of a micro-batch once, unless an earlier batch has ``stored`` it.
 
-    ``dropDuplicates`` would send all copies of a row to one task, whereas an aggregation merges them
-    before the shuffle. In a stream ``current_timestamp`` is the logged time of the micro-batch, so a
-    row is new exactly if all its arrivals have the same one.
+    Copies of a row are merged before the shuffle, so they never meet in one task. The stored rows are first cut down
+    to those that came again, which lets Spark match a small batch against them without shuffling them.
     """
-    return (
-        stream.withColumn("_arrival", F.current_timestamp())
-        .groupBy(stream.columns)
-        .agg((F.min("_arrival") == F.max("_arrival")).alias("_is_new"))
-        .where("_is_new")
-        .select(stream.columns)
-    )
+    arrived = rows.distinct()
+    return arrived.subtract(stored.select(rows.columns).intersect(arrived))

@@ -35,10 +35,21 @@ def update_donor_profiles(visits: DataFrame, store_dir: str) -> DataFrame:
 
 
 def update_distinct_visits(visits: DataFrame, store_dir: str) -> DataFrame:
-    """Append each donor's visit day the first time it arrives, and return all stored pairs."""
+    """Append each donor's visit day the first time it arrives, and return all stored pairs.
+
+    The table itself tells which pairs have come before. Stream state would be a second copy of it, with a lookup and
+    a write for every pair.
+    """
     pairs = usable_visits(visits).select("donor_id", "visit_date")
     table = AppendTable(visits.sparkSession, f"{store_dir}/table", pairs.schema.toDDL())
-    catch_up(first_arrivals(pairs), f"{store_dir}/checkpoint", table.append)
+
+    def append_new(arrived: DataFrame, batch: Batch) -> bool:
+        # The calendar bounds the days, whatever the size of the batch.
+        days = F.broadcast(arrived.select("visit_date").distinct())
+        on_same_days = table.read().join(days, "visit_date", "left_semi")
+        return table.append(first_arrivals(arrived, on_same_days), batch)
+
+    catch_up(pairs, f"{store_dir}/checkpoint", append_new)
     return table.read()
 
 

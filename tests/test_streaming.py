@@ -3,6 +3,7 @@
 import os
 import random
 from datetime import date, datetime
+from unittest.mock import patch
 
 import pytest
 from pyspark.errors import StreamingQueryException
@@ -15,7 +16,7 @@ from donorlens.sources.snapshots import VisitSnapshots
 from donorlens.sources.tables import read_visits, stream_table
 from donorlens.streaming import ingest, tables
 from donorlens.streaming.retention import refresh_retention_report
-from donorlens.streaming.runner import catch_up
+from donorlens.streaming.runner import catch_up, first_arrivals
 from tests import awkward
 from tests.awkward import delivery, visit_rows
 from tests.support import (
@@ -70,6 +71,36 @@ def test_stops_before_and_after_a_write_lose_and_double_nothing(spark, tmp_path,
     assert files_under(tmp_path) == written
 
 
+def test_distinct_visits_keep_no_second_copy_of_their_pairs(spark, tmp_path):
+    first = [(1, "2024-01-01", 1980), (1, "2024-01-01", None), (2, "2016-01-01"), (None, "2024-01-01"), (3, None)]
+    late = [(1, "2024-01-01", 1990), (2, "2024-01-01"), (1, "2016-01-01"), (1, "2016-01-01")]
+    for rows in ([(None, None)], first, [], late, first):
+        data_dir = add_rows(tmp_path / "data", visits=visit_rows(*rows))
+        pairs = tables.update_distinct_visits(stream_table(spark, data_dir, "visits"), str(tmp_path / "store"))
+        assert_matches_sql(pairs, streams.STREAM_DISTINCT_VISITS_SQL, data_dir)
+    assert not (tmp_path / "store" / "checkpoint" / "state").exists()
+
+
+def test_new_visits_are_matched_against_the_stored_ones_of_their_own_days(spark, tmp_path):
+    matched = []
+
+    def note(rows, stored):
+        matched.append(rows_of(stored.select("donor_id")))
+        return first_arrivals(rows, stored)
+
+    for rows in ([(1, "2024-01-01"), (2, "2024-01-02")], [(3, "2024-01-02")]):
+        visits = stream_table(spark, add_rows(tmp_path / "data", visits=visit_rows(*rows)), "visits")
+        with patch.object(tables, "first_arrivals", note):
+            tables.update_distinct_visits(visits, str(tmp_path / "store"))
+    assert matched == [[], [(2,)]]
+
+
+def test_a_row_with_nulls_arrives_for_the_first_time_only_once(spark):
+    rows = spark.createDataFrame([(1, None), (1, None), (None, 2), (None, None)], "a int, b int")
+    stored = spark.createDataFrame([(2, None), (1, None)], "b int, a int")
+    assert rows_of(first_arrivals(rows, stored)) == [(None, None), (1, None)]
+
+
 def test_a_late_visit_turns_a_new_donor_into_a_returning_one(spark, tmp_path):
     for visit_day, counts in (("2024-05-01", [(2024, 1, 0)]), ("2016-05-01", [(2016, 1, 0), (2024, 0, 1)])):
         visits = stream_table(spark, add_rows(tmp_path / "data", visits=visit_rows((1, visit_day))), "visits")
