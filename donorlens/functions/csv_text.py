daily_revision_history: shuffle only donation files

Symptom: Comparing file versions shuffled 78 MB for 10 MB of input.
Evidence: The join that fetches bodies shuffled all 50,446 successful downloads, 43 MB, although two thirds of them lack the donation columns and can give no line.
Fix: Bodies whose header line does not name date, state and daily are dropped at the scan. Such a file still counts as a version, an empty one as before. No broadcast is added.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 372 -> 276 s, shuffle 0.87 -> 0.56 GB, spill 0.00 -> 0.00 GB, read 0.15 -> 0.15 GB, longest task 14 -> 11 s, peak JVM execution memory of a task 503 -> 503 MB; at 6 GB of input CPU 882 -> 790 s, shuffle 5.23 -> 3.38 GB, spill 0.00 -> 0.00 GB, read 0.88 -> 0.88 GB, longest task 20 -> 23 s, peak JVM execution memory of a task 1141 -> 1141 MB; with hot keys, at 1 GB of input CPU 258 -> 287 s, shuffle 0.87 -> 0.56 GB, spill 0.00 -> 0.00 GB, read 0.15 -> 0.15 GB, longest task 9 -> 10 s, peak JVM execution memory of a task 503 -> 503 MB.

@@ -4,6 +4,9 @@
 arrays instead. Fields may be quoted but hold no line breaks.
 """
 
+import re
+from collections.abc import Iterable
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -32,3 +35,10 @@ def unquote(field: Column) -> Column:
 def header(file_lines: Column) -> Column:
     """The column names in the first of the lines; null without lines."""
     return F.transform(raw_fields(F.get(file_lines, 0)), unquote)
+
+
+def may_have_columns(body: Column, names: Iterable[str]) -> Column:
+    """Whether each name occurs somewhere in the header line. It rules files out without splitting them."""
+    as_written = [name.replace('"', '""') for name in names]
+    in_line = "".join(rf"(?=[^\n]*?{re.escape(name)})" for name in as_written)
+    return body.rlike(rf"\A[{_BYTE_ORDER_MARK}\r\n]*+{in_line}")

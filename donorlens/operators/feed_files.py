@@ -117,7 +117,8 @@ def feed_digests(files: DataFrame, year: int, total_label: str = TOTAL_LABEL) ->
 def daily_revision_history(deliveries: DataFrame, downloads: DataFrame) -> DataFrame:
     """What each version of a feed's donation file added, revised or removed, by date and state.
 
-    The two files of each comparison are brought together whole, so their lines are never shuffled.
+    The two files of each comparison are brought together whole, so their lines are never shuffled. A file without
+    the donation columns still counts as a version, but has no lines to compare, so its body is left where it is.
     """
     versions = materialize(
         file_versions(dated_deliveries(deliveries), downloads)
@@ -131,7 +132,8 @@ def daily_revision_history(deliveries: DataFrame, downloads: DataFrame) -> DataF
         .where(F.col("old_url") != F.col("new_url"))
         .select(*DELIVERY_KEY, both_sides.alias("is_new", "raw_url"))
     )
-    files = with_bodies(compared, downloads).drop("raw_url").repartition(*DELIVERY_KEY)
+    readable = downloads.where(csv_text.may_have_columns(F.col("body"), declared_columns(DONATIONS_TABLE)))
+    files = with_bodies(compared, readable).drop("raw_url").repartition(*DELIVERY_KEY)
     old, new = F.col("old_daily"), F.col("new_daily")
     return (
         _donation_lines(files)

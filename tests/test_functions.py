@@ -4,6 +4,7 @@ import csv
 import io
 import posixpath
 from datetime import date, datetime
+from itertools import product
 
 import pytest
 from hypothesis import given, settings
@@ -79,3 +80,13 @@ def test_what_the_csv_module_writes_is_read_back(spark, table, line_end):
         return F.transform(csv_text.lines(text), lambda line: F.transform(csv_text.raw_fields(line), csv_text.unquote))
 
     assert evaluate(spark, parse, [body.getvalue(), "\ufeff" + line_end + body.getvalue()]) == [table, table]
+
+
+@pytest.mark.parametrize(("name", "field"), [("date", "date"), ("date", '"date"'), ('(a "b"', '"(a ""b"""')])
+def test_no_file_that_has_a_column_is_ruled_out(spark, name, field):
+    pieces = ["", "\N{BYTE ORDER MARK}", "\r", "\n", ",", "x", field]
+    files = spark.createDataFrame([("".join(parts),) for parts in product(pieces, repeat=4)], "body string")
+    has_column = F.array_contains(csv_text.header(csv_text.lines(F.col("body"))), name)
+    outcomes = set(files.select(has_column, csv_text.may_have_columns(F.col("body"), [name])).collect())
+    assert {(True, True), (False, False)} <= outcomes
+    assert (True, False) not in outcomes

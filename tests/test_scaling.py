@@ -7,10 +7,10 @@ from unittest.mock import patch
 import pytest
 from pyspark.sql import functions as F
 
-from donorlens.operators import deliveries, donors, history, lapse, ordering, polls, returns, skew
+from donorlens.operators import deliveries, donors, feed_files, history, lapse, ordering, polls, returns, skew
 from donorlens.plans.catalog import all_plans
 from donorlens.sources.tables import read_table, read_visits
-from tests.awkward import WALK_IN_ID, answer
+from tests.awkward import WALK_IN_ID, answer, delivery
 from tests.support import add_rows, assert_matches_sql, plan_text, rows_of, sample_dir, table_of
 
 PLANS = all_plans()
@@ -178,6 +178,36 @@ def test_bodies_are_not_shuffled_to_find_a_few_files(spark):
     assert "hashpartitioning" not in plan
 
 
+def test_only_bodies_with_donation_columns_are_joined_to_their_versions(spark):
+    # The files are made up for the test. Those that lack a column are versions all the same, but empty ones.
+    bodies = {
+        "a": "date,state,daily\n2025-01-01,A,1",
+        "b": "date,state,total\n2025-01-01,daily,1",
+        "c": '\N{BYTE ORDER MARK}\r\n\n"daily",note,"state",date\r\n2,,A,2025-01-01\r\n2,,A,2025-01-01\r\n',
+        "d": None,
+        "e": "",
+        "f": "\r,date,daily,state\n,2025-01-01,3,A\n,2025-01-01,3,\n",
+        "g": "note\ndate,state,daily\n2025-01-01,A,3",
+    }
+    manifest = [
+        delivery(1, sha, f"2025-01-20T0{hour}:00:00Z", ("donations_state.csv", sha), ("donations_state.csv", None))
+        for hour, sha in enumerate(bodies)
+    ]
+    files = [(url, 200, body) for url, body in bodies.items()] + [("other", 200, "date,hospital,daily\n2025-01-01,A,1")]
+    with patch.object(feed_files, "with_bodies", wraps=deliveries.with_bodies) as join:
+        changes = feed_files.daily_revision_history(
+            table_of(spark, "deliveries", manifest * 2), table_of(spark, "downloads", files)
+        )
+    assert rows_of(changes.select("sha", "old_daily", "new_daily", "change")) == [
+        ("b", 1, None, "removed"),
+        ("c", None, 4, "added"),
+        ("d", 4, None, "removed"),
+        ("f", None, 3, "added"),
+        ("g", 3, None, "removed"),
+    ]
+    assert rows_of(join.call_args.args[1].select("raw_url")) == [("a",), ("c",), ("f",)]
+
+
 def test_analyses_of_visit_days_share_cached_calendars(spark):
     visits = read_visits(spark, sample_dir("sf0.001"))
     calendars = donors.donor_calendars(visits).persist()
