@@ -15,7 +15,7 @@ from donorlens.functions.dates import DAYS_PER_YEAR
 from donorlens.functions.numbers import sum_or_zero
 from donorlens.operators.donors import dated_visits, donor_days, donor_status, known_donors, usable_visits
 from donorlens.operators.ordering import with_position
-from donorlens.operators.skew import collapse_copies, expand_copies, split_crowded
+from donorlens.operators.skew import collapse_copies, collapse_crowded, expand_copies, split_crowded
 
 
 def in_visit_order(visits: DataFrame) -> WindowSpec:
@@ -38,12 +38,12 @@ def _with_neighbours(visits: DataFrame) -> DataFrame:
 
 def linked_visits(visits: DataFrame) -> DataFrame:
     """Every row of a known donor with ``previous_visit_date``, ``first_donation`` and ``last_donation``."""
-    ordinary, crowded = split_crowded(known_donors(visits), "donor_id")
+    ordinary, crowded = collapse_crowded(known_donors(visits), "donor_id")
     linked = _with_neighbours(ordinary)
     if crowded is None:
         return linked
     previous = F.when(F.col("copy_no") == 0, F.col("previous_visit_date")).otherwise(F.col("visit_date"))
-    repeated = expand_copies(_with_neighbours(collapse_copies(crowded)))
+    repeated = expand_copies(_with_neighbours(crowded))
     return linked.unionByName(repeated.withColumn("previous_visit_date", previous).drop("copy_no"))
 
 

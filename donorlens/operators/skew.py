@@ -1,6 +1,7 @@
 """Tables and keys that hold far more rows than one task should see, such as the shared id of walk-in donors."""
 
 import math
+from collections import Counter
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
@@ -8,12 +9,15 @@ from pyspark.sql import functions as F
 
 from donorlens.functions.numbers import sum_or_zero
 from donorlens.session import shuffle_partitions
+from donorlens.sources.scratch import materialize
 
 HASH_BUCKETS = 32_768
 MIN_CROWDED_ROWS = 20_000
 MAX_ORDINARY_ROWS = 5_000_000
 TASK_BYTES = 128 * 2**20
 _MIN_CHUNK_ROWS = 10_000
+_PREVIEW_ROWS = 10_000
+_LIKELY_CROWDED_SHARE = 0.01
 
 
 def spread_by_size(rows: DataFrame, keys: Sequence[str], row_bytes: Column) -> DataFrame:
@@ -27,18 +31,29 @@ def spread_by_size(rows: DataFrame, keys: Sequence[str], row_bytes: Column) -> D
     return rows.repartition(tasks, *keys)
 
 
-def split_crowded(rows: DataFrame, key: Column | str) -> tuple[DataFrame, DataFrame | None]:
+def _bucket(key: Column | str) -> Column:
+    return F.pmod(F.xxhash64(key), HASH_BUCKETS)
+
+
+def _crowded_buckets(sizes: DataFrame) -> list[int]:
+    if_large = F.when(F.col("count") > MIN_CROWDED_ROWS, F.struct("bucket", "count"))
+    total, large = sizes.agg(F.sum("count"), F.collect_list(if_large)).first()
+    return [number for number, size in large if size > min(2 * total / HASH_BUCKETS, MAX_ORDINARY_ROWS)]
+
+
+def split_crowded(
+    rows: DataFrame, key: Column | str, crowded: list[int] | None = None
+) -> tuple[DataFrame, DataFrame | None]:
     """Split the rows into those of ordinary keys and, if there are any, those of crowded keys.
 
     Rows are counted per hash bucket of the key, which reads only the key and gives a result of fixed
     size. A large bucket is crowded from twice the mean on, and always beyond ``MAX_ORDINARY_ROWS``, which
     so bounds an ordinary key in a table of any size. All rows of a key fall on the same side.
+    A caller that has counted already passes the ``crowded`` buckets.
     """
-    bucket = F.pmod(F.xxhash64(key), HASH_BUCKETS)
-    sizes = rows.groupBy(bucket.alias("bucket")).count()
-    if_large = F.when(F.col("count") > MIN_CROWDED_ROWS, F.struct("bucket", "count"))
-    total, large = sizes.agg(F.sum("count"), F.collect_list(if_large)).first()
-    crowded = [number for number, size in large if size > min(2 * total / HASH_BUCKETS, MAX_ORDINARY_ROWS)]
+    bucket = _bucket(key)
+    if crowded is None:
+        crowded = _crowded_buckets(rows.groupBy(bucket.alias("bucket")).count())
     if not crowded:
         return rows, None
     return rows.where(~bucket.isin(crowded)), rows.where(bucket.isin(crowded))
@@ -49,6 +64,29 @@ def collapse_copies(rows: DataFrame) -> DataFrame:
     return rows.groupBy(rows.columns).agg(F.count("*").alias("copies"))
 
 
+def collapse_crowded(rows: DataFrame, key: str) -> tuple[DataFrame, DataFrame | None]:
+    """``split_crowded`` with its crowded side collapsed, usually without a pass of its own.
+
+    The counting pass stores one row for each bucket, but all distinct rows of a bucket that is frequent among the
+    first rows. That guess decides nothing: the full count says which buckets are crowded, and if the guess missed
+    one, the rows are read again.
+    """
+    bucket = _bucket(key)
+    preview = Counter(row[0] for row in rows.select(bucket).take(_PREVIEW_ROWS))
+    likely = [number for number, size in preview.items() if size > _LIKELY_CROWDED_SHARE * _PREVIEW_ROWS]
+    buckets = None
+    if likely:
+        if_likely = [F.when(bucket.isin(likely), F.col(name)).alias(name) for name in rows.columns]
+        counted = materialize(collapse_copies(rows.select(bucket.alias("_bucket"), *if_likely)))
+        buckets = _crowded_buckets(counted.groupBy("_bucket").sum("copies").toDF("bucket", "count"))
+        if buckets and set(buckets) <= set(likely):
+            ordinary, _ = split_crowded(rows, key, buckets)
+            return ordinary, counted.where(F.col("_bucket").isin(buckets)).drop("_bucket")
+
+    ordinary, crowded = split_crowded(rows, key, buckets)
+    return ordinary, None if crowded is None else collapse_copies(crowded)
+
+
 def collapse_rare_copies(rows: DataFrame, row_bytes: Column) -> DataFrame:
     """``collapse_copies`` for mostly distinct rows, in tasks that ``spread_by_size`` keeps small.
 

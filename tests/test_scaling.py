@@ -1,6 +1,7 @@
 """Hot keys are spread over tasks, and plans read and shuffle no more than they must."""
 
 import random
+from collections import Counter
 from datetime import date, datetime, timedelta
 from unittest.mock import patch
 
@@ -11,7 +12,7 @@ from donorlens.operators import deliveries, donors, feed_files, history, lapse,
 from donorlens.plans.catalog import all_plans
 from donorlens.sources.tables import read_table, read_visits
 from tests.awkward import WALK_IN_ID, answer, delivery
-from tests.support import add_rows, assert_matches_sql, plan_text, rows_of, sample_dir, table_of
+from tests.support import add_rows, assert_matches_sql, in_order, plan_text, rows_of, sample_dir, table_of
 
 PLANS = all_plans()
 
@@ -68,6 +69,34 @@ def test_results_are_whole_under_skew(spark, skewed_dir, name):
     assert_matches_sql(PLANS[name].run(spark, skewed_dir), PLANS[name].sql, skewed_dir)
 
 
+def test_the_shared_ids_rows_need_no_scan_of_their_own(spark, skewed_dir):
+    returning = history.returning_visits(read_visits(spark, skewed_dir))
+    assert plan_text(returning).count("visits.parquet") == 1
+    assert_matches_sql(returning, PLANS["export_returning_visits"].sql, skewed_dir)
+
+
+@pytest.mark.parametrize(
+    ("first_keys", "crowded_keys"),
+    [([1, None], [None, 1]), ([1], [None, 1]), ([2], [None, 1]), ([], [None, 1]), ([1, 2], [1]), ([2], []), ([], [])],
+)
+def test_the_first_rows_do_not_decide_which_keys_are_collapsed(spark, monkeypatch, first_keys, crowded_keys):
+    monkeypatch.setattr(skew, "_PREVIEW_ROWS", 100)
+    monkeypatch.setattr(skew, "MIN_CROWDED_ROWS", 50)
+    keys = first_keys * 10 + list(range(100, 200)) + crowded_keys * 60
+    rows = [(key, number % 3 or None) for number, key in enumerate(keys)]
+    ordinary, collapsed = skew.collapse_crowded(spark.createDataFrame(rows, "key bigint, value int"), "key")
+    copies = Counter(row for row in rows if row[0] in crowded_keys)
+    assert rows_of(ordinary) == in_order(row for row in rows if row not in copies)
+    assert ([] if collapsed is None else rows_of(collapsed)) == in_order((*row, n) for row, n in copies.items())
+
+
+@pytest.mark.usefixtures("easily_crowded")
+@pytest.mark.parametrize("name", ["export_returning_visits", "visit_history"])
+def test_nulls_and_repeats_survive_being_collapsed_while_they_are_counted(spark, awkward_dir, monkeypatch, name):
+    monkeypatch.setattr(skew, "_LIKELY_CROWDED_SHARE", 0)
+    assert_matches_sql(PLANS[name].run(spark, awkward_dir), PLANS[name].sql, awkward_dir)
+
+
 def test_a_large_log_is_validated_in_small_tasks(spark, skewed_dir, monkeypatch):
     monkeypatch.setattr(skew, "TASK_BYTES", 500_000)
     stored = PLANS["validate_visit_log"].run(spark, skewed_dir)
